@@ -269,28 +269,52 @@ def cnn_gradients(spark: SparkSession, data_dir: str, model_id: int = SMALL_IMAG
     return gradient_frame(spark, grads, n)
 
 
+def rescale_input(model: Mo.Model, factor: float) -> Mo.Model:
+    """The same function for inputs multiplied by ``1/factor``: the first
+    parameter layer's weights are multiplied by ``factor`` (exact for a linear
+    first layer, which convolutions and dense layers are)."""
+    out = copy.deepcopy(model)
+    first = next(l for l in out.layers if l.weight is not None)
+    first.weight = first.weight * factor
+    return out
+
+
 def train_cnn(spark: SparkSession, data_dir: str, state_dir: str, out_dir: str | None = None,
               model_id: int = SMALL_IMAGE_MODEL, version: int = 1, epochs: int = 20, lr: float = 0.01,
-              batch_size: int = 64):
+              batch_size: int = 64, pixel_scale: float = 1.0 / 255.0, init: str = "random", seed: int = 0):
     """Mini-batch gradient descent on the train split, fixed batches every epoch.
 
-    The batched training table is written once, partitioned by batch, so each
-    step reads only its own batch folder.
+    ``init="random"`` starts from fresh parameters (uniform in ±1/sqrt(fan_in),
+    seeded); ``init="stored"`` starts from the stored version. Steps run on
+    pixels multiplied by ``pixel_scale``; the returned and written model has
+    that scale folded into its first layer, so it scores raw 0..255 pixels like
+    the stored models. The batched training table is written once, partitioned
+    by batch, so each step reads one batch folder.
     """
-    model = _model(spark, data_dir, model_id, version)
+    stored_model = _model(spark, data_dir, model_id, version)
+    if init == "random":
+        layers = read_table(spark, data_dir, "model_layers")
+        start = Mo.model_from_weights(stored_model, Mo.initial_weights(layers, model_id, version, seed))
+    elif init == "stored":
+        start = rescale_input(stored_model, 1.0 / pixel_scale)
+    else:
+        raise ValueError("init is 'random' or 'stored'")
+    model = start
     data = labeled_dataset(ingest_images(read_table(spark, data_dir, "images")))
     train_rows = data.where(F.col("split") == "train")
     batches = minibatches(train_rows, batch_size).select("image_id", "batch")
     table = f"{state_dir}-batches"
-    train_rows.join(batches, "image_id").select("batch", "v", "label").write.mode("overwrite").partitionBy(
-        "batch"
-    ).parquet(table)
-    n_batches = spark.read.parquet(table).agg(F.max("batch")).first()[0]
-    n_batches = 0 if n_batches is None else int(n_batches) + 1
+    scaled = F.transform("v", lambda t: t * F.lit(float(pixel_scale)))
+    train_rows.join(batches, "image_id").select("batch", scaled.alias("v"), "label").write.mode(
+        "overwrite"
+    ).partitionBy("batch").parquet(table)
     stored = spark.read.parquet(table)
+    last = stored.agg(F.max("batch")).first()[0]
+    n_batches = 0 if last is None else int(last) + 1
     model, history = train(
         spark, lambda s: stored.where(F.col("batch") == s), model, epochs, lr, state_dir, n_steps=n_batches
     )
+    model = rescale_input(model, pixel_scale)
     if out_dir:
         write_model_version(spark, data_dir, model, out_dir)
     return model, history

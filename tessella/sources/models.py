@@ -259,3 +259,37 @@ def weights_frame(spark, model: Model) -> DataFrame:
         for o in range(l.bias.shape[0]):
             rows.append((l.seq, "bias", [o], float(l.bias[o])))
     return spark.createDataFrame(rows, "layer int, kind string, idx array<int>, v double")
+
+
+def initial_weights(layers: DataFrame, model_id: int, version: int, seed: int = 0) -> DataFrame:
+    """Fresh parameters for a layer list in the weights layout
+    ``(layer, kind, idx, v)``: uniform in ±1/sqrt(fan_in) per layer, where
+    fan_in is ``in_size`` (dense) or ``in_size·kernel²`` (convolution)."""
+    from tessella.sources.generators import uniform_hash
+
+    mine = layers.where((F.col("model_id") == model_id) & (F.col("version") == version))
+    exp = expected_parameters(mine)
+    fan = mine.select(
+        F.col("seq").alias("layer"),
+        F.when(F.col("op") == "conv2d", F.col("in_size") * F.col("kernel") * F.col("kernel"))
+        .otherwise(F.col("in_size")).alias("fan_in"),
+    )
+    u = uniform_hash(seed, [F.col("layer"), F.col("kind"), F.array_join(F.col("idx"), ",")])
+    bound = F.lit(1.0) / F.sqrt(F.col("fan_in").cast("double"))
+    return exp.join(fan, "layer").select("layer", "kind", "idx", (bound * (F.lit(2.0) * u - F.lit(1.0))).alias("v"))
+
+
+def model_from_weights(template: Model, weights: DataFrame) -> Model:
+    """A copy of ``template`` with parameters from a weights-layout table."""
+    import copy
+
+    out = copy.deepcopy(template)
+    vals = {(r["layer"], r["kind"], tuple(r["idx"])): r["v"] for r in weights.collect()}
+    for l in out.layers:
+        if l.weight is None:
+            continue
+        for idx in np.ndindex(*l.weight.shape):
+            l.weight[idx] = vals[(l.seq, "weight", tuple(int(a) for a in idx))]
+        for o in range(l.bias.shape[0]):
+            l.bias[o] = vals[(l.seq, "bias", (o,))]
+    return out
