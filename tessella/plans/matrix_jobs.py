@@ -260,3 +260,121 @@ def gather_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         "list_id", "pos", "i", "j", "in_range",
         F.when(F.col("in_range"), F.coalesce(F.col("_v"), F.lit(0.0))).alias("v"),
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+# accepted cells: newest non-null in-shape value per known cell, with its shape
+ACCEPTED_CELLS_CTE = """
+D AS (SELECT DISTINCT matrix_id, b, i, j, v, written_at FROM matrix_cells),
+K AS (SELECT D.*, c.set_id, c.role, c.n_batch, c.n_rows, c.n_cols
+      FROM D JOIN matrix_catalog c USING (matrix_id)
+      WHERE b BETWEEN 0 AND c.n_batch - 1 AND i BETWEEN 0 AND c.n_rows - 1
+        AND j BETWEEN 0 AND c.n_cols - 1 AND v IS NOT NULL),
+A AS (SELECT * FROM K QUALIFY row_number() OVER (PARTITION BY matrix_id, b, i, j ORDER BY written_at DESC) = 1)
+"""
+
+# dense cells of every matrix (absent cells 0)
+DENSE_CELLS_CTE = ACCEPTED_CELLS_CTE + """,
+G AS (SELECT c.matrix_id, c.set_id, c.role, bb.b::INT AS b, ii.i, jj.j
+      FROM matrix_catalog c, range(c.n_batch) bb(b), range(c.n_rows) ii(i), range(c.n_cols) jj(j)
+      WHERE c.role <> 'single'),
+DN AS (SELECT G.matrix_id, G.set_id, G.role, G.b, G.i, G.j, coalesce(A.v, 0.0) AS v
+       FROM G LEFT JOIN A ON A.matrix_id = G.matrix_id AND A.b = G.b AND A.i = G.i AND A.j = G.j)
+"""
+
+ACCEPTED_CELLS_SQL = "WITH " + ACCEPTED_CELLS_CTE + "SELECT matrix_id, b, i, j, v FROM A"
+
+TRANSPOSED_CELLS_SQL = (
+    "WITH " + ACCEPTED_CELLS_CTE + "SELECT matrix_id, j AS i, i AS j, v FROM A WHERE n_batch = 1"
+)
+
+FLAT_POSITIONS_SQL = (
+    "WITH " + ACCEPTED_CELLS_CTE
+    + "SELECT matrix_id, ((b * n_rows + i) * n_cols + j)::BIGINT AS f, v FROM A"
+)
+
+SWAPPED_STACK_AXES_SQL = (
+    "WITH " + ACCEPTED_CELLS_CTE
+    + "SELECT matrix_id, b, j AS i, i AS j, v FROM A WHERE role IN ('stack_left', 'stack_right')"
+)
+
+RESHAPED_CELLS_SQL = "WITH " + ACCEPTED_CELLS_CTE + """
+SELECT matrix_id, ((i * n_cols + j) // n_rows)::BIGINT AS i, ((i * n_cols + j) % n_rows)::BIGINT AS j, v
+FROM A WHERE n_batch = 1
+"""
+
+SQUEEZED_SHAPES_SQL = """
+SELECT matrix_id,
+       CASE WHEN n_batch = 1 THEN 2 ELSE 3 END AS rank,
+       CASE WHEN n_batch = 1 THEN [n_rows, n_cols] ELSE [n_batch::BIGINT, n_rows, n_cols] END AS shape
+FROM matrix_catalog
+"""
+
+FIRST_ROWS_SQL = "WITH " + ACCEPTED_CELLS_CTE + """
+SELECT c.matrix_id, jj.j AS j, coalesce(A.v, 0.0) AS v
+FROM matrix_catalog c CROSS JOIN range(c.n_cols) jj(j)
+LEFT JOIN A ON A.matrix_id = c.matrix_id AND A.b = 0 AND A.i = 0 AND A.j = jj.j
+WHERE c.n_batch = 1 AND c.n_rows > 0
+"""
+
+LEFT_TIMES_RIGHT_SQL = "WITH " + DENSE_CELLS_CTE + """
+SELECT L.set_id, L.i, R.j, sum(L.v * R.v) AS v
+FROM DN L JOIN DN R ON L.set_id = R.set_id AND L.role = 'left' AND R.role = 'right' AND L.j = R.i
+GROUP BY L.set_id, L.i, R.j
+"""
+
+STACKED_PRODUCTS_SQL = "WITH " + DENSE_CELLS_CTE + """
+SELECT P.set_id, P.b, P.i, Q.j, sum(P.v * Q.v) AS v
+FROM DN P JOIN DN Q ON P.set_id = Q.set_id AND P.role = 'stack_left' AND Q.role = 'stack_right'
+  AND P.b = Q.b AND P.j = Q.i
+GROUP BY P.set_id, P.b, P.i, Q.j
+"""
+
+SQUARE_CUBED_SQL = "WITH " + DENSE_CELLS_CTE + """,
+S AS (SELECT set_id, i, j, v FROM DN WHERE role = 'square'),
+S2 AS (SELECT a.set_id, a.i, b.j, sum(a.v * b.v) AS v FROM S a JOIN S b
+       ON a.set_id = b.set_id AND a.j = b.i GROUP BY a.set_id, a.i, b.j)
+SELECT a.set_id, a.i, b.j, sum(a.v * b.v) AS v FROM S a JOIN S2 b
+ON a.set_id = b.set_id AND a.j = b.i GROUP BY a.set_id, a.i, b.j
+"""
+
+LEFT_OVER_RIGHT_T_SQL = "WITH " + DENSE_CELLS_CTE + """,
+N AS (SELECT set_id, n_rows AS n FROM matrix_catalog WHERE role = 'left')
+SELECT set_id, i, j, v FROM DN WHERE role = 'left'
+UNION ALL
+SELECT DN.set_id, N.n + DN.j AS i, DN.i AS j, DN.v FROM DN JOIN N USING (set_id) WHERE DN.role = 'right'
+"""
+
+SHARED_COOCCURRENCE_SQL = "WITH " + ACCEPTED_CELLS_CTE + """,
+Z AS (SELECT i, j, v FROM A WHERE role = 'single' AND v <> 0)
+SELECT a.j AS j, b.j AS k, sum(a.v * b.v) AS v FROM Z a JOIN Z b ON a.i = b.i GROUP BY a.j, b.j
+"""
+
+AXIS_SUMS_SQL = "WITH " + ACCEPTED_CELLS_CTE + """,
+M AS (SELECT matrix_id, n_rows, n_cols FROM matrix_catalog WHERE n_batch = 1)
+SELECT M.matrix_id, 0 AS axis, jj.j AS pos, coalesce(sum(A.v), 0.0) AS s
+FROM M CROSS JOIN range(M.n_cols) jj(j) LEFT JOIN A ON A.matrix_id = M.matrix_id AND A.j = jj.j
+GROUP BY M.matrix_id, jj.j
+UNION ALL
+SELECT M.matrix_id, 1, ii.i, coalesce(sum(A.v), 0.0)
+FROM M CROSS JOIN range(M.n_rows) ii(i) LEFT JOIN A ON A.matrix_id = M.matrix_id AND A.i = ii.i
+GROUP BY M.matrix_id, ii.i
+UNION ALL
+SELECT M.matrix_id, -1, 0::BIGINT, coalesce(sum(A.v), 0.0)
+FROM M LEFT JOIN A ON A.matrix_id = M.matrix_id GROUP BY M.matrix_id
+"""
+
+LISTED_CELLS_SQL = "WITH " + ACCEPTED_CELLS_CTE + """,
+Q AS (SELECT DISTINCT list_id, pos, matrix_id, i, j FROM index_lists WHERE kind IN ('pairs', 'per_row')),
+W AS (SELECT Q.list_id, Q.pos, Q.matrix_id,
+             CASE WHEN Q.i < 0 AND c.n_rows IS NOT NULL THEN Q.i + c.n_rows ELSE Q.i END AS i,
+             CASE WHEN Q.j < 0 AND c.n_cols IS NOT NULL THEN Q.j + c.n_cols ELSE Q.j END AS j,
+             c.n_rows, c.n_cols
+      FROM Q LEFT JOIN matrix_catalog c USING (matrix_id))
+SELECT W.list_id, W.pos, W.i, W.j,
+       coalesce(W.i BETWEEN 0 AND W.n_rows - 1 AND W.j BETWEEN 0 AND W.n_cols - 1, false) AS in_range,
+       CASE WHEN coalesce(W.i BETWEEN 0 AND W.n_rows - 1 AND W.j BETWEEN 0 AND W.n_cols - 1, false)
+            THEN coalesce(A.v, 0.0) END AS v
+FROM W LEFT JOIN A ON A.matrix_id = W.matrix_id AND A.b = 0 AND A.i = W.i AND A.j = W.j
+"""

@@ -159,3 +159,21 @@ def write_image_scores(spark: SparkSession, data_dir: str, out_dir: str, model_i
     path = f"{out_dir}/image_scores"
     score_images_cnn(spark, data_dir, model_id, version).write.mode("overwrite").parquet(path)
     return path
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+# the formula network over embeddings: 64 -> 16 -> 10, sigmoid after each layer, zero bias
+FORMULA_MLP_SCORES_SQL = """
+WITH E AS (
+  SELECT vec_id, label, list_transform(embedding, lambda e: 8.0 * e::DOUBLE) AS x FROM embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) = 64
+    AND len(list_filter(embedding, lambda e: e IS NULL OR isnan(e) OR isinf(e))) = 0),
+H AS (SELECT vec_id, label, list_transform(range(16), lambda o:
+        1.0 / (1.0 + exp(-list_sum(list_transform(range(64), lambda j:
+          ((((7*o*o + 3*j*j + 5*o*j + 11*o + 13*j + 17) % 31) - 15) / 16.0) * x[j + 1]))))) AS h FROM E),
+Z AS (SELECT vec_id, label, list_transform(range(10), lambda o:
+        1.0 / (1.0 + exp(-list_sum(list_transform(range(16), lambda j:
+          ((((7*o*o + 3*j*j + 5*o*j + 11*o + 13*j + 34) % 31) - 15) / 16.0) * h[j + 1]))))) AS z FROM H)
+SELECT vec_id, label, (list_position(z, list_max(z)) - 1)::INT AS pred, round(list_max(z), 6) AS score FROM Z
+"""

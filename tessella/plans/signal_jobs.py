@@ -146,3 +146,78 @@ def take(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.join(vals, ["signal_id", "t"], "left").select(
         "list_id", "pos", "t", "in_range", F.when(F.col("in_range"), F.col("_v")).alias("v")
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+# distinct samples with a non-null value; NaN tests read ``[value][1]`` because DuckDB
+# folds isnan(value) to false from Parquet statistics that record no NaN
+SIGNAL_SAMPLES_CTE = """
+S AS (SELECT DISTINCT signal_id, t, value FROM signals WHERE value IS NOT NULL)
+"""
+
+SIGNAL_PLUS_ONE_SQL = "WITH " + SIGNAL_SAMPLES_CTE + "SELECT signal_id, t, value + 1.0 AS v FROM S"
+
+SIGNAL_SQRT_SQL = (
+    "WITH " + SIGNAL_SAMPLES_CTE
+    + "SELECT signal_id, t, CASE WHEN value < 0 THEN 'nan'::DOUBLE ELSE sqrt(value) END AS v FROM S"
+)
+
+SIGNAL_ABS_SQL = "WITH " + SIGNAL_SAMPLES_CTE + "SELECT signal_id, t, abs(value) AS v FROM S"
+
+SIGNAL_FLOOR_MOD_2_SQL = (
+    "WITH " + SIGNAL_SAMPLES_CTE
+    + "SELECT signal_id, t, value - 2.0 * floor(value / 2.0) + 0.0 AS r FROM S"
+)
+
+SIGNAL_SIN_COS_SQL = "WITH " + SIGNAL_SAMPLES_CTE + "SELECT signal_id, t, sin(value) AS sin, cos(value) AS cos FROM S"
+
+SIGNAL_ROW_VECTOR_SQL = (
+    "WITH " + SIGNAL_SAMPLES_CTE + "SELECT signal_id, 0::BIGINT AS r, t AS c, value AS v FROM S"
+)
+
+SIGNAL_MAX_FIRST_SQL = "WITH " + SIGNAL_SAMPLES_CTE + """,
+M AS (SELECT signal_id, max(value) AS mx FROM S GROUP BY signal_id)
+SELECT S.signal_id, any_value(M.mx) AS value, min(S.t) AS t
+FROM S JOIN M USING (signal_id) WHERE S.value = M.mx GROUP BY S.signal_id
+"""
+
+SIGNAL_MIN_FIRST_SQL = "WITH " + SIGNAL_SAMPLES_CTE + """,
+M AS (SELECT signal_id,
+             CASE WHEN bool_or(isnan([value][1])) THEN 'nan'::DOUBLE ELSE min(value) END AS mn
+      FROM S GROUP BY signal_id)
+SELECT S.signal_id, any_value(M.mn) AS value, min(S.t) AS t
+FROM S JOIN M USING (signal_id)
+WHERE (isnan(M.mn) AND isnan([S.value][1])) OR S.value = M.mn
+GROUP BY S.signal_id
+"""
+
+SIGNAL_DISTINCT_RANKED_SQL = "WITH " + SIGNAL_SAMPLES_CTE + """,
+U AS (SELECT DISTINCT signal_id, value + 0.0 AS value FROM S)
+SELECT signal_id, (row_number() OVER (PARTITION BY signal_id ORDER BY isnan([value][1]), value) - 1)::BIGINT AS rank,
+       value
+FROM U
+"""
+
+SIGNAL_SORTED_POSITIONS_SQL = "WITH " + SIGNAL_SAMPLES_CTE + """
+SELECT signal_id, (row_number() OVER (PARTITION BY signal_id ORDER BY isnan([value][1]), value, t) - 1)::BIGINT AS rank,
+       t, value
+FROM S
+"""
+
+SIGNAL_EVEN_SAMPLES_SQL = "WITH " + SIGNAL_SAMPLES_CTE + """
+SELECT signal_id, t, (row_number() OVER (PARTITION BY signal_id ORDER BY t) - 1)::BIGINT AS k, value
+FROM S WHERE NOT isnan([value][1]) AND value - 2.0 * floor(value / 2.0) = 0
+"""
+
+SIGNAL_TAKE_SQL = """
+WITH D AS (SELECT DISTINCT signal_id, t, value FROM signals),
+L AS (SELECT signal_id, max(t) + 1 AS len FROM D GROUP BY signal_id),
+Q AS (SELECT DISTINCT list_id, pos, signal_id, i FROM index_lists WHERE kind = 'take'),
+W AS (SELECT Q.list_id, Q.pos, Q.signal_id,
+             CASE WHEN Q.i < 0 AND L.len IS NOT NULL THEN Q.i + L.len ELSE Q.i END AS t, L.len
+      FROM Q LEFT JOIN L USING (signal_id))
+SELECT W.list_id, W.pos, W.t, coalesce(W.t >= 0 AND W.t < W.len, false) AS in_range,
+       CASE WHEN coalesce(W.t >= 0 AND W.t < W.len, false) THEN D.value END AS v
+FROM W LEFT JOIN D ON D.signal_id = W.signal_id AND D.t = W.t
+"""

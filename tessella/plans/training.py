@@ -327,3 +327,38 @@ def train_cnn_classifier(spark: SparkSession, data_dir: str, epochs: int = 20, l
     _, history = train_cnn(spark, data_dir, f"{run}/state", f"{run}/model", epochs=epochs, lr=lr,
                            batch_size=batch_size)
     return spark.createDataFrame(history, "epoch int, loss double")
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+# expected parameter positions of every layer list, matched against the stored weights
+WEIGHT_COVERAGE_SQL = """
+WITH L AS (SELECT DISTINCT model_id, version, seq, op, in_size, out_size, kernel FROM model_layers),
+E AS (
+  SELECT model_id, version, seq AS layer, 'weight' AS kind, [o, j]::INT[] AS idx
+  FROM L, range(L.out_size) a(o), range(L.in_size) b(j) WHERE op = 'linear'
+  UNION ALL
+  SELECT model_id, version, seq, 'weight', [o, c, ky, kx]::INT[]
+  FROM L, range(L.out_size) a(o), range(L.in_size) b(c), range(L.kernel) d(ky), range(L.kernel) e(kx)
+  WHERE op = 'conv2d'
+  UNION ALL
+  SELECT model_id, version, seq, 'bias', [o]::INT[] FROM L, range(L.out_size) a(o) WHERE op IN ('linear', 'conv2d')),
+W AS (SELECT model_id, version, layer, kind, CAST(idx AS INT[]) AS idx, count(*) AS cnt
+      FROM model_weights GROUP BY ALL),
+J AS (SELECT coalesce(E.model_id, W.model_id) AS model_id, coalesce(E.version, W.version) AS version,
+             E.model_id IS NOT NULL AS is_exp, coalesce(W.cnt, 0) AS cnt
+      FROM E FULL OUTER JOIN W ON E.model_id = W.model_id AND E.version = W.version AND E.layer = W.layer
+        AND E.kind = W.kind AND E.idx = W.idx),
+S AS (SELECT model_id, version,
+             count(*) FILTER (WHERE is_exp) AS expected,
+             count(*) FILTER (WHERE is_exp AND cnt >= 1) AS present,
+             coalesce(sum(cnt) FILTER (WHERE NOT is_exp), 0) AS extra,
+             count(*) FILTER (WHERE is_exp AND cnt > 1) AS repeated
+      FROM J GROUP BY ALL),
+V AS (SELECT DISTINCT model_id, version FROM model_layers)
+SELECT V.model_id, V.version, coalesce(expected, 0)::BIGINT AS expected, coalesce(present, 0)::BIGINT AS present,
+       (coalesce(expected, 0) - coalesce(present, 0))::BIGINT AS missing, coalesce(extra, 0)::BIGINT AS extra,
+       coalesce(repeated, 0)::BIGINT AS repeated,
+       coalesce(expected, 0) = coalesce(present, 0) AND coalesce(extra, 0) = 0 AND coalesce(repeated, 0) = 0 AS valid
+FROM V LEFT JOIN S USING (model_id, version)
+"""

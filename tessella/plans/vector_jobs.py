@@ -287,3 +287,175 @@ def dot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concat_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_rows(spark, data_dir).select("pair_id", F.concat("l", "r").alias("v"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+# X: current vectors with 64 non-null elements, numbered by vec_id
+TENSOR_CTE = """
+cur AS (SELECT vec_id, image_id, v, label, updated_at FROM vectors
+        QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY updated_at DESC) = 1),
+parsed AS (SELECT vec_id, image_id, TRY_CAST(v AS FLOAT[]) AS a, v AS raw, label, updated_at FROM cur),
+X AS (SELECT (row_number() OVER (ORDER BY vec_id) - 1)::BIGINT AS id, vec_id, CAST(a AS DOUBLE[]) AS v, label
+      FROM parsed
+      WHERE a IS NOT NULL AND len(a) = 64 AND len(list_filter(a, lambda e: e IS NULL)) = 0)
+"""
+
+# pairs whose two vectors are both rows of X
+PAIRS_CTE = TENSOR_CTE + """,
+P AS (SELECT p.pair_id, l.v AS l, r.v AS r
+      FROM vector_pairs p JOIN X l ON l.vec_id = p.left_id JOIN X r ON r.vec_id = p.right_id)
+"""
+
+CURRENT_TENSOR_SQL = "WITH " + TENSOR_CTE + "SELECT id, vec_id, v, label FROM X"
+
+VALID_CURRENT_VECTORS_SQL = "WITH " + TENSOR_CTE + """
+SELECT vec_id, image_id, CAST(a AS DOUBLE[]) AS v, label, updated_at FROM parsed
+WHERE a IS NOT NULL AND len(a) = 64
+  AND len(list_filter(a, lambda e: e IS NULL OR isnan(e) OR isinf(e))) = 0
+"""
+
+VECTOR_PROFILE_SQL = """
+WITH p AS (SELECT vec_id, v, TRY_CAST(v AS FLOAT[]) AS a FROM vectors)
+SELECT count(*)::BIGINT AS rows, count(DISTINCT vec_id)::BIGINT AS distinct_ids,
+       count(*) FILTER (WHERE v IS NULL)::BIGINT AS null_arrays,
+       min(len(a))::INT AS min_len, max(len(a))::INT AS max_len,
+       coalesce(sum(len(a)), 0)::BIGINT AS elements,
+       count(*) FILTER (WHERE a IS NOT NULL AND len(a) <> 64)::BIGINT AS ragged,
+       count(*) FILTER (WHERE len(list_filter(a, lambda e: e IS NULL)) > 0)::BIGINT AS null_elements,
+       count(*) FILTER (WHERE len(list_filter(a, lambda e: e IS NOT NULL AND (isnan(e) OR isinf(e)))) > 0)::BIGINT
+         AS nonfinite,
+       'float' AS element_type
+FROM p
+"""
+
+TENSOR_EXP_SQL = "WITH " + TENSOR_CTE + "SELECT id, list_transform(v, lambda e: exp(e)) AS v FROM X"
+
+TENSOR_RELU_SQL = (
+    "WITH " + TENSOR_CTE
+    + "SELECT id, list_transform(v, lambda e: CASE WHEN isnan(e) THEN e WHEN e < 0 THEN 0.0 ELSE e END) AS v FROM X"
+)
+
+TENSOR_SIGMOID_SQL = "WITH " + TENSOR_CTE + "SELECT id, list_transform(v, lambda e: 1.0 / (1.0 + exp(-e))) AS v FROM X"
+
+TENSOR_PLUS_ONE_SQL = "WITH " + TENSOR_CTE + "SELECT id, list_transform(v, lambda e: e + 1.0) AS v FROM X"
+
+TENSOR_KEEP_OR_DOUBLE_SQL = (
+    "WITH " + TENSOR_CTE
+    + "SELECT id, list_transform(v, lambda e: CASE WHEN NOT isnan(e) AND e > 0.1 THEN e ELSE 2.0 * e END) AS v FROM X"
+)
+
+TENSOR_BAND_MASK_SQL = (
+    "WITH " + TENSOR_CTE
+    + "SELECT id, list_transform(v, lambda e: NOT isnan(e) AND e > -0.1 AND e < 0.1) AS m FROM X"
+)
+
+TENSOR_ANY_ABOVE_SQL = (
+    "WITH " + TENSOR_CTE
+    + "SELECT id, len(list_filter(v, lambda e: NOT isnan(e) AND e > 0.3)) > 0 AS any FROM X"
+)
+
+TENSOR_ALL_ABOVE_SQL = (
+    "WITH " + TENSOR_CTE
+    + "SELECT id, len(list_filter(v, lambda e: isnan(e) OR NOT (e > -0.3))) = 0 AS all FROM X"
+)
+
+TENSOR_ARGMAX_SQL = "WITH " + TENSOR_CTE + """,
+A AS (SELECT id, CASE WHEN len(list_filter(v, lambda e: isnan(e))) > 0
+                      THEN list_position(list_transform(v, lambda e: isnan(e)), true)
+                      ELSE list_position(v, list_max(v)) END - 1 AS am FROM X)
+SELECT id, am::INT AS argmax, (id * 64 + am)::BIGINT AS flat FROM A
+"""
+
+TENSOR_ARGMIN_SQL = "WITH " + TENSOR_CTE + """
+SELECT id, (CASE WHEN len(list_filter(v, lambda e: isnan(e))) > 0
+                 THEN list_position(list_transform(v, lambda e: isnan(e)), true)
+                 ELSE list_position(v, list_min(v)) END - 1)::INT AS argmin FROM X
+"""
+
+TENSOR_PICK_LABEL_SQL = "WITH " + TENSOR_CTE + "SELECT id, label, v[label + 1] AS v FROM X"
+
+TENSOR_CELLS_SQL = "WITH " + TENSOR_CTE + """
+SELECT id, (k - 1)::BIGINT AS j, v[k] AS v, label FROM X, range(1, 65) r(k)
+"""
+
+TENSOR_DIAGONAL_SQL = "WITH " + TENSOR_CTE + """
+SELECT id, (k - 1)::BIGINT AS i, (k - 1)::BIGINT AS j, v[k] AS v FROM X, range(1, 65) r(k)
+"""
+
+TENSOR_ELEMENT_2_LAST_SQL = "WITH " + TENSOR_CTE + """
+SELECT 2::BIGINT AS i, 63::BIGINT AS j, v[64] AS v FROM X WHERE id = 2
+"""
+
+TENSOR_BLOCK_SQL = "WITH " + TENSOR_CTE + """
+SELECT id - 10 AS id, v[9:16] AS v FROM X WHERE id >= 10 AND id < 20
+"""
+
+TENSOR_AXIS_MEANS_SQL = "WITH " + TENSOR_CTE + """,
+C AS (SELECT (k - 1)::BIGINT AS k, v[k] AS x FROM X, range(1, 65) r(k))
+SELECT 0 AS axis, k AS pos, avg(x) AS mean FROM C GROUP BY k
+UNION ALL SELECT 1, id, list_sum(v) / 64.0 FROM X
+UNION ALL SELECT -1, 0::BIGINT, avg(x) FROM C
+"""
+
+TENSOR_LABEL_MEANS_SQL = "WITH " + TENSOR_CTE + """,
+C AS (SELECT label, k, v[k] AS x FROM X, range(1, 65) r(k)),
+M AS (SELECT label, k, avg(x) AS m FROM C GROUP BY label, k)
+SELECT M.label, any_value(N.n) AS n, list(m ORDER BY k) AS mean
+FROM M JOIN (SELECT label, count(*)::BIGINT AS n FROM X GROUP BY label) N
+  ON M.label IS NOT DISTINCT FROM N.label
+GROUP BY M.label
+"""
+
+TENSOR_CENTERED_SQL = "WITH " + TENSOR_CTE + """,
+C AS (SELECT k, avg(v[k]) AS mu FROM X, range(1, 65) r(k) GROUP BY k),
+MU AS (SELECT list(mu ORDER BY k) AS mu FROM C)
+SELECT id, list_transform(range(1, 65), lambda k: v[k] - mu[k]) AS v FROM X, MU
+"""
+
+TENSOR_SCALED_GRAM_SQL = "WITH " + TENSOR_CTE + """,
+F AS (SELECT v FROM X WHERE len(list_filter(v, lambda e: isnan(e) OR isinf(e))) = 0),
+N AS (SELECT count(*) AS n FROM F)
+SELECT (a - 1)::BIGINT AS j, (b - 1)::BIGINT AS k, sum(v[a] * v[b]) * 64.0 / any_value(n) AS v
+FROM F, range(1, 65) r(a), range(1, 65) s(b), N
+GROUP BY a, b
+"""
+
+PAIR_SUM_SQL = "WITH " + PAIRS_CTE + "SELECT pair_id, list_transform(range(1, 65), lambda k: l[k] + r[k]) AS v FROM P"
+
+PAIR_DIFFERENCE_SQL = (
+    "WITH " + PAIRS_CTE + "SELECT pair_id, list_transform(range(1, 65), lambda k: l[k] - r[k]) AS v FROM P"
+)
+
+PAIR_PRODUCT_SQL = (
+    "WITH " + PAIRS_CTE + "SELECT pair_id, list_transform(range(1, 65), lambda k: 1.0 * l[k] * r[k]) AS v FROM P"
+)
+
+PAIR_QUOTIENT_SQL = "WITH " + PAIRS_CTE + """
+SELECT pair_id, list_transform(range(1, 65), lambda k:
+  CASE WHEN r[k] = 0 THEN (CASE WHEN isnan(l[k]) OR l[k] = 0 THEN 'nan' WHEN l[k] > 0 THEN 'inf' ELSE '-inf' END)::DOUBLE
+       ELSE l[k] / r[k] END) AS v
+FROM P
+"""
+
+PAIR_ABS_POWER_SQL = "WITH " + PAIRS_CTE + """
+SELECT pair_id, list_transform(range(1, 65), lambda k:
+  CASE WHEN r[k] = 0 OR abs(l[k]) = 1 THEN 1.0
+       WHEN abs(l[k]) = 0 AND r[k] < 0 THEN 'inf'::DOUBLE
+       ELSE pow(abs(l[k]), r[k]) END) AS v
+FROM P
+"""
+
+PAIR_COMPARE_SQL = "WITH " + PAIRS_CTE + """
+SELECT pair_id,
+  list_transform(l, lambda e: NOT isnan(e) AND e > 0) AS gt,
+  list_transform(l, lambda e: NOT isnan(e) AND e < 0) AS lt,
+  list_transform(range(1, 65), lambda k: NOT isnan(l[k]) AND NOT isnan(r[k]) AND l[k] = r[k]) AS eq
+FROM P
+"""
+
+PAIR_DOT_SQL = "WITH " + PAIRS_CTE + """
+SELECT pair_id, list_reduce(list_transform(range(1, 65), lambda k: l[k] * r[k]), lambda a, b: a + b) AS dot FROM P
+"""
+
+PAIR_CONCAT_SQL = "WITH " + PAIRS_CTE + "SELECT pair_id, list_concat(l, r) AS v FROM P"
