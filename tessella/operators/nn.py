@@ -325,3 +325,31 @@ def max_pool_rows(images: DataFrame, k: int = 2) -> DataFrame:
         F.array().cast("array<double>")
     )
     return images.select("image_id", "channels", ho.alias("height"), wo.alias("width"), pooled.alias("v"))
+
+
+def apply_model_rows(df: DataFrame, model, x_col: str, out_col: str, keep, scale: float = 1.0) -> DataFrame:
+    """Run ``model`` on the array column ``x_col`` of every row (times ``scale``),
+    keeping the ``keep`` columns; one matrix product per layer and Arrow batch.
+
+    Interpreted higher-order Spark functions cost about a microsecond per
+    multiply-add, so dense layers over vectors run here in NumPy instead.
+    """
+    keep = list(keep)
+    width = int(np.prod(model.input_shape)) if model.input_shape else None
+    schema = StructType(
+        [f for f in df.select(*keep).schema.fields] + [StructField(out_col, ArrayType(DoubleType()))]
+    )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[x_col]])
+            if width is not None:
+                X = X.reshape(len(pdf), *model.input_shape)
+            out = forward(model, X * scale if scale != 1.0 else X)
+            res = pdf[keep].copy()
+            res[out_col] = list(out.reshape(len(pdf), -1))
+            yield res
+
+    return df.select(*keep, x_col).mapInPandas(run, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.arrays import argmax_first, is_finite, logsumexp
-from tessella.operators.nn import dense_model_expr, score_images
+from tessella.operators.nn import apply_model_rows, score_images
 from tessella.sources.images import ingest_images
 from tessella.sources.models import Layer, Model, highest_valid_version, load_model
 from tessella.sources.tables import read_table
@@ -41,9 +41,7 @@ def score_embeddings(embeddings: DataFrame, scale: float = 8.0) -> DataFrame:
     ok = embeddings.where(
         e.isNotNull() & (F.size(e) == WIDTH) & F.forall(e, lambda t: t.isNotNull() & is_finite(t))
     )
-    x = F.transform(e, lambda t: t.cast("double") * F.lit(float(scale)))
-    z = dense_model_expr(x, formula_mlp())
-    scored = ok.select("vec_id", "label", z.alias("z"))
+    scored = apply_model_rows(ok, formula_mlp(), "embedding", "z", ["vec_id", "label"], scale=scale)
     pred = argmax_first(F.col("z"))
     return scored.select("vec_id", "label", pred.alias("pred"), F.round(F.col("z")[pred], 6).alias("score"))
 
@@ -56,7 +54,7 @@ def score_embeddings_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_vectors(vectors: DataFrame, model: Model) -> DataFrame:
     """``(vec_id, label, pred, score, probs)`` for every valid current vector."""
     cur = valid_current_vectors(vectors)
-    scored = cur.select("vec_id", "label", dense_model_expr(F.col("v"), model).alias("probs"))
+    scored = apply_model_rows(cur, model, "v", "probs", ["vec_id", "label"])
     pred = argmax_first(F.col("probs"))
     return scored.select("vec_id", "label", pred.alias("pred"), F.col("probs")[pred].alias("score"), "probs")
 

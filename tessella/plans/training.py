@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tessella.functions.arrays import dense_layer, logsumexp
-from tessella.operators.nn import partial_gradients
+from tessella.functions.arrays import logsumexp
+from tessella.operators.nn import apply_model_rows, partial_gradients
 from tessella.session import checkpoint_root, work_dir
 from tessella.sources import models as Mo
 from tessella.sources.images import ingest_images, labeled_dataset, minibatches
@@ -52,8 +52,9 @@ def linear_layer(spark: SparkSession, data_dir: str, model_id: int = 101, versio
     """``x·Wᵀ + b`` of a stored dense layer for every row of X."""
     model = _model(spark, data_dir, model_id, version)
     layer = next(l for l in model.layers if l.seq == layer_seq)
+    single = Mo.Model(model_id, version, [int(layer.in_size)], [layer])
     x = load_tensor(read_table(spark, data_dir, "vectors"))
-    return x.select("id", dense_layer(F.col("v"), layer.weight.tolist(), layer.bias.tolist()).alias("y"))
+    return apply_model_rows(x, single, "v", "y", ["id"])
 
 
 # ------------------------------------------------------- softmax classifier
@@ -68,9 +69,7 @@ def softmax_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_cross_entropy(rows: DataFrame, model: Mo.Model) -> DataFrame:
     """``(n, mean_loss)`` of a one-layer linear classifier's raw logits."""
-    layer = next(l for l in model.layers if l.op == "linear")
-    z = dense_layer(F.col("v"), layer.weight.tolist(), layer.bias.tolist())
-    scored = rows.select(z.alias("z"), "label")
+    scored = apply_model_rows(rows, model, "v", "z", ["label"])
     loss = logsumexp(F.col("z")) - F.col("z")[F.col("label")]
     return scored.agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("mean_loss"))
 

@@ -17,6 +17,16 @@ from tessella.operators.positions import ordinal
 WIDTH = 64
 
 
+def parsed_once(text):
+    """The parsed float array, computed once per row.
+
+    A one-element ``explode`` is a plan boundary: Catalyst cannot inline the
+    parse into every expression that reads it (filters, CASE branches,
+    aggregate inputs), which would otherwise repeat the JSON parse per use.
+    """
+    return F.explode(F.array(parse_float_array(text)))
+
+
 def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
     """The row with the greatest ``order`` per ``key`` (identical copies count once)."""
     others = [c for c in df.columns if c != key]
@@ -31,8 +41,7 @@ def current_vectors(vectors: DataFrame) -> DataFrame:
     """Current version per ``vec_id`` with the parsed float array ``a`` and a ``reason``
     that is null for a valid row (64 non-null, finite elements)."""
     cur = latest_rows(vectors.select("vec_id", "image_id", "v", "label", "updated_at"), "vec_id", "updated_at")
-    a = parse_float_array(F.col("v"))
-    cur = cur.withColumn("a", a)
+    cur = cur.select("*", parsed_once(F.col("v")).alias("a"))
     reason = (
         F.when(F.col("v").isNull(), F.lit("null_vector"))
         .when(F.col("a").isNull(), F.lit("malformed"))
@@ -105,8 +114,7 @@ def load_tensor(vectors: DataFrame) -> DataFrame:
 
 def shape_profile(vectors: DataFrame) -> DataFrame:
     """One-row profile of every stored vector row (copies counted each time)."""
-    a = parse_float_array(F.col("v"))
-    rows = vectors.select("vec_id", F.col("v").isNull().alias("is_null"), a.alias("a"))
+    rows = vectors.select("vec_id", F.col("v").isNull().alias("is_null"), parsed_once(F.col("v")).alias("a"))
     n = F.when(F.col("a").isNotNull(), F.size("a"))
     return rows.agg(
         F.count(F.lit(1)).alias("rows"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessella.functions.arrays import argmax_first
-from tessella.operators.nn import dense_model_expr, score_images
+from tessella.operators.nn import apply_model_rows, score_images
 from tessella.session import work_dir
 from tessella.sources import models as Mo
 from tessella.sources.images import ingest_images
@@ -84,8 +84,7 @@ class RequestScorer:
                 )
             else:
                 inp = mine.where(F.col("vec_id").isNotNull()).join(self.vectors, "vec_id")
-                probs = dense_model_expr(F.col("v"), model)
-                out = inp.select("request_id", probs.alias("scores")).select(
+                out = apply_model_rows(inp, model, "v", "scores", ["request_id"]).select(
                     "request_id", argmax_first(F.col("scores")).alias("pred"), "scores"
                 )
             scored_parts.append(out)
