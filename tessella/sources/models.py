@@ -114,6 +114,13 @@ SUMMARY_SCHEMA = StructType([
 ])
 
 
+def _int(x, default: int) -> int:
+    """An integer layer setting; null (None, or NaN from a pandas column) gives ``default``."""
+    if x is None or (isinstance(x, float) and np.isnan(x)):
+        return default
+    return int(x)
+
+
 def layer_shapes(layer_rows: list[dict], input_shape: list[int]) -> list[tuple[list[int], int, int]]:
     """Output shape, parameter count and multiply-adds of each layer in order."""
     shape = list(input_shape)
@@ -126,15 +133,15 @@ def layer_shapes(layer_rows: list[dict], input_shape: list[int]) -> list[tuple[l
             shape, params, macs = [o], o * i + o, o * i
         elif op == "conv2d":
             c_in, c_out, k = int(r["in_size"]), int(r["out_size"]), int(r["kernel"])
-            p = int(r["padding"] or 0)
-            s = int(r["stride"] or 1)
+            p = _int(r["padding"], 0)
+            s = _int(r["stride"], 1)
             h = (shape[1] + 2 * p - k) // s + 1
             w = (shape[2] + 2 * p - k) // s + 1
             shape = [c_out, h, w]
             params, macs = c_out * c_in * k * k + c_out, c_out * h * w * c_in * k * k
         elif op == "max_pool2d":
             k = int(r["kernel"])
-            s = int(r["stride"] or k)
+            s = _int(r["stride"], k)
             shape = [shape[0], (shape[1] - k) // s + 1, (shape[2] - k) // s + 1]
         elif op == "flatten":
             shape = [int(np.prod(shape))]
