@@ -324,7 +324,13 @@ def max_pool_rows(images: DataFrame, k: int = 2) -> DataFrame:
     pooled = F.when(n_out > 0, F.transform(F.sequence(F.lit(0), n_out - 1), value)).otherwise(
         F.array().cast("array<double>")
     )
-    return images.select("image_id", "channels", ho.alias("height"), wo.alias("width"), pooled.alias("v"))
+    # computed under other names first: a lambda reading "height" or "width"
+    # would otherwise see the pooled sizes through lateral alias resolution
+    return images.select(
+        "image_id", "channels", ho.alias("_ho"), wo.alias("_wo"), pooled.alias("_pooled")
+    ).select(
+        "image_id", "channels", F.col("_ho").alias("height"), F.col("_wo").alias("width"), F.col("_pooled").alias("v")
+    )
 
 
 def apply_model_rows(df: DataFrame, model, x_col: str, out_col: str, keep, scale: float = 1.0) -> DataFrame:
