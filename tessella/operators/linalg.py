@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from tessella.operators.batches import doubles
 from tessella.session import checkpoint_root
 
 
@@ -94,7 +95,7 @@ def gram(rows: DataFrame, width: int, scale_by_rows: bool = True) -> DataFrame:
                 n += len(pdf)
         if n:
             jj, kk = np.meshgrid(np.arange(width), np.arange(width), indexing="ij")
-            yield pd.DataFrame({"j": jj.ravel(), "k": kk.ravel(), "v": acc.ravel(), "n": n})
+            yield pd.DataFrame({"j": jj.ravel(), "k": kk.ravel(), "v": doubles(acc.ravel()), "n": n})
 
     schema = "j long, k long, v double, n long"
     parts = rows.select("v").mapInPandas(partial, schema)
@@ -139,7 +140,7 @@ def sparse_gram(cells: DataFrame, n_cols: int, block_cells: int = 1 << 22) -> Da
         G[(N.T @ Z) > 0] = np.nan
         G[(Z.T @ N) > 0] = np.nan
         jj, kk = np.nonzero(C > 0)
-        return pd.DataFrame({"j": jj.astype("int64"), "k": kk.astype("int64"), "v": G[jj, kk]})
+        return pd.DataFrame({"j": jj.astype("int64"), "k": kk.astype("int64"), "v": doubles(G[jj, kk])})
 
     blocks = cells.select(
         (F.col("i") / F.lit(rows_per_block)).cast("bigint").alias("_blk"), "i", "j", "v"

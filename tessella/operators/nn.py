@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 )
 
 from tessella.functions.arrays import amap, bind, dense_layer, sigmoid
+from tessella.operators.batches import double_lists, doubles
 from tessella.sources.models import Model
 from tessella.session import checkpoint_root
 
@@ -220,7 +221,7 @@ def score_images(images: DataFrame, model: Model) -> DataFrame:
                     "image_id": part["image_id"].values,
                     "label": part["label"].values,
                     "pred": np.argmax(z, axis=1).astype("int32"),
-                    "logits": list(z),
+                    "logits": double_lists(list(z)),
                 })
 
     return images.select("image_id", "label", "v").mapInPandas(run, SCORE_SCHEMA)
@@ -264,7 +265,7 @@ def partial_gradients(images: DataFrame, model: Model) -> DataFrame:
                 gs.append(db[o])
         yield pd.DataFrame({
             "layer": np.asarray(layers, dtype="int32"), "kind": kinds, "idx": idxs,
-            "g": np.asarray(gs, dtype="float64"), "loss": loss, "n": n,
+            "g": doubles(gs), "loss": doubles(np.full(len(gs), loss)), "n": n,
         })
 
     return images.select("v", "label").mapInPandas(run, GRAD_SCHEMA)
@@ -300,7 +301,8 @@ def conv_layer(images: DataFrame, layer, shape) -> DataFrame:
                     continue
                 out = conv2d_forward(_images(part, shape), layer.weight, layer.bias,
                                      int(layer.padding or 0), int(layer.stride or 1))
-                yield pd.DataFrame({"image_id": part["image_id"].values, "v": list(out.reshape(len(part), -1))})
+                yield pd.DataFrame({"image_id": part["image_id"].values,
+                                    "v": double_lists(list(out.reshape(len(part), -1)))})
 
     return images.select("image_id", "v").mapInPandas(run, "image_id long, v array<double>")
 
@@ -354,8 +356,8 @@ def apply_model_rows(df: DataFrame, model, x_col: str, out_col: str, keep, scale
             if width is not None:
                 X = X.reshape(len(pdf), *model.input_shape)
             out = forward(model, X * scale if scale != 1.0 else X)
-            res = pdf[keep].copy()
-            res[out_col] = list(out.reshape(len(pdf), -1))
+            res = pdf[keep].reset_index(drop=True)
+            res[out_col] = double_lists(list(out.reshape(len(pdf), -1)))
             yield res
 
     return df.select(*keep, x_col).mapInPandas(run, schema)
