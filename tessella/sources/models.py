@@ -93,16 +93,66 @@ def validate_model_weights(layers: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def _expected_shapes(layer_rows) -> dict:
+    """``(version, layer, kind) -> index bounds`` for the parameter layers of one model."""
+    out = {}
+    for r in layer_rows:
+        if r["op"] not in PARAM_OPS or r["out_size"] is None or r["in_size"] is None:
+            continue
+        if r["op"] == "linear":
+            dims = (r["out_size"], r["in_size"])
+        elif r["kernel"] is None:
+            continue
+        else:
+            dims = (r["out_size"], r["in_size"], r["kernel"], r["kernel"])
+        out[(r["version"], r["seq"], "weight")] = dims
+        out[(r["version"], r["seq"], "bias")] = (r["out_size"],)
+    return out
+
+
+def valid_versions(layers: DataFrame, weights: DataFrame, model_id: int) -> list[int]:
+    """Versions of ``model_id`` whose weights hold every expected entry once and nothing else.
+
+    One aggregation per (version, layer, kind): row count, distinct positions
+    and the range of every index dimension. Entries are all in range, distinct
+    and as many as expected exactly when the full report has no missing,
+    extra or repeated entry.
+    """
+    lrows = layers.where(F.col("model_id") == model_id).select(
+        "version", "seq", "op", "in_size", "out_size", "kernel").distinct().collect()
+    versions = {r["version"] for r in lrows}
+    expected = _expected_shapes(lrows)
+    idx = parse_idx(F.col("idx"))
+    w = weights.where(F.col("model_id") == model_id).select("version", "layer", "kind", idx.alias("idx"))
+    aggs = [F.count(F.lit(1)).alias("n"), F.countDistinct("idx").alias("nd"),
+            F.min(F.size("idx")).alias("smin"), F.max(F.size("idx")).alias("smax")]
+    for d in range(4):
+        aggs += [F.min(F.get("idx", d)).alias(f"lo{d}"), F.max(F.get("idx", d)).alias(f"hi{d}")]
+    stats = {(r["version"], r["layer"], r["kind"]): r for r in
+             w.groupBy("version", "layer", "kind").agg(*aggs).collect()}
+    bad = set()
+    for key, r in stats.items():
+        dims = expected.get(key)
+        ok = dims is not None and r["smin"] == r["smax"] == len(dims) and r["n"] == r["nd"]
+        if ok:
+            for d, size in enumerate(dims):
+                if r[f"lo{d}"] is None or r[f"lo{d}"] < 0 or r[f"hi{d}"] >= size:
+                    ok = False
+        count = 1
+        for size in dims or ():
+            count *= size
+        if not ok or r["n"] != count:
+            bad.add(key[0])
+    for key in expected:
+        if key not in stats:
+            bad.add(key[0])
+    return sorted(v for v in versions if v not in bad)
+
+
 def highest_valid_version(layers: DataFrame, weights: DataFrame, model_id: int) -> int | None:
     """The greatest version of ``model_id`` whose weights are complete and unique."""
-    v = (
-        validate_model_weights(layers.where(F.col("model_id") == model_id),
-                               weights.where(F.col("model_id") == model_id))
-        .where("valid")
-        .agg(F.max("version"))
-        .first()[0]
-    )
-    return None if v is None else int(v)
+    valid = valid_versions(layers, weights, model_id)
+    return valid[-1] if valid else None
 
 
 SUMMARY_SCHEMA = StructType([
@@ -226,10 +276,9 @@ def load_model(layers: DataFrame, weights: DataFrame, model_id: int, version: in
     first = lrows[0].get("input_shape")
     model = Model(model_id, version, json.loads(first) if first else [])
     w = weights.where((F.col("model_id") == model_id) & (F.col("version") == version))
-    n = w.count()
-    if n > MAX_MODEL_PARAMS:
-        raise ValueError(f"model {model_id} v{version} has {n} parameters, above the limit")
-    prows = w.select("layer", "kind", parse_idx(F.col("idx")).alias("idx"), "v").collect()
+    prows = w.select("layer", "kind", parse_idx(F.col("idx")).alias("idx"), "v").limit(MAX_MODEL_PARAMS + 1).collect()
+    if len(prows) > MAX_MODEL_PARAMS:
+        raise ValueError(f"model {model_id} v{version} has more than {MAX_MODEL_PARAMS} parameters")
     by_layer: dict[int, list] = {}
     for r in prows:
         by_layer.setdefault(r["layer"], []).append(r)

@@ -121,3 +121,16 @@ def test_cnn_gradients_against_central_difference(spark, sf001):
         arr[idx] = old
         num = (up - down) / (2 * h)
         assert abs(num - g[(seq, kind, idx)]) <= 1e-4 * max(1.0, abs(num))
+
+
+def test_fast_validity_agrees_with_full_report(spark, data_root):
+    import os
+
+    for d in (os.path.join(data_root, "sf0.01"), os.path.join(data_root, "odd")):
+        if not os.path.isdir(d):
+            continue
+        layers, weights = read_table(spark, d, "model_layers"), read_table(spark, d, "model_weights")
+        report = Mo.validate_model_weights(layers, weights).collect()
+        for m in {r.model_id for r in report}:
+            want = sorted(r.version for r in report if r.model_id == m and r.valid)
+            assert Mo.valid_versions(layers, weights, m) == want
