@@ -52,3 +52,10 @@ def conv2d(spark: SparkSession, data_dir: str, model_id: int = SMALL_IMAGE_MODEL
         raise ValueError(f"layer {layer_seq} of model {model_id} is {layer.op}, not conv2d")
     images = I.labeled_dataset(ingested(spark, data_dir))
     return conv_layer(images, layer, tuple(model.input_shape))
+
+
+def image_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest image versions that fail validation, with the reason (pixels left out)."""
+    return I.image_quarantine(read_table(spark, data_dir, "images")).select(
+        "image_id", "split", "fine_label", "channels", "height", "width", "pixel_order", "ingested_at", "reason"
+    )

@@ -34,6 +34,25 @@ def apply_cell_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cell_changes(catalog, cells, read_table(spark, data_dir, "cell_patches"))
 
 
+def matrix_cell_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct rejected cell row with its reason (unknown, out_of_shape,
+    null_value, superseded)."""
+    catalog, cells = _load(spark, data_dir)
+    return M.cell_quarantine(catalog, cells)
+
+
+def patch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected cell patches with the reason (unknown_matrix, out_of_shape, null_value, ambiguous)."""
+    catalog = read_table(spark, data_dir, "matrix_catalog")
+    return M.patch_quarantine(catalog, read_table(spark, data_dir, "cell_patches"))
+
+
+def patched_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean cell table with every winning patch applied."""
+    catalog, cells = _load(spark, data_dir)
+    return M.patched_cells(catalog, cells, read_table(spark, data_dir, "cell_patches"))
+
+
 # ------------------------------------------------------------ shape operators
 
 

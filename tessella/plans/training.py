@@ -47,6 +47,13 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mo.model_summary(read_table(spark, data_dir, "model_layers"))
 
 
+def init_model_weights(spark: SparkSession, data_dir: str, model_id: int = SMALL_IMAGE_MODEL, version: int = 1,
+                       seed: int = 0) -> DataFrame:
+    """Fresh parameters for a model version's layer list in the weights layout,
+    uniform in ±1/sqrt(fan_in), the same for a given seed on any cluster."""
+    return Mo.initial_weights(read_table(spark, data_dir, "model_layers"), model_id, version, seed)
+
+
 def linear_layer(spark: SparkSession, data_dir: str, model_id: int = 101, version: int = 2,
                  layer_seq: int = 1) -> DataFrame:
     """``x·Wᵀ + b`` of a stored dense layer for every row of X."""

@@ -30,6 +30,11 @@ def upsert_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.valid_current_vectors(read_table(spark, data_dir, "vectors"))
 
 
+def vector_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest vector versions that fail validation, with the reason."""
+    return V.vector_quarantine(read_table(spark, data_dir, "vectors"))
+
+
 def shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.shape_profile(read_table(spark, data_dir, "vectors"))
 
