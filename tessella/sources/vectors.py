@@ -37,10 +37,11 @@ def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
     )
 
 
-def current_vectors(vectors: DataFrame) -> DataFrame:
+def current_vectors(vectors: DataFrame, extra=("image_id", "label")) -> DataFrame:
     """Current version per ``vec_id`` with the parsed float array ``a`` and a ``reason``
-    that is null for a valid row (64 non-null, finite elements)."""
-    cur = latest_rows(vectors.select("vec_id", "image_id", "v", "label", "updated_at"), "vec_id", "updated_at")
+    that is null for a valid row (64 non-null, finite elements). Only the
+    ``extra`` columns are carried, so the scan reads nothing else."""
+    cur = latest_rows(vectors.select("vec_id", *extra, "v", "updated_at"), "vec_id", "updated_at")
     cur = cur.select("*", parsed_once(F.col("v")).alias("a"))
     reason = (
         F.when(F.col("v").isNull(), F.lit("null_vector"))
@@ -99,7 +100,7 @@ def upsert_vectors_into(spark, batch: DataFrame, out_dir: str, state_dir: str |
 def tensor_rows(vectors: DataFrame) -> DataFrame:
     """Rows of X without positions: current vectors with 64 non-null elements
     (NaN and infinities kept) as ``(vec_id, v array<double>, label)``."""
-    cur = current_vectors(vectors)
+    cur = current_vectors(vectors, extra=("label",))
     return cur.where(
         F.col("a").isNotNull()
         & (F.size("a") == WIDTH)
