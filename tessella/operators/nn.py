@@ -71,19 +71,22 @@ def conv2d_forward(x: np.ndarray, W: np.ndarray, b: np.ndarray, pad: int, stride
     return out.transpose(0, 3, 1, 2) + b[None, :, None, None]
 
 
-def conv2d_backward(x, W, dout, pad, stride=1):
-    """Gradients of ``conv2d_forward`` for its input, weight and bias."""
+def conv2d_backward(x, W, dout, pad, stride=1, need_input=True):
+    """Gradients of ``conv2d_forward`` for its input (unless not needed), weight and bias."""
     k = W.shape[2]
     xp = np.pad(x, ((0, 0), (0, 0), (pad, pad), (pad, pad)))
     win = sliding_window_view(xp, (k, k), axis=(2, 3))[:, :, ::stride, ::stride]
     dW = np.tensordot(dout, win, axes=([0, 2, 3], [0, 2, 3]))  # O, C, K, K
     db = dout.sum(axis=(0, 2, 3))
+    if not need_input:
+        return None, dW, db
+    cols = np.tensordot(dout, W, axes=([1], [0]))  # N, H', W', C, K, K (one BLAS product)
     dxp = np.zeros_like(xp)
     ho, wo = dout.shape[2], dout.shape[3]
     for ky in range(k):
         for kx in range(k):
-            contrib = np.einsum("noyx,oc->ncyx", dout, W[:, :, ky, kx])
-            dxp[:, :, ky:ky + stride * ho:stride, kx:kx + stride * wo:stride] += contrib
+            dxp[:, :, ky:ky + stride * ho:stride, kx:kx + stride * wo:stride] += cols[:, :, :, :, ky, kx].transpose(
+                0, 3, 1, 2)
     h, w = x.shape[2], x.shape[3]
     return dxp[:, :, pad:pad + h, pad:pad + w], dW, db
 
@@ -150,10 +153,12 @@ def backward(model: Model, cache, dout: np.ndarray) -> dict[int, tuple[np.ndarra
     """Parameter gradients (summed over the batch) given ``dL/d(output)``."""
     grads: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     g = dout
+    first = model.layers[0]
     for layer, (inp, aux, out) in zip(reversed(model.layers), reversed(cache)):
         if layer.op == "linear":
             grads[layer.seq] = (g.T @ inp, g.sum(axis=0))
-            g = g @ layer.weight
+            if layer is not first:
+                g = g @ layer.weight
         elif layer.op == "sigmoid":
             g = g * out * (1.0 - out)
         elif layer.op == "flatten":
@@ -161,7 +166,8 @@ def backward(model: Model, cache, dout: np.ndarray) -> dict[int, tuple[np.ndarra
         elif layer.op == "max_pool2d":
             g = max_pool_backward(inp.shape, aux, g, int(layer.kernel))
         elif layer.op == "conv2d":
-            g, dW, db = conv2d_backward(inp, layer.weight, g, int(layer.padding or 0), int(layer.stride or 1))
+            g, dW, db = conv2d_backward(inp, layer.weight, g, int(layer.padding or 0), int(layer.stride or 1),
+                                        need_input=layer is not first)
             grads[layer.seq] = (dW, db)
     return grads
 
