@@ -1,15 +1,13 @@
 """Neural-network layers over tables.
 
-Two execution forms:
-
-* Dense and sigmoid layers on row-layout vectors compile to Spark column
-  expressions (``transform``/``aggregate`` over literal weight arrays), so
-  scoring is a single projection with no shuffle and no Python worker.
-* Convolutional models run per Arrow batch inside ``mapInPandas`` with the
-  NumPy kernels below; the model's parameters travel with the task closure
-  (their size is checked when the model is loaded). Gradients are summed per
-  partition and then added up by a Spark aggregation, so only one partial sum
-  per partition and parameter crosses the shuffle.
+Models (dense, sigmoid, convolution, pooling, flatten layers) run per Arrow
+batch inside ``mapInPandas`` with the NumPy kernels below: scoring is a
+projection with no shuffle, and one matrix product per layer and batch
+replaces per-element work. The model's parameters travel with the task
+closure; their size is checked when the model is loaded. Gradients are summed
+per partition and then added up by a Spark aggregation, so only one partial
+sum per partition and parameter crosses the shuffle. Pooling over images of
+any shape is a Spark projection (``max_pool_rows``).
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -31,31 +29,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tessella.functions.arrays import amap, bind, dense_layer, sigmoid
 from tessella.operators.batches import double_lists, doubles
 from tessella.sources.models import Model
 from tessella.session import checkpoint_root
 
-# ------------------------------------------------------- column-expression form
-
-
-def dense_model_expr(x: Column, model: Model) -> Column:
-    """Output column of a model made of linear and sigmoid layers."""
-    h = x
-    for layer in model.layers:
-        if layer.op == "linear":
-            h = bind(h, _linear_body(layer.weight.tolist(), layer.bias.tolist()))
-        elif layer.op == "sigmoid":
-            h = bind(h, lambda t: amap(t, sigmoid))
-        else:
-            raise ValueError(f"layer {layer.op} needs the array kernel form")
-    return h
-
-
-def _linear_body(W, b):
-    return lambda t: dense_layer(t, W, b)
-
-
 # ------------------------------------------------------------- NumPy kernels
 
 
@@ -207,6 +184,18 @@ GRAD_SCHEMA = StructType([
 SUB_BATCH = 64  # images per NumPy call; bounds the im2col buffers
 
 
+def spread_for_compute(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Hash-partition rows over one task per core before a compute-heavy kernel.
+
+    Image rows are small in bytes but cost millions of multiply-adds each, so
+    adaptive execution would otherwise pack a whole table into a few tasks.
+    An explicit partition count is kept as is; the shuffle moves a few KB per
+    image, which is small next to the convolutions.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, key) if key else df.repartition(n)
+
+
 def _images(pdf: pd.DataFrame, shape) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in pdf["v"]]).reshape(len(pdf), *shape)
 
@@ -230,7 +219,7 @@ def score_images(images: DataFrame, model: Model) -> DataFrame:
                     "logits": double_lists(list(z)),
                 })
 
-    return images.select("image_id", "label", "v").mapInPandas(run, SCORE_SCHEMA)
+    return spread_for_compute(images.select("image_id", "label", "v"), "image_id").mapInPandas(run, SCORE_SCHEMA)
 
 
 def partial_gradients(images: DataFrame, model: Model) -> DataFrame:
@@ -274,6 +263,8 @@ def partial_gradients(images: DataFrame, model: Model) -> DataFrame:
             "g": doubles(gs), "loss": doubles(np.full(len(gs), loss)), "n": n,
         })
 
+    if any(l.op == "conv2d" for l in model.layers):
+        images = spread_for_compute(images.select("v", "label"))
     return images.select("v", "label").mapInPandas(run, GRAD_SCHEMA)
 
 
@@ -310,7 +301,8 @@ def conv_layer(images: DataFrame, layer, shape) -> DataFrame:
                 yield pd.DataFrame({"image_id": part["image_id"].values,
                                     "v": double_lists(list(out.reshape(len(part), -1)))})
 
-    return images.select("image_id", "v").mapInPandas(run, "image_id long, v array<double>")
+    return spread_for_compute(images.select("image_id", "v"), "image_id").mapInPandas(
+        run, "image_id long, v array<double>")
 
 
 def max_pool_rows(images: DataFrame, k: int = 2) -> DataFrame:

@@ -15,6 +15,7 @@ from tessella.sources.vectors import WIDTH, valid_current_vectors, vector_quaran
 
 VECTOR_MODEL = 101
 IMAGE_MODEL = 201
+FULL_IMAGE_MODEL = 202
 
 
 def formula_weight(layer: int, o: int, j: int) -> float:
@@ -119,6 +120,12 @@ def score_images_cnn(spark: SparkSession, data_dir: str, model_id: int = IMAGE_M
     return score_images(inputs, model)
 
 
+def score_images_full_cnn(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Batch inference with the full-size image classifier (model 202: 145,578
+    parameters, about 12.4 million multiply-adds per image)."""
+    return score_images_cnn(spark, data_dir, FULL_IMAGE_MODEL, version)
+
+
 def _test_scores(spark, data_dir, model_id, version):
     model = image_model(spark, data_dir, model_id, version)
     inputs = model_inputs(ingest_images(read_table(spark, data_dir, "images")), model)

@@ -1,6 +1,8 @@
 """Layer kernels against brute-force loops, gradients against central differences,
 the two-layer network against its known outputs, and evaluation consistency."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +143,37 @@ def test_conv2d_job_matches_kernel(spark, sf001):
         full = nn.conv2d_forward(x, layer.weight, layer.bias, 2)[0]
         assert np.allclose(got, full)
         assert np.allclose(got[:, :6, :6], want[0, :, :6, :6])
+
+
+def test_vector_scores_and_class_counts_match_numpy(spark, sf001):
+    from tessella.sources.tables import read_table
+    from tessella.sources.vectors import valid_current_vectors
+
+    model = scoring.vector_model(spark, sf001)
+    assert model.version == 2
+    got = {r.vec_id: r for r in scoring.score_vectors_mlp(spark, sf001).collect()}
+    cur = valid_current_vectors(read_table(spark, sf001, "vectors")).collect()
+    assert len(got) == len(cur)
+    for r in cur:
+        z = nn.forward(model, np.array([r.v]))[0]
+        g = got[r.vec_id]
+        assert np.allclose(g.probs, z) and g.pred == int(np.argmax(z)) and g.score == pytest.approx(z.max())
+        assert g.label == r.label
+    counts = {r.pred: (r.n, r.mean_score) for r in scoring.predicted_class_counts(spark, sf001).collect()}
+    assert sum(n for n, _ in counts.values()) == len(got)
+    for p, (n, m) in counts.items():
+        mine = [g.score for g in got.values() if g.pred == p]
+        assert n == len(mine) and m == pytest.approx(np.mean(mine))
+
+
+def test_initial_weights_cover_the_layer_list(spark, sf001):
+    from tessella.plans import training
+    from tessella.sources import models as Mo
+    from tessella.sources.tables import read_table
+
+    w = training.init_model_weights(spark, sf001)
+    rows = w.collect()
+    model = Mo.load_model(read_table(spark, sf001, "model_layers"), read_table(spark, sf001, "model_weights"), 201, 1)
+    assert len(rows) == model.n_params
+    fan = {1: 3 * 25, 3: 4 * 25, 5: 4 * 25, 8: 128, 9: 16}
+    assert all(abs(r.v) < 1 / math.sqrt(fan[r.layer]) for r in rows)
