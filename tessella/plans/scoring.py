@@ -3,6 +3,7 @@ classifiers over images, with their evaluation reports."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,6 @@ def formula_weight(layer: int, o: int, j: int) -> float:
 def formula_mlp(sizes=(64, 16, 10)) -> Model:
     """Linear-sigmoid-linear-sigmoid network with formula weights and zero bias."""
     model = Model(0, 0, [sizes[0]])
-    import numpy as np
-
     for l, (n_in, n_out) in enumerate(zip(sizes[:-1], sizes[1:]), start=1):
         W = np.array([[formula_weight(l, o, j) for j in range(n_in)] for o in range(n_out)])
         model.layers.append(Layer(2 * l - 1, "linear", n_in, n_out, weight=W, bias=np.zeros(n_out)))

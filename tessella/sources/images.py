@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -94,11 +94,9 @@ def class_balance(ingested: DataFrame, class_names: DataFrame) -> DataFrame:
     """Images per (split, fine label) with the class name and share of the split."""
     counts = ingested.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))
     names = class_names.select("label", "name").dropDuplicates(["label"])
-    from pyspark.sql import Window
-
     total = F.sum("n").over(Window.partitionBy("split"))
     return (
-        counts.join(F.broadcast(names), "label", "left")
+        counts.join(names, "label", "left")
         .select("split", "label", "name", "n", (F.col("n") / total).alias("share"))
     )
 

@@ -8,6 +8,7 @@ convolution and ``[out]`` for a bias.
 
 from __future__ import annotations
 
+import copy
 import json
 from dataclasses import dataclass, field
 
@@ -24,6 +25,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tessella.sources.generators import uniform_hash
+
 PARAM_OPS = ("linear", "conv2d")
 # A model's parameters are brought to the driver and shipped to the tasks;
 # refuse models beyond this size rather than exhaust driver memory.
@@ -321,8 +324,6 @@ def initial_weights(layers: DataFrame, model_id: int, version: int, seed: int =
     """Fresh parameters for a layer list in the weights layout
     ``(layer, kind, idx, v)``: uniform in ±1/sqrt(fan_in) per layer, where
     fan_in is ``in_size`` (dense) or ``in_size·kernel²`` (convolution)."""
-    from tessella.sources.generators import uniform_hash
-
     mine = layers.where((F.col("model_id") == model_id) & (F.col("version") == version))
     exp = expected_parameters(mine)
     fan = mine.select(
@@ -337,8 +338,6 @@ def initial_weights(layers: DataFrame, model_id: int, version: int, seed: int =
 
 def model_from_weights(template: Model, weights: DataFrame) -> Model:
     """A copy of ``template`` with parameters from a weights-layout table."""
-    import copy
-
     out = copy.deepcopy(template)
     vals = {(r["layer"], r["kind"], tuple(r["idx"])): r["v"] for r in weights.collect()}
     for l in out.layers:
