@@ -307,30 +307,32 @@ def conv_layer(images: DataFrame, layer, shape) -> DataFrame:
 
 def max_pool_rows(images: DataFrame, k: int = 2) -> DataFrame:
     """Per-image ``k×k`` max pooling of ``(image_id, channels, height, width, v)``
-    with any shape, as one Spark projection (a trailing odd row or column is dropped)."""
-    ho = (F.col("height") / k).cast("int")
-    wo = (F.col("width") / k).cast("int")
-    h, w = F.col("height"), F.col("width")
-    n_out = F.col("channels") * ho * wo
-
-    def value(p):
-        c = (p / (ho * wo)).cast("int")
-        y = ((p / wo).cast("int")) % ho
-        x = p % wo
-        base = c * h * w + (y * k) * w + x * k
-        cells = [F.col("v")[base + a * w + d] for a in range(k) for d in range(k)]
-        return F.array_max(F.array(*cells))
-
-    pooled = F.when(n_out > 0, F.transform(F.sequence(F.lit(0), n_out - 1), value)).otherwise(
-        F.array().cast("array<double>")
-    )
-    # computed under other names first: a lambda reading "height" or "width"
-    # would otherwise see the pooled sizes through lateral alias resolution
-    return images.select(
-        "image_id", "channels", ho.alias("_ho"), wo.alias("_wo"), pooled.alias("_pooled")
-    ).select(
-        "image_id", "channels", F.col("_ho").alias("height"), F.col("_wo").alias("width"), F.col("_pooled").alias("v")
-    )
+    with any shape; a trailing odd row or column is dropped.
+
+    Shapes differ per image, so each row is reshaped and reduced on its own in
+    NumPy, per Arrow batch and without a shuffle (interpreted Spark lambdas
+    cost about a microsecond per element here).
+    """
+    schema = "image_id long, channels int, height int, width int, v array<double>"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            outs, hs, ws = [], [], []
+            for v, c, h, w in zip(pdf["v"], pdf["channels"], pdf["height"], pdf["width"]):
+                ho, wo = int(h) // k, int(w) // k
+                a = np.asarray(v, dtype=np.float64).reshape(int(c), int(h), int(w))[:, : ho * k, : wo * k]
+                outs.append(a.reshape(int(c), ho, k, wo, k).max(axis=(2, 4)).reshape(-1))
+                hs.append(ho)
+                ws.append(wo)
+            yield pd.DataFrame({
+                "image_id": pdf["image_id"].values, "channels": pdf["channels"].values.astype("int32"),
+                "height": np.asarray(hs, dtype="int32"), "width": np.asarray(ws, dtype="int32"),
+                "v": double_lists(outs),
+            })
+
+    return images.select("image_id", "channels", "height", "width", "v").mapInPandas(run, schema)
 
 
 def apply_model_rows(df: DataFrame, model, x_col: str, out_col: str, keep, scale: float = 1.0) -> DataFrame:
