@@ -242,12 +242,28 @@ def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(pair_id, l, r)`` for every pair whose two vectors are both in X."""
+    """``(pair_id, l, r)`` for every pair whose two vectors are both in X.
+
+    Each pair is split into its two ends, the ends are joined to X in one join
+    and regrouped by pair, so X (the newest-version aggregation over all
+    vectors) is computed once. A pair missing a vector keeps only one end
+    and is dropped.
+    """
     x = V.tensor_rows(read_table(spark, data_dir, "vectors")).select("vec_id", "v")
     pairs = read_table(spark, data_dir, "vector_pairs").select("pair_id", "left_id", "right_id")
-    left = x.select(F.col("vec_id").alias("left_id"), F.col("v").alias("l"))
-    right = x.select(F.col("vec_id").alias("right_id"), F.col("v").alias("r"))
-    return pairs.join(left, "left_id").join(right, "right_id").select("pair_id", "l", "r")
+    ends = pairs.select(
+        "pair_id",
+        F.explode(F.array(
+            F.struct(F.lit(0).alias("side"), F.col("left_id").alias("vec_id")),
+            F.struct(F.lit(1).alias("side"), F.col("right_id").alias("vec_id")),
+        )).alias("e"),
+    ).select("pair_id", "e.side", "e.vec_id")
+    joined = ends.join(x, "vec_id")
+    both = joined.groupBy("pair_id").agg(
+        F.first(F.when(F.col("side") == 0, F.col("v")), ignorenulls=True).alias("l"),
+        F.first(F.when(F.col("side") == 1, F.col("v")), ignorenulls=True).alias("r"),
+    )
+    return both.where(F.col("l").isNotNull() & F.col("r").isNotNull())
 
 
 def _pairwise(spark, data_dir, fn, name="v"):
