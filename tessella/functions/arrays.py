@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 
 
 def INF() -> Column:
+    """Literal +infinity."""
     return F.lit(float("inf"))
 
 
 def NEG_INF() -> Column:
+    """Literal -infinity."""
     return F.lit(float("-inf"))
 
 
 def NAN() -> Column:
+    """Literal NaN."""
     return F.lit(float("nan"))
 
 
@@ -39,10 +42,12 @@ def parse_float_array(text: Column) -> Column:
 
 
 def to_double_array(arr: Column) -> Column:
+    """Widen an array column to ``array<double>`` (exact for float32 values)."""
     return arr.cast("array<double>")
 
 
 def is_finite(x: Column) -> Column:
+    """True for values that are neither NaN nor infinite."""
     return ~F.isnan(x) & (x != INF()) & (x != NEG_INF())
 
 
@@ -78,6 +83,7 @@ def sigmoid(x: Column) -> Column:
 
 
 def clamp_min(x: Column, lo: float) -> Column:
+    """``max(x, lo)`` that keeps NaN (the rectifier for ``lo = 0``)."""
     return F.when(F.isnan(x), x).otherwise(F.greatest(x, F.lit(float(lo))))
 
 
@@ -87,6 +93,7 @@ def gt(x: Column, c) -> Column:
 
 
 def lt(x: Column, c) -> Column:
+    """``x < c`` that is false for NaN."""
     return ~F.isnan(x) & (x < c)
 
 
@@ -127,6 +134,7 @@ def asum(arr: Column) -> Column:
 
 
 def adot(a: Column, b: Column) -> Column:
+    """Inner product of two double arrays of equal length."""
     return asum(F.zip_with(a, b, lambda x, y: x * y))
 
 
@@ -150,3 +158,10 @@ def logsumexp(z: Column) -> Column:
     """``ln(sum(exp(z)))`` shifted by the maximum, safe for logits near ±1000."""
     m = F.array_max(z)
     return m + F.log(F.aggregate(z, F.lit(0.0), lambda acc, t: acc + F.exp(t - m)))
+
+
+def positions(n: Column, type_: str = "bigint") -> Column:
+    """``[0, 1, ..., n-1]``, empty when ``n <= 0`` (``sequence(0, -1)`` would count down)."""
+    return F.when(n > 0, F.sequence(F.lit(0).cast(type_), (n - 1).cast(type_))).otherwise(
+        F.array().cast(f"array<{type_}>")
+    )

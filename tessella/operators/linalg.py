@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from tessella.functions.arrays import positions
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tessella.operators.batches import doubles
@@ -34,8 +36,8 @@ def cell_matmul(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFra
 def identity_cells(shapes: DataFrame, keys: Sequence[str], size_col: str) -> DataFrame:
     """k×k identity per group, all cells listed."""
     g = shapes.select(*keys, size_col)
-    g = g.withColumn("i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(size_col) - 1)))
-    g = g.withColumn("j", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(size_col) - 1)))
+    g = g.withColumn("i", F.explode(positions(F.col(size_col))))
+    g = g.withColumn("j", F.explode(positions(F.col(size_col))))
     return g.select(*keys, "i", "j", F.when(F.col("i") == F.col("j"), 1.0).otherwise(0.0).alias("v"))
 
 

@@ -15,6 +15,7 @@ SMALL_IMAGE_MODEL = 201
 
 
 def ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current valid images of ``data_dir`` (see ``sources.images.ingest_images``)."""
     return I.ingest_images(read_table(spark, data_dir, "images"))
 
 
@@ -29,10 +30,12 @@ def labeled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingested images per split and fine class, with the class name and share of its split."""
     return I.class_balance(ingested(spark, data_dir), read_table(spark, data_dir, "class_names"))
 
 
 def minibatches(spark: SparkSession, data_dir: str, batch_size: int = 64) -> DataFrame:
+    """Fixed mini-batches of the training images: batch and offset of every image position."""
     train = I.labeled_dataset(ingested(spark, data_dir)).where(F.col("split") == "train")
     return I.minibatches(train, batch_size)
 

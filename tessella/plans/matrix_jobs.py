@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessella.functions.arrays import positions
+
 from tessella.operators.linalg import cell_matmul, cell_matrix_power, sparse_gram
 from tessella.sources import matrices as M
 from tessella.sources.tables import read_table
@@ -121,7 +123,7 @@ def select_axis(spark: SparkSession, data_dir: str, r: int = 0) -> DataFrame:
     """Row ``r`` of every unstacked matrix as a dense vector (zeros included)."""
     catalog, acc = _accepted(spark, data_dir)
     mats = catalog.where((F.col("n_batch") == 1) & (F.col("n_rows") > r)).select("matrix_id", "n_cols")
-    grid = mats.select("matrix_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_cols") - 1)).alias("j"))
+    grid = mats.select("matrix_id", F.explode(positions(F.col("n_cols"))).alias("j"))
     row = acc.where((F.col("i") == r) & (F.col("b") == 0)).select("matrix_id", "j", "v")
     return grid.join(row, ["matrix_id", "j"], "left").select(
         "matrix_id", "j", F.coalesce(F.col("v"), F.lit(0.0)).alias("v")
@@ -142,7 +144,7 @@ def convert_layout_cells_to_rows(spark: SparkSession, data_dir: str) -> DataFram
     _, acc = _accepted(spark, data_dir)
     rows = _row_arrays(acc, ["matrix_id", "b", "i"], "j", F.col("n_cols"))
     dense = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.col("_len") - 1),
+        positions(F.col("_len")),
         lambda k: F.coalesce(F.element_at(F.col("_m"), k), F.lit(0.0)),
     )
     return rows.select("matrix_id", "b", "i", dense.alias("v"))
@@ -153,7 +155,7 @@ def flatten_items(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, acc = _accepted(spark, data_dir)
     stacked = catalog.where(F.col("role").isin("stack_left", "stack_right"))
     items = stacked.select(
-        "matrix_id", F.explode(F.sequence(F.lit(0), F.col("n_batch") - 1)).alias("b"),
+        "matrix_id", F.explode(positions(F.col("n_batch"), "int")).alias("b"),
         (F.col("n_rows") * F.col("n_cols")).alias("_len"),
     )
     cells = acc.where(F.col("role").isin("stack_left", "stack_right")).select(
@@ -162,7 +164,7 @@ def flatten_items(spark: SparkSession, data_dir: str) -> DataFrame:
     maps = cells.groupBy("matrix_id", "b").agg(F.map_from_entries(F.collect_list(F.struct("f", "v"))).alias("_m"))
     joined = items.join(maps, ["matrix_id", "b"], "left")
     dense = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.col("_len") - 1),
+        positions(F.col("_len")),
         lambda k: F.coalesce(F.element_at(F.col("_m"), k), F.lit(0.0)),
     )
     return joined.select("matrix_id", "b", dense.alias("v"))
@@ -243,8 +245,8 @@ def axis_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = a.groupBy("matrix_id", F.col("j").alias("pos")).agg(F.sum("v").alias("s"))
     rows = a.groupBy("matrix_id", F.col("i").alias("pos")).agg(F.sum("v").alias("s"))
     tot = a.groupBy("matrix_id").agg(F.sum("v").alias("s"))
-    col_grid = mats.select("matrix_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_cols") - 1)).alias("pos"))
-    row_grid = mats.select("matrix_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_rows") - 1)).alias("pos"))
+    col_grid = mats.select("matrix_id", F.explode(positions(F.col("n_cols"))).alias("pos"))
+    row_grid = mats.select("matrix_id", F.explode(positions(F.col("n_rows"))).alias("pos"))
     zero = F.lit(0.0)
     c = col_grid.join(cols, ["matrix_id", "pos"], "left").select(
         "matrix_id", F.lit(0).alias("axis"), "pos", F.coalesce("s", zero).alias("s"))

@@ -60,6 +60,7 @@ def score_vectors(vectors: DataFrame, model: Model) -> DataFrame:
 
 
 def vector_model(spark: SparkSession, data_dir: str, version: int | None = None) -> Model:
+    """Model 101 at ``version`` (default: the highest valid version), loaded to the driver."""
     layers = read_table(spark, data_dir, "model_layers")
     weights = read_table(spark, data_dir, "model_weights")
     if version is None:
@@ -94,6 +95,7 @@ def predicted_class_counts(spark: SparkSession, data_dir: str, version: int | No
 
 def image_model(spark: SparkSession, data_dir: str, model_id: int = IMAGE_MODEL,
                 version: int | None = None) -> Model:
+    """An image classifier at ``version`` (default: the highest valid version), loaded to the driver."""
     layers = read_table(spark, data_dir, "model_layers")
     weights = read_table(spark, data_dir, "model_weights")
     if version is None:
@@ -160,6 +162,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str, model_id: int = IMAGE_M
 
 def write_image_scores(spark: SparkSession, data_dir: str, out_dir: str, model_id: int = IMAGE_MODEL,
                        version: int | None = None) -> str:
+    """Write the image predictions to ``<out_dir>/image_scores``; returns the path."""
     path = f"{out_dir}/image_scores"
     score_images_cnn(spark, data_dir, model_id, version).write.mode("overwrite").parquet(path)
     return path

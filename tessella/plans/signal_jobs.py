@@ -31,6 +31,7 @@ def samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_scalar(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
+    """Every sample plus the constant ``c``; NaN stays NaN."""
     return samples(spark, data_dir).select("signal_id", "t", (F.col("value") + F.lit(float(c))).alias("v"))
 
 
@@ -40,16 +41,19 @@ def sqrt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abs_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute value of every sample."""
     return samples(spark, data_dir).select("signal_id", "t", F.abs("value").alias("v"))
 
 
 def remainder(spark: SparkSession, data_dir: str, d: float = 2.0) -> DataFrame:
+    """Remainder of every sample divided by ``d``, with the sign of ``d``."""
     if d == 0:
         raise ValueError("the divisor must be non-zero")
     return samples(spark, data_dir).select("signal_id", "t", A.floor_remainder(F.col("value"), d).alias("r"))
 
 
 def sin_cos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sine and cosine of every sample, the two curves as one table."""
     return samples(spark, data_dir).select("signal_id", "t", F.sin("value").alias("sin"), F.cos("value").alias("cos"))
 
 

@@ -39,11 +39,13 @@ def _model(spark, data_dir, model_id, version):
 
 
 def validate_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version: expected, present, missing, extra and repeated parameters, and validity."""
     return Mo.validate_model_weights(read_table(spark, data_dir, "model_layers"),
                                      read_table(spark, data_dir, "model_weights"))
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output shape, parameters and multiply-adds of every layer, with running totals."""
     return Mo.model_summary(read_table(spark, data_dir, "model_layers"))
 
 
@@ -82,6 +84,7 @@ def mean_cross_entropy(rows: DataFrame, model: Mo.Model) -> DataFrame:
 
 
 def cross_entropy_loss(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
+    """Row count and mean cross-entropy of model 301's raw logits on the rows of X."""
     return mean_cross_entropy(softmax_rows(spark, data_dir), _model(spark, data_dir, SOFTMAX_MODEL, version))
 
 
@@ -103,6 +106,7 @@ def _gradient_totals(rows: DataFrame, model: Mo.Model):
 
 
 def gradient_frame(spark: SparkSession, grads: dict, n: int) -> DataFrame:
+    """Summed gradients divided by the row count, in the weights layout."""
     rows = [(layer, kind, list(idx), g / n) for (layer, kind, idx), g in sorted(grads.items())]
     return spark.createDataFrame(rows, "layer int, kind string, idx array<int>, g double")
 

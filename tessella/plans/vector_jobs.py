@@ -36,10 +36,12 @@ def vector_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row profile of every stored vector row: counts, lengths and bad elements."""
     return V.shape_profile(read_table(spark, data_dir, "vectors"))
 
 
 def load_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """X: current vectors with 64 non-null elements, as doubles, numbered 0..n-1 by vec_id."""
     return _x(spark, data_dir)
 
 
@@ -47,18 +49,22 @@ def load_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_rows(x: DataFrame, fn: Callable[[Column], Column], name: str = "v") -> DataFrame:
+    """Apply an element-wise column function to every element of every row of X."""
     return x.select("id", A.amap(F.col("v"), fn).alias(name))
 
 
 def exp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential of every element of X; overflow gives +infinity."""
     return map_rows(_x(spark, data_dir), F.exp)
 
 
 def sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic function of every element of X."""
     return map_rows(_x(spark, data_dir), A.sigmoid)
 
 
 def clamp(spark: SparkSession, data_dir: str, lo: float = 0.0) -> DataFrame:
+    """Every element of X raised to at least ``lo``; NaN stays NaN."""
     return map_rows(_x(spark, data_dir), lambda t: A.clamp_min(t, lo))
 
 
@@ -73,32 +79,39 @@ def apply_model(x: DataFrame, model: Callable[[Column], Column]) -> DataFrame:
 
 
 def apply_model_add_one(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
+    """The add-one model (x + c) applied to every element of X."""
     return apply_model(_x(spark, data_dir), add_one_model(c))
 
 
 def where_select(spark: SparkSession, data_dir: str, c: float = 0.1) -> DataFrame:
+    """Keep an element of X above ``c``, else double it."""
     return map_rows(_x(spark, data_dir), lambda t: F.when(A.gt(t, c), t).otherwise(t * 2.0))
 
 
 def mask_and(spark: SparkSession, data_dir: str, lo: float = -0.1, hi: float = 0.1) -> DataFrame:
+    """Element mask of X: above ``lo`` and below ``hi`` (false for NaN)."""
     return map_rows(_x(spark, data_dir), lambda t: A.gt(t, lo) & A.lt(t, hi), "m")
 
 
 def any_true(spark: SparkSession, data_dir: str, c: float = 0.3) -> DataFrame:
+    """Per row of X: whether some element is above ``c``."""
     return _x(spark, data_dir).select("id", F.exists("v", lambda t: A.gt(t, c)).alias("any"))
 
 
 def all_true(spark: SparkSession, data_dir: str, c: float = -0.3) -> DataFrame:
+    """Per row of X: whether every element is above ``c``."""
     return _x(spark, data_dir).select("id", F.forall("v", lambda t: A.gt(t, c)).alias("all"))
 
 
 def argmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per row of X: position of the largest element (first on ties, first NaN wins) and its flat position."""
     x = _x(spark, data_dir)
     am = A.argmax_first(F.col("v"))
     return x.select("id", am.alias("argmax"), (F.col("id") * V.WIDTH + am).cast("bigint").alias("flat"))
 
 
 def argmin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per row of X: position of the smallest element (first on ties, first NaN wins)."""
     return _x(spark, data_dir).select("id", A.argmin_first(F.col("v")).alias("argmin"))
 
 
@@ -171,12 +184,14 @@ def _clip(a: int, hi: int) -> int:
 
 
 def rows_to_cells(x: DataFrame) -> DataFrame:
+    """Row layout to cell layout: one row per (id, j) with the label carried along."""
     return x.select("id", F.posexplode("v").alias("j", "v"), "label").select(
         "id", F.col("j").cast("bigint").alias("j"), "v", "label"
     )
 
 
 def convert_layout_rows_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """X in cell layout, one row per element."""
     return rows_to_cells(_x(spark, data_dir))
 
 
@@ -271,18 +286,22 @@ def _pairwise(spark, data_dir, fn, name="v"):
 
 
 def elementwise_add(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Left plus right vector of every pair."""
     return _pairwise(spark, data_dir, lambda a, b: a + b)
 
 
 def elementwise_subtract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Left minus right vector of every pair."""
     return _pairwise(spark, data_dir, lambda a, b: a - b)
 
 
 def elementwise_multiply(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
+    """``c`` times left times right vector of every pair."""
     return _pairwise(spark, data_dir, lambda a, b: F.lit(float(c)) * a * b)
 
 
 def elementwise_divide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Left over right vector of every pair; x/0 is ±infinity or NaN."""
     return _pairwise(spark, data_dir, A.ieee_divide)
 
 
@@ -292,6 +311,7 @@ def power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare(spark: SparkSession, data_dir: str, c: float = 0.0) -> DataFrame:
+    """Element masks of every pair: left > c, left < c, left = right (false for NaN)."""
     p = pair_rows(spark, data_dir)
     cl = F.lit(float(c))
     return p.select(
@@ -303,10 +323,12 @@ def compare(spark: SparkSession, data_dir: str, c: float = 0.0) -> DataFrame:
 
 
 def dot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inner product of the two vectors of every pair."""
     return pair_rows(spark, data_dir).select("pair_id", A.adot(F.col("l"), F.col("r")).alias("dot"))
 
 
 def concat_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two vectors of every pair side by side (128 values)."""
     return pair_rows(spark, data_dir).select("pair_id", F.concat("l", "r").alias("v"))
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessella.functions.arrays import positions
+
 CELL = ["matrix_id", "b", "i", "j"]
 SHAPE = ["matrix_id", "set_id", "role", "n_batch", "n_rows", "n_cols"]
 
@@ -51,16 +53,19 @@ def accepted_cells(catalog: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def validate_matrix_cells(catalog: DataFrame, cells: DataFrame) -> DataFrame:
+    """The clean cell table ``(matrix_id, b, i, j, v)``."""
     return accepted_cells(catalog, cells).select(*CELL, "v")
 
 
 def cell_quarantine(catalog: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every distinct rejected cell row with its reason."""
     return classify_cells(catalog, cells).where(F.col("reason").isNotNull()).select(
         *CELL, "v", "written_at", "reason"
     )
 
 
 def write_validated_cells(catalog: DataFrame, cells: DataFrame, out_dir: str) -> dict:
+    """Write ``<out_dir>/cells`` and ``<out_dir>/quarantine``; returns the paths."""
     paths = {"cells": f"{out_dir}/cells", "quarantine": f"{out_dir}/quarantine"}
     validate_matrix_cells(catalog, cells).write.mode("overwrite").parquet(paths["cells"])
     cell_quarantine(catalog, cells).write.mode("overwrite").parquet(paths["quarantine"])
@@ -89,6 +94,7 @@ def classify_patches(catalog: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def patch_quarantine(catalog: DataFrame, patches: DataFrame) -> DataFrame:
+    """Rejected patches with their reason."""
     return classify_patches(catalog, patches).where(
         ~F.col("status").isin("winner", "superseded")
     ).select("patch_id", *CELL, "v", "patched_at", F.col("status").alias("reason"))
@@ -115,6 +121,7 @@ def patched_cells(catalog: DataFrame, cells: DataFrame, patches: DataFrame) -> D
 
 
 def write_patched(catalog: DataFrame, cells: DataFrame, patches: DataFrame, out_dir: str) -> dict:
+    """Write the changes, the patched cell table and the patch quarantine; returns the paths."""
     paths = {k: f"{out_dir}/{k}" for k in ("changes", "cells", "quarantine")}
     cell_changes(catalog, cells, patches).write.mode("overwrite").parquet(paths["changes"])
     patched_cells(catalog, cells, patches).write.mode("overwrite").parquet(paths["cells"])
@@ -130,9 +137,9 @@ def dense_cells(shapes: DataFrame, accepted: DataFrame) -> DataFrame:
     """
     grid = (
         shapes.select(*SHAPE)
-        .withColumn("b", F.explode(F.sequence(F.lit(0), F.col("n_batch") - 1)))
-        .withColumn("i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_rows") - 1)))
-        .withColumn("j", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_cols") - 1)))
+        .withColumn("b", F.explode(positions(F.col("n_batch"), "int")))
+        .withColumn("i", F.explode(positions(F.col("n_rows"))))
+        .withColumn("j", F.explode(positions(F.col("n_cols"))))
     )
     vals = accepted.select(*CELL, "v")
     return grid.join(vals, CELL, "left").withColumn("v", F.coalesce(F.col("v"), F.lit(0.0)))

@@ -34,6 +34,7 @@ MAX_MODEL_PARAMS = 50_000_000
 
 
 def parse_idx(col):
+    """Parse index text such as ``[3,17]`` as ``array<int>``."""
     return F.from_json(col, "array<int>")
 
 

@@ -10,6 +10,7 @@ from tessella.sources.schemas import SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the Parquet file of table ``name`` under ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

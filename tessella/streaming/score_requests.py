@@ -156,6 +156,7 @@ def stream_source(path: str) -> str:
 
 
 def read_results(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All answers written so far under ``out_dir`` (empty when none)."""
     try:
         return spark.read.parquet(out_dir).select(*RESULT_COLUMNS)
     except AnalysisException:
