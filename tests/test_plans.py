@@ -61,3 +61,20 @@ def test_image_gradients_do_not_depend_on_partitioning(spark, sf001):
     b, _, nb = training._gradient_totals(train.repartition(5), model)
     assert na == nb == 40
     assert all(np.isclose(a[k], b[k], rtol=1e-9, atol=1e-9) for k in a)
+
+
+def test_hot_vector_id_is_combined_before_the_shuffle(spark):
+    import datetime as dt
+
+    from tessella.sources import vectors as V
+
+    t0 = dt.datetime(2026, 1, 1)
+    # made-up versions: vec_id 7 holds a third of the rows, each a newer version
+    rows = [(7, None, "[" + ",".join([str(k / 1000)] * 64) + "]", 1, t0 + dt.timedelta(seconds=k)) for k in range(600)]
+    rows += [(100 + k, None, "[" + ",".join(["0.5"] * 64) + "]", 2, t0) for k in range(1200)]
+    df = spark.createDataFrame(rows, "vec_id long, image_id long, v string, label int, updated_at timestamp")
+    cur = V.valid_current_vectors(df.repartition(6))
+    plan = _plan(cur)
+    assert "partial_max_by" in plan
+    got = {r.vec_id: r.v[0] for r in cur.collect()}
+    assert len(got) == 1201 and abs(got[7] - 0.599) < 1e-6
