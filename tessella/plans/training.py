@@ -174,10 +174,10 @@ def _weights_rows(model: Mo.Model, epoch: int, loss: float) -> list:
 _STATE = "epoch int, layer int, kind string, idx array<int>, v double, loss double"
 
 
-def _resume(spark: SparkSession, state_dir: str, model: Mo.Model):
-    """Last completed epoch, its parameters and the loss history, if any."""
+def _resume(spark: SparkSession, state_dir: str, model: Mo.Model, epochs: int):
+    """Last completed epoch (at most ``epochs``), its parameters and the loss history."""
     try:
-        state = spark.read.parquet(state_dir)
+        state = spark.read.parquet(state_dir).where(F.col("epoch") <= epochs)
         last = state.agg(F.max("epoch")).first()[0]
     except AnalysisException:
         return 0, model, []
@@ -211,7 +211,7 @@ def train(spark: SparkSession, rows_for_step, model: Mo.Model, epochs: int, lr:
     the parameters before each step. Parameters and loss are saved after each
     epoch under ``state_dir``; a rerun resumes after the last saved epoch.
     """
-    start, model, history = _resume(spark, state_dir, model)
+    start, model, history = _resume(spark, state_dir, model, epochs)
     for epoch in range(start + 1, epochs + 1):
         loss_sum, count = 0.0, 0
         for s in range(n_steps):
