@@ -153,6 +153,23 @@ def evaluate_image_classifier(spark: SparkSession, data_dir: str, model_id: int
     )
 
 
+def evaluate_full_image_classifier(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Test-split evaluation of the full-size classifier (model 202)."""
+    return evaluate_image_classifier(spark, data_dir, FULL_IMAGE_MODEL, version)
+
+
+def evaluate_vector_classifier(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Accuracy of the two-layer network's predicted class against the stored
+    label, over current valid vectors with a label in 0..9."""
+    model = vector_model(spark, data_dir, version)
+    s = score_vectors(read_table(spark, data_dir, "vectors"), model).where(F.col("label").between(0, 9))
+    agg = s.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("pred") == F.col("label"), 1)).alias("correct"))
+    return agg.select(
+        F.lit(model.model_id).cast("bigint").alias("model_id"), F.lit(model.version).cast("int").alias("version"),
+        "n", "correct", F.when(F.col("n") > 0, F.col("correct") / F.col("n")).alias("accuracy"),
+    )
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str, model_id: int = IMAGE_MODEL,
                      version: int | None = None) -> DataFrame:
     """Test images per (true coarse label, predicted class)."""

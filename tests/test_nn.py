@@ -177,3 +177,10 @@ def test_initial_weights_cover_the_layer_list(spark, sf001):
     assert len(rows) == model.n_params
     fan = {1: 3 * 25, 3: 4 * 25, 5: 4 * 25, 8: 128, 9: 16}
     assert all(abs(r.v) < 1 / math.sqrt(fan[r.layer]) for r in rows)
+
+
+def test_vector_classifier_accuracy_matches_scores(spark, sf001):
+    ev = scoring.evaluate_vector_classifier(spark, sf001).first()
+    rows = [r for r in scoring.score_vectors_mlp(spark, sf001).collect() if r.label is not None and 0 <= r.label <= 9]
+    assert ev.n == len(rows) and ev.correct == sum(r.pred == r.label for r in rows)
+    assert ev.model_id == 101 and ev.version == 2
