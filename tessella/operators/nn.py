@@ -184,6 +184,13 @@ GRAD_SCHEMA = StructType([
 SUB_BATCH = 64  # images per NumPy call; bounds the im2col buffers
 
 
+def ship(spark_df: DataFrame, obj):
+    """Send ``obj`` (a model or layer) to the executors once, as a broadcast
+    variable; tasks read it with ``.value``. Its size is bounded by the model
+    size check in ``load_model``."""
+    return spark_df.sparkSession.sparkContext.broadcast(obj)
+
+
 def spread_for_compute(df: DataFrame, key: str | None = None) -> DataFrame:
     """Hash-partition rows over one task per core before a compute-heavy kernel.
 
@@ -200,18 +207,20 @@ def _images(pdf: pd.DataFrame, shape) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in pdf["v"]]).reshape(len(pdf), *shape)
 
 
-def score_images(images: DataFrame, model: Model) -> DataFrame:
+def score_images(images: DataFrame, model: Model, shipped=None) -> DataFrame:
     """Logits and predicted class of every image ``(image_id, label, v)`` whose
     ``v`` has the model's input shape in channel, row, column order."""
     shape = tuple(model.input_shape)
+    shipped = shipped or ship(images, model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        m = shipped.value
         for pdf in batches:
             for start in range(0, len(pdf), SUB_BATCH):
                 part = pdf.iloc[start:start + SUB_BATCH]
                 if part.empty:
                     continue
-                z = forward(model, _images(part, shape))
+                z = forward(m, _images(part, shape))
                 yield pd.DataFrame({
                     "image_id": part["image_id"].values,
                     "label": part["label"].values,
@@ -222,12 +231,14 @@ def score_images(images: DataFrame, model: Model) -> DataFrame:
     return spread_for_compute(images.select("image_id", "label", "v"), "image_id").mapInPandas(run, SCORE_SCHEMA)
 
 
-def partial_gradients(images: DataFrame, model: Model) -> DataFrame:
+def partial_gradients(images: DataFrame, model: Model, shipped=None) -> DataFrame:
     """Per partition: summed cross-entropy gradient of every parameter, with the
     partition's summed loss and row count carried on each row."""
     shape = tuple(model.input_shape)
+    shipped = shipped or ship(images, model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        m = shipped.value
         total: dict[int, list[np.ndarray]] = {}
         loss, n = 0.0, 0
         for pdf in batches:
@@ -235,7 +246,7 @@ def partial_gradients(images: DataFrame, model: Model) -> DataFrame:
                 part = pdf.iloc[start:start + SUB_BATCH]
                 if part.empty:
                     continue
-                ls, grads = cross_entropy_grad(model, _images(part, shape), part["label"].to_numpy(dtype=np.int64))
+                ls, grads = cross_entropy_grad(m, _images(part, shape), part["label"].to_numpy(dtype=np.int64))
                 loss += ls
                 n += len(part)
                 for seq, (dW, db) in grads.items():
@@ -290,14 +301,17 @@ def conv_layer(images: DataFrame, layer, shape) -> DataFrame:
     """One convolution layer over images ``(image_id, v)`` of ``shape`` (C, H, W);
     output ``(image_id, v)`` flattened in channel, row, column order."""
 
+    shipped = ship(images, layer)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lay = shipped.value
         for pdf in batches:
             for start in range(0, len(pdf), SUB_BATCH):
                 part = pdf.iloc[start:start + SUB_BATCH]
                 if part.empty:
                     continue
-                out = conv2d_forward(_images(part, shape), layer.weight, layer.bias,
-                                     int(layer.padding or 0), int(layer.stride or 1))
+                out = conv2d_forward(_images(part, shape), lay.weight, lay.bias,
+                                     int(lay.padding or 0), int(lay.stride or 1))
                 yield pd.DataFrame({"image_id": part["image_id"].values,
                                     "v": double_lists(list(out.reshape(len(part), -1)))})
 
@@ -335,7 +349,8 @@ def max_pool_rows(images: DataFrame, k: int = 2) -> DataFrame:
     return images.select("image_id", "channels", "height", "width", "v").mapInPandas(run, schema)
 
 
-def apply_model_rows(df: DataFrame, model, x_col: str, out_col: str, keep, scale: float = 1.0) -> DataFrame:
+def apply_model_rows(df: DataFrame, model, x_col: str, out_col: str, keep, scale: float = 1.0,
+                     shipped=None) -> DataFrame:
     """Run ``model`` on the array column ``x_col`` of every row (times ``scale``),
     keeping the ``keep`` columns; one matrix product per layer and Arrow batch.
 
@@ -348,14 +363,18 @@ def apply_model_rows(df: DataFrame, model, x_col: str, out_col: str, keep, scale
         [f for f in df.select(*keep).schema.fields] + [StructField(out_col, ArrayType(DoubleType()))]
     )
 
+    shape = tuple(model.input_shape)
+    shipped = shipped or ship(df, model)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        m = shipped.value
         for pdf in batches:
             if pdf.empty:
                 continue
             X = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[x_col]])
             if width is not None:
-                X = X.reshape(len(pdf), *model.input_shape)
-            out = forward(model, X * scale if scale != 1.0 else X)
+                X = X.reshape(len(pdf), *shape)
+            out = forward(m, X * scale if scale != 1.0 else X)
             res = pdf[keep].reset_index(drop=True)
             res[out_col] = double_lists(list(out.reshape(len(pdf), -1)))
             yield res

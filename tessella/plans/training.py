@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessella.functions.arrays import logsumexp
-from tessella.operators.nn import apply_model_rows, partial_gradients
+from tessella.operators.nn import apply_model_rows, partial_gradients, ship
 from tessella.session import checkpoint_root, work_dir
 from tessella.sources import models as Mo
 from tessella.sources.images import ingest_images, labeled_dataset, minibatches
@@ -90,10 +90,12 @@ def cross_entropy_loss(spark: SparkSession, data_dir: str, version: int = 1) ->
 
 def _gradient_totals(rows: DataFrame, model: Mo.Model):
     """Summed gradients, summed loss and row count of ``rows`` (one Spark job)."""
-    parts = partial_gradients(rows.select("v", "label"), model)
+    shipped = ship(rows, model)
+    parts = partial_gradients(rows.select("v", "label"), model, shipped)
     totals = parts.groupBy("layer", "kind", "idx").agg(
         F.sum("g").alias("g"), F.sum("loss").alias("loss"), F.sum("n").alias("n")
     ).collect()
+    shipped.destroy()  # each training step ships new parameters; release the old ones
     if not totals:
         return {}, 0.0, 0
     nan = float("nan")

@@ -49,6 +49,8 @@ class RequestScorer:
             latest[m] = max(latest.get(m, v), v)
         self.latest = latest
         self.models = {key: Mo.load_model(layers, weights, *key) for key in sorted(self.valid)}
+        # shipped once for the whole stream, not once per micro-batch
+        self.shipped = {key: spark.sparkContext.broadcast(m) for key, m in self.models.items()}
         ingest_images(read_table(spark, data_dir, "images")).select(
             "image_id", "channels", "height", "width", "v"
         ).write.mode("overwrite").parquet(f"{tables_dir}/images")
@@ -79,12 +81,13 @@ class RequestScorer:
                 inp = mine.where(F.col("image_id").isNotNull()).join(imgs, "image_id").select(
                     F.col("request_id").alias("image_id"), F.lit(None).cast("int").alias("label"), "v"
                 )
-                out = score_images(inp, model).select(
+                out = score_images(inp, model, self.shipped[(model_id, version)]).select(
                     F.col("image_id").alias("request_id"), "pred", F.col("logits").alias("scores")
                 )
             else:
                 inp = mine.where(F.col("vec_id").isNotNull()).join(self.vectors, "vec_id")
-                out = apply_model_rows(inp, model, "v", "scores", ["request_id"]).select(
+                out = apply_model_rows(inp, model, "v", "scores", ["request_id"],
+                                       shipped=self.shipped[(model_id, version)]).select(
                     "request_id", argmax_first(F.col("scores")).alias("pred"), "scores"
                 )
             scored_parts.append(out)
