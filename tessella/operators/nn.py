@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -186,9 +187,18 @@ SUB_BATCH = 64  # images per NumPy call; bounds the im2col buffers
 
 def ship(spark_df: DataFrame, obj):
     """Send ``obj`` (a model or layer) to the executors once, as a broadcast
-    variable; tasks read it with ``.value``. Its size is bounded by the model
-    size check in ``load_model``."""
-    return spark_df.sparkSession.sparkContext.broadcast(obj)
+    variable; tasks read it with ``received``. Its size is bounded by the model
+    size check in ``load_model``.
+
+    The value is serialized with cloudpickle, which carries the library's
+    classes along, so executors need no copy of this package to read it.
+    """
+    return spark_df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(obj))
+
+
+def received(shipped):
+    """The object sent by ``ship``, inside a task."""
+    return cloudpickle.loads(shipped.value)
 
 
 def spread_for_compute(df: DataFrame, key: str | None = None) -> DataFrame:
@@ -214,7 +224,7 @@ def score_images(images: DataFrame, model: Model, shipped=None) -> DataFrame:
     shipped = shipped or ship(images, model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shipped.value
+        m = received(shipped)
         for pdf in batches:
             for start in range(0, len(pdf), SUB_BATCH):
                 part = pdf.iloc[start:start + SUB_BATCH]
@@ -238,7 +248,7 @@ def partial_gradients(images: DataFrame, model: Model, shipped=None) -> DataFram
     shipped = shipped or ship(images, model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shipped.value
+        m = received(shipped)
         total: dict[int, list[np.ndarray]] = {}
         loss, n = 0.0, 0
         for pdf in batches:
@@ -304,7 +314,7 @@ def conv_layer(images: DataFrame, layer, shape) -> DataFrame:
     shipped = ship(images, layer)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lay = shipped.value
+        lay = received(shipped)
         for pdf in batches:
             for start in range(0, len(pdf), SUB_BATCH):
                 part = pdf.iloc[start:start + SUB_BATCH]
@@ -367,7 +377,7 @@ def apply_model_rows(df: DataFrame, model, x_col: str, out_col: str, keep, scale
     shipped = shipped or ship(df, model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shipped.value
+        m = received(shipped)
         for pdf in batches:
             if pdf.empty:
                 continue

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessella.functions.arrays import argmax_first
-from tessella.operators.nn import apply_model_rows, score_images
+from tessella.operators.nn import apply_model_rows, score_images, ship
 from tessella.session import work_dir
 from tessella.sources import models as Mo
 from tessella.sources.images import ingest_images
@@ -49,8 +49,6 @@ class RequestScorer:
             latest[m] = max(latest.get(m, v), v)
         self.latest = latest
         self.models = {key: Mo.load_model(layers, weights, *key) for key in sorted(self.valid)}
-        # shipped once for the whole stream, not once per micro-batch
-        self.shipped = {key: spark.sparkContext.broadcast(m) for key, m in self.models.items()}
         ingest_images(read_table(spark, data_dir, "images")).select(
             "image_id", "channels", "height", "width", "v"
         ).write.mode("overwrite").parquet(f"{tables_dir}/images")
@@ -60,6 +58,8 @@ class RequestScorer:
         self.images = spark.read.parquet(f"{tables_dir}/images")
         self.vectors = spark.read.parquet(f"{tables_dir}/vectors")
         self.spark = spark
+        # shipped once for the whole stream, not once per micro-batch
+        self.shipped = {key: ship(self.images, m) for key, m in self.models.items()}
 
     def _versions(self) -> DataFrame:
         rows = [(m, v) for m, v in sorted(self.latest.items())]
