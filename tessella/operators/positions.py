@@ -52,6 +52,11 @@ def ordinal(
         "_pos", F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
     )
     if group:
-        starts = pos.groupBy(*group).agg(F.min("_pos").alias("_start"))
-        pos = pos.join(starts, list(group)).withColumn("_pos", F.col("_pos") - F.col("_start")).drop("_start")
+        keys = [f"_g{k}" for k in range(len(group))]
+        starts = pos.groupBy(*group).agg(F.min("_pos").alias("_start")).select(
+            *[F.col(g).alias(k) for g, k in zip(group, keys)], "_start"
+        )
+        # null-safe: a null group is a group of its own
+        cond = [pos[g].eqNullSafe(starts[k]) for g, k in zip(group, keys)]
+        pos = pos.join(starts, cond).withColumn("_pos", F.col("_pos") - F.col("_start")).drop("_start", *keys)
     return pos.withColumnRenamed("_pos", name).drop("_mid", "_part", "_off", "_n")

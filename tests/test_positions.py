@@ -49,3 +49,9 @@ def test_positions_do_not_depend_on_partitioning(spark):
     one = {r.k: r.pos for r in ordinal(df.repartition(1), ["v", "k"], group=["g"], name="pos").collect()}
     seven = {r.k: r.pos for r in ordinal(df.repartition(7), ["v", "k"], group=["g"], name="pos").collect()}
     assert one == seven
+
+
+def test_null_group_is_a_group(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), (1, 2), (1, 0)], "g int, k int")
+    got = {(r.g, r.k, r.pos) for r in ordinal(df, ["k"], group=["g"], name="pos").collect()}
+    assert got == {(None, 1, 0), (None, 3, 1), (1, 0, 0), (1, 2, 1)}
