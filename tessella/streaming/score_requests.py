@@ -1,10 +1,12 @@
 """Answer scoring requests from a stream, once per request id.
 
 * Requests are read with ``readStream`` and a declared schema.
-* Each micro-batch keeps, per request id, its row with the smallest
-  ``received_at`` and drops ids already answered by earlier batches (an
-  anti-join with the result table), so retries and copies are never answered
-  twice, also across restarts.
+* A streaming aggregation by request id keeps, in Spark's state store, the
+  row with the smallest ``received_at`` together with the first and last
+  micro-batch time the id was seen (``current_timestamp()`` is fixed per
+  micro-batch). An id is new in a batch exactly when both times are that
+  batch's, so retries and copies are never answered twice, also across
+  restarts, and no batch rereads earlier answers.
 * Results of batch ``k`` are written to ``<out>/batch_id=k`` with overwrite: a
   batch replayed after a failure replaces its own output, which makes the
   append exactly-once. The checkpoint lets a stopped query resume.
@@ -108,19 +110,23 @@ class RequestScorer:
 
 
 def first_requests(batch: DataFrame) -> DataFrame:
-    """Per request id, its row with the smallest ``received_at``."""
+    """Per request id, its row with the smallest ``received_at`` (batch form)."""
     others = [c for c in batch.columns if c != "request_id"]
     return batch.groupBy("request_id").agg(
         F.min_by(F.struct(*others), F.col("received_at")).alias("_r")
     ).select("request_id", "_r.*")
 
 
-def _answered(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        done = spark.read.parquet(out_dir)
-    except AnalysisException:
-        return None
-    return done.where(F.col("batch_id") < batch_id).select("request_id")
+def first_seen(requests: DataFrame) -> DataFrame:
+    """Streaming state per request id: its earliest row and the first and last
+    micro-batch times it appeared in."""
+    others = [c for c in requests.columns if c != "request_id"]
+    stamped = requests.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy("request_id").agg(
+        F.min_by(F.struct(*others), F.col("received_at")).alias("_r"),
+        F.min("_batch_time").alias("_first_batch"),
+        F.max("_batch_time").alias("_last_batch"),
+    )
 
 
 def run_stream(spark: SparkSession, source: str, data_dir: str, out_dir: str, state_dir: str,
@@ -133,15 +139,12 @@ def run_stream(spark: SparkSession, source: str, data_dir: str, out_dir: str, st
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     requests = reader.parquet(source)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        first = first_requests(batch)
-        done = _answered(spark, out_dir, batch_id)
-        if done is not None:
-            first = first.join(done, "request_id", "left_anti")
-        scorer.score(first).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+    def process(updated: DataFrame, batch_id: int) -> None:
+        new = updated.where(F.col("_first_batch") == F.col("_last_batch")).select("request_id", "_r.*")
+        scorer.score(new).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
 
     query = (
-        requests.writeStream.foreachBatch(process)
+        first_seen(requests).writeStream.outputMode("update").foreachBatch(process)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
