@@ -15,6 +15,7 @@ from tessella.sources.tables import read_table
 from tessella.sources.vectors import WIDTH, valid_current_vectors, vector_quarantine
 
 VECTOR_MODEL = 101
+SOFTMAX_MODEL = 301
 IMAGE_MODEL = 201
 FULL_IMAGE_MODEL = 202
 
@@ -76,6 +77,24 @@ def score_vectors_mlp(spark: SparkSession, data_dir: str, version: int | None =
     return score_vectors(read_table(spark, data_dir, "vectors"), model)
 
 
+def score_vectors_softmax(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Class probabilities of the 64-to-10 linear softmax classifier (model 301)
+    for every current valid vector: ``(vec_id, label, pred, score, probs)``."""
+    layers = read_table(spark, data_dir, "model_layers")
+    weights = read_table(spark, data_dir, "model_weights")
+    if version is None:
+        version = highest_valid_version(layers, weights, SOFTMAX_MODEL)
+        if version is None:
+            raise ValueError("model 301 has no valid version")
+    model = load_model(layers, weights, SOFTMAX_MODEL, version)
+    cur = valid_current_vectors(read_table(spark, data_dir, "vectors"))
+    z = apply_model_rows(cur, model, "v", "z", ["vec_id", "label"])
+    lse = logsumexp(F.col("z"))
+    probs = z.select("vec_id", "label", F.transform("z", lambda t: F.exp(t - lse)).alias("probs"))
+    pred = argmax_first(F.col("probs"))
+    return probs.select("vec_id", "label", pred.alias("pred"), F.col("probs")[pred].alias("score"), "probs")
+
+
 def write_vector_scores(spark: SparkSession, data_dir: str, out_dir: str, version: int | None = None) -> dict:
     """Write ``<out_dir>/scores`` and the quarantine of invalid current vectors."""
     paths = {"scores": f"{out_dir}/scores", "quarantine": f"{out_dir}/quarantine"}

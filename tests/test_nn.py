@@ -184,3 +184,20 @@ def test_vector_classifier_accuracy_matches_scores(spark, sf001):
     rows = [r for r in scoring.score_vectors_mlp(spark, sf001).collect() if r.label is not None and 0 <= r.label <= 9]
     assert ev.n == len(rows) and ev.correct == sum(r.pred == r.label for r in rows)
     assert ev.model_id == 101 and ev.version == 2
+
+
+def test_softmax_scores_match_numpy(spark, sf001):
+    from tessella.plans import training
+    from tessella.sources.tables import read_table
+    from tessella.sources.vectors import valid_current_vectors
+
+    model = training._model(spark, sf001, 301, 1)
+    W, b = model.layers[0].weight, model.layers[0].bias
+    got = {r.vec_id: r for r in scoring.score_vectors_softmax(spark, sf001).collect()}
+    for r in valid_current_vectors(read_table(spark, sf001, "vectors")).collect():
+        z = W @ np.array(r.v) + b
+        p = np.exp(z - z.max())
+        p /= p.sum()
+        g = got[r.vec_id]
+        assert np.allclose(g.probs, p, atol=1e-12) and g.pred == int(np.argmax(p))
+        assert abs(sum(g.probs) - 1) < 1e-12
