@@ -134,3 +134,15 @@ def test_fast_validity_agrees_with_full_report(spark, data_root):
         for m in {r.model_id for r in report}:
             want = sorted(r.version for r in report if r.model_id == m and r.valid)
             assert Mo.valid_versions(layers, weights, m) == want
+
+
+def test_cnn_training_loss_falls_and_scale_folding_is_exact(spark, sf001, tmp_out):
+    from tessella.operators import nn
+
+    model, history = T.train_cnn(spark, sf001, f"{tmp_out}/cnn", epochs=3)
+    losses = [l for _, l in history]
+    assert len(losses) == 3 and all(b < a for a, b in zip(losses, losses[1:]))
+    rng = np.random.default_rng(0)
+    x = rng.integers(0, 256, (3, 3, 32, 32)).astype(float)
+    folded = T.rescale_input(model, 1 / 255.0)
+    assert np.allclose(nn.forward(folded, x), nn.forward(model, x / 255.0), rtol=1e-10, atol=1e-10)
