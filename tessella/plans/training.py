@@ -58,8 +58,10 @@ def init_model_weights(spark: SparkSession, data_dir: str, model_id: int = SMALL
 
 def linear_layer(spark: SparkSession, data_dir: str, model_id: int = 101, version: int = 2,
                  layer_seq: int = 1) -> DataFrame:
-    """``x·Wᵀ + b`` of a stored dense layer for every row of X."""
-    model = _model(spark, data_dir, model_id, version)
+    """``x·Wᵀ + b`` of a stored dense layer for every row of X; an incomplete
+    layer is an error (other layers of the version are not needed)."""
+    model = Mo.load_model(read_table(spark, data_dir, "model_layers"), read_table(spark, data_dir, "model_weights"),
+                          model_id, version, only_seq=layer_seq)
     layer = next(l for l in model.layers if l.seq == layer_seq)
     single = Mo.Model(model_id, version, [int(layer.in_size)], [layer])
     x = load_tensor(read_table(spark, data_dir, "vectors"))

@@ -264,11 +264,13 @@ class Model:
         return sum(l.weight.size + l.bias.size for l in self.layers if l.weight is not None)
 
 
-def load_model(layers: DataFrame, weights: DataFrame, model_id: int, version: int) -> Model:
+def load_model(layers: DataFrame, weights: DataFrame, model_id: int, version: int,
+               only_seq: int | None = None) -> Model:
     """Bring one model version to the driver as NumPy arrays.
 
     The number of parameter rows is checked against ``MAX_MODEL_PARAMS`` before
-    collecting; a layer with a missing parameter is an error.
+    collecting; a missing parameter is an error in every layer, or only in
+    layer ``only_seq`` when a job uses that one layer.
     """
     lrows = [
         r.asDict()
@@ -301,7 +303,7 @@ def load_model(layers: DataFrame, weights: DataFrame, model_id: int, version: in
                     W[idx] = p["v"]
                 elif p["kind"] == "bias" and len(idx) == 1 and 0 <= idx[0] < layer.out_size:
                     b[idx[0]] = p["v"]
-            if np.isnan(W).any() or np.isnan(b).any():
+            if (only_seq is None or layer.seq == only_seq) and (np.isnan(W).any() or np.isnan(b).any()):
                 raise ValueError(f"model {model_id} v{version} layer {layer.seq} has missing parameters")
             layer.weight, layer.bias = W, b
         model.layers.append(layer)

@@ -62,3 +62,12 @@ def test_squeeze_and_select_axis_shapes(spark, sf001):
         counts[r.matrix_id] = counts.get(r.matrix_id, 0) + 1
     assert all(counts[m] == cat[m].n_cols for m in counts)
     assert set(counts) == {m for m, c in cat.items() if c.n_batch == 1 and c.n_rows > 0}
+
+
+def test_linear_layer_needs_only_its_own_weights(spark, sf001):
+    import pytest
+
+    ok = training.linear_layer(spark, sf001, version=3, layer_seq=1).count()
+    assert ok == vector_jobs.load_tensor(spark, sf001).count()
+    with pytest.raises(ValueError):
+        training.linear_layer(spark, sf001, version=3, layer_seq=3)
