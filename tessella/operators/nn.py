@@ -7,7 +7,8 @@ replaces per-element work. The model's parameters travel with the task
 closure; their size is checked when the model is loaded. Gradients are summed
 per partition and then added up by a Spark aggregation, so only one partial
 sum per partition and parameter crosses the shuffle. Pooling over images of
-any shape is a Spark projection (``max_pool_rows``).
+any shape (``max_pool_rows``) reshapes each image in NumPy, also without a
+shuffle.
 """
 
 from __future__ import annotations
