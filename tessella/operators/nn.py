@@ -3,8 +3,8 @@
 Models (dense, sigmoid, convolution, pooling, flatten layers) run per Arrow
 batch inside ``mapInPandas`` with the NumPy kernels below: scoring is a
 projection with no shuffle, and one matrix product per layer and batch
-replaces per-element work. The model's parameters travel with the task
-closure; their size is checked when the model is loaded. Gradients are summed
+replaces per-element work. The model's parameters are a broadcast variable
+(``ship``); their size is checked when the model is loaded. Gradients are summed
 per partition and then added up by a Spark aggregation, so only one partial
 sum per partition and parameter crosses the shuffle. Pooling over images of
 any shape (``max_pool_rows``) reshapes each image in NumPy, also without a
