@@ -1,7 +1,7 @@
 """Model checks, single layers, losses, gradients and training loops.
 
-Training is data-parallel: every step broadcasts the current parameters with
-the task closure, each partition computes summed gradients of its rows in
+Training is data-parallel: every step broadcasts the current parameters
+(released after the step), each partition computes summed gradients of its rows in
 NumPy, and a small aggregation adds the partial sums (one per partition and
 parameter). Only parameters and summed gradients reach the driver. Inputs
 are checkpointed once per run, and parameters after every epoch, so a run can
