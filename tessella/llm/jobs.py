@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import leaks, licenses, pieces, quality, shards, toxicity, urls
+from tessella.llm import jaccard, leaks, licenses, pieces, quality, shards, toxicity, urls
 from tessella.sources.tables import table_path
 
 FOLDS = 5  # the labelled documents of one fold are kept out of training
@@ -74,3 +74,8 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in documents."""
     return licenses.scan_licenses(documents(spark, data_dir))
+
+
+def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of shingles and group of near copies of every document."""
+    return jaccard.link_documents(documents(spark, data_dir))

@@ -162,6 +162,29 @@ def distances(texts: Texts, references: References) -> tuple[np.ndarray, np.ndar
     return by_class[nearest], by_word[nearest], n
 
 
+def _far(texts: Texts, references: References) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both distances, and whether one is too large in a text long enough to tell."""
+    by_class, by_word, compared = distances(texts, references)
+    far = (by_class > MAX_CLASS_DISTANCE) & (np.diff(texts.starts) >= MIN_CLASS_CHARS)
+    return by_class, by_word, far | (by_word > MAX_WORD_DISTANCE) & (compared >= MIN_COMPARED_WORDS)
+
+
+def drop_poor(documents: DataFrame, references: References) -> DataFrame:
+    """The rows of ``documents``, with all their columns, that :func:`judge_quality` keeps."""
+    shared = documents.sparkSession.sparkContext.broadcast(references)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [np.zeros(0, bool)]
+            for texts in chunks(batch.column("text")):
+                rules = word_rules(texts)
+                failed = (rules["n_words"] < MIN_WORDS) | (100 * rules["n_repeat_words"] > MAX_REPEAT_PERCENT * rules["n_words"])
+                kept.append(~failed & ~_far(texts, shared.value)[2])
+            yield batch.filter(pa.array(np.concatenate(kept)))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def judge_quality(documents: DataFrame, references: References) -> DataFrame:
     """One row per document: the counts of :func:`word_rules`, ``base_failed``, both distances and ``kept``.
 
@@ -175,9 +198,7 @@ def judge_quality(documents: DataFrame, references: References) -> DataFrame:
         for batch in batches:
             for texts in chunks(batch.column("text")):
                 rules = word_rules(texts)
-                by_class, by_word, compared = distances(texts, shared.value)
-                far = (by_class > MAX_CLASS_DISTANCE) & (np.diff(texts.starts) >= MIN_CLASS_CHARS)
-                far |= (by_word > MAX_WORD_DISTANCE) & (compared >= MIN_COMPARED_WORDS)
+                by_class, by_word, far = _far(texts, shared.value)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(texts.first, len(texts)), *(pa.array(rules[x], pa.int64()) for x in names),
                      pa.array(by_class), pa.array(by_word), pa.array(~far)],

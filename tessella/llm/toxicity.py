@@ -247,3 +247,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     out = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, score double, passages array<struct<first: long, last: long, p: double, text: string>>")
     return out.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose text scores below 0.5."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        for batch in batches:
+            evidence = [_evidence(n, segments, m.k)[0] for texts in chunks(batch.column("text")) for n, segments, _, _ in _texts_with_scores(texts, m.words)]
+            yield batch.filter(pa.array(np.array(evidence, float) < m.even))
+
+    return documents.mapInArrow(run, documents.schema)
