@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import jaccard, leaks, licenses, pieces, quality, shards, toxicity, urls
+from tessella.llm import jaccard, leaks, licenses, ngrams, pieces, quality, shards, toxicity, urls
 from tessella.sources.tables import table_path
 
 FOLDS = 5  # the labelled documents of one fold are kept out of training
@@ -79,3 +79,10 @@ def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of shingles and group of near copies of every document."""
     return jaccard.link_documents(documents(spark, data_dir))
+
+
+def score_documents_with_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of all but one seventh of them."""
+    test = held_out(7, 2)
+    scored = ngrams.score_texts(documents(spark, data_dir), ~test)
+    return scored.select("doc_id", test.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
