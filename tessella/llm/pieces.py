@@ -58,23 +58,23 @@ class PieceModel:
             self.decoded[i] = chr(byte if byte < 128 else 0xDC00 + byte)
             self.partial[i] = byte >= 128
         self.words = self._word_pattern()
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
         self.known: dict[str, int] = {}
         self._start_afresh()
 
     def _start_afresh(self) -> None:
         self.known.clear()
-        self.neighbours.clear()
+        self.word_ids: dict[str, list[int]] = {}
         self.ids: list[int] = []
         self.ends: list[int] = [0]
 
     def _word_pattern(self) -> re.Pattern:
-        """Cuts a word only where no piece reaches across: if the pieces allow, between letters, digits and ASCII marks."""
+        """Cuts a word only where no piece reaches across: if the pieces allow, between Latin letters and all else."""
         if any(b == SPACE != a for p in self.id for a, b in zip(p, p[1:])):
             raise ValueError("the model has pieces that reach beyond a word")
-        kinds = [r"[^\x00-@\[-`{-\x7f]", r"[0-9]", r"[\x00-/:-@\[-`{-\x7f]"]
-        if all(a == SPACE or any(re.match(k + k, a + b) for k in kinds) for p in self.id for a, b in zip(p, p[1:])):
-            return re.compile(rf"{SPACE}*(?:{'|'.join(k + '+' for k in kinds)})|{SPACE}+")
+        letter, other = "[A-Za-z\u00c0-\u024f]", f"[^A-Za-z\u00c0-\u024f{SPACE}]"
+        if all(a == SPACE or re.match(letter, a) and re.match(letter, b) or re.match(other + other, a + b) for p in self.id for a, b in zip(p, p[1:])):
+            return re.compile(f"{SPACE}*(?:{letter}+|{other}+)|{SPACE}+")
         return re.compile(r"(?s).+")
 
     def merge(self, text: str) -> list[str]:
@@ -96,23 +96,25 @@ class PieceModel:
 
     def can_follow(self, left: int, right: int) -> bool:
         """Whether merging the joined text of two pieces gives the two back."""
-        key = left, right
-        found = self.neighbours.get(key)
-        if found is None:
-            a, b = self.text[left], self.text[right]
-            found = self.neighbours[key] = self.merge(a + b) == [a, b]
+        a, b = self.text[left], self.text[right]
+        found = self.neighbours[left << 32 | right] = self.merge(a + b) == [a, b]
         return found
 
     def encode_word(self, word: str) -> list[int]:
         """Fill the prefix table, then read the ids from its end."""
         last: list[tuple[int, int] | None] = [None] * (len(word) + 1)  # length and id of each prefix's last token
-        for end, (size, piece) in self.automaton.iter(word):
+        known = self.neighbours.get
+        for end, token in self.automaton.iter(word):
             if last[end + 1] is None:
-                begin = end + 1 - size
-                before = last[begin]
-                # A character without a piece joins nothing, so anything may follow it.
-                if begin == 0 or before is None or self.can_follow(before[1], piece):
-                    last[end + 1] = size, piece
+                before = last[end + 1 - token[0]]
+                # Anything may come first, or follow a character without a piece: that joins nothing.
+                if before is not None:
+                    fits = known(before[1] << 32 | token[1])
+                    if fits is None:
+                        fits = self.can_follow(before[1], token[1])
+                    if not fits:
+                        continue
+                last[end + 1] = token
         out: list[int] = []
         at = len(word)
         while at:
@@ -128,15 +130,22 @@ class PieceModel:
     def _number(self, part: str) -> int:
         """Encode a part that is not yet known with the space before it, and remember it."""
         for word in self.words.findall(SPACE + part):
-            self.ids.extend(self.encode_word(word))
+            found = self.word_ids.get(word)
+            if found is None:
+                found = self.encode_word(word)
+                if len(word) <= LONG_WORD:
+                    self.word_ids[word] = found
+            self.ids.extend(found)
         self.ends.append(len(self.ids))
         self.known[part] = len(self.ends) - 2
         return self.known[part]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the offset of each text."""
-        if len(self.known) > CACHE_WORDS or len(self.ids) > 8 * CACHE_WORDS or len(self.neighbours) > 4 * CACHE_WORDS:
+        if len(self.known) > CACHE_WORDS or len(self.ids) > 8 * CACHE_WORDS:
             self._start_afresh()
+        if len(self.neighbours) > 2 * CACHE_WORDS:
+            self.neighbours.clear()
         number: list[int] = []
         per_text = [0]
         long: list[str] = []
