@@ -28,9 +28,6 @@ from pyspark.sql.types import (
 from tessella.sources.generators import uniform_hash
 
 PARAM_OPS = ("linear", "conv2d")
-# A model's parameters are brought to the driver and shipped to the tasks;
-# refuse models beyond this size rather than exhaust driver memory.
-MAX_MODEL_PARAMS = 50_000_000
 
 
 def parse_idx(col):
@@ -268,8 +265,7 @@ def load_model(layers: DataFrame, weights: DataFrame, model_id: int, version: in
                only_seq: int | None = None) -> Model:
     """Bring one model version to the driver as NumPy arrays.
 
-    The number of parameter rows is checked against ``MAX_MODEL_PARAMS`` before
-    collecting; a missing parameter is an error in every layer, or only in
+    A missing parameter is an error in every layer, or only in
     layer ``only_seq`` when a job uses that one layer.
     """
     lrows = [
@@ -282,9 +278,7 @@ def load_model(layers: DataFrame, weights: DataFrame, model_id: int, version: in
     first = lrows[0].get("input_shape")
     model = Model(model_id, version, json.loads(first) if first else [])
     w = weights.where((F.col("model_id") == model_id) & (F.col("version") == version))
-    prows = w.select("layer", "kind", parse_idx(F.col("idx")).alias("idx"), "v").limit(MAX_MODEL_PARAMS + 1).collect()
-    if len(prows) > MAX_MODEL_PARAMS:
-        raise ValueError(f"model {model_id} v{version} has more than {MAX_MODEL_PARAMS} parameters")
+    prows = w.select("layer", "kind", parse_idx(F.col("idx")).alias("idx"), "v").collect()
     by_layer: dict[int, list] = {}
     for r in prows:
         by_layer.setdefault(r["layer"], []).append(r)
