@@ -188,8 +188,7 @@ SUB_BATCH = 64  # images per NumPy call; bounds the im2col buffers
 
 def ship(spark_df: DataFrame, obj):
     """Send ``obj`` (a model or layer) to the executors once, as a broadcast
-    variable; tasks read it with ``received``. Its size is bounded by the model
-    size check in ``load_model``.
+    variable; tasks read it with ``received``. Its size is that of the model.
 
     The value is serialized with cloudpickle, which carries the library's
     classes along, so executors need no copy of this package to read it.
@@ -203,14 +202,16 @@ def received(shipped):
 
 
 def spread_for_compute(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Hash-partition rows over one task per core before a compute-heavy kernel.
+    """Hash-partition rows before a compute-heavy kernel: at least one task per core,
+    and as many as ``spark.sql.shuffle.partitions`` asks for.
 
     Image rows are small in bytes but cost millions of multiply-adds each, so
     adaptive execution would otherwise pack a whole table into a few tasks.
-    An explicit partition count is kept as is; the shuffle moves a few KB per
-    image, which is small next to the convolutions.
+    An explicit partition count is kept as is. The shuffle moves the pixels as
+    doubles, about 24 KB for an image of 3×32×32.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, key) if key else df.repartition(n)
 
 

@@ -3,7 +3,7 @@ operators, products, reductions and positional lookups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.arrays import positions
@@ -130,44 +130,39 @@ def select_axis(spark: SparkSession, data_dir: str, r: int = 0) -> DataFrame:
     )
 
 
-def _row_arrays(acc: DataFrame, keys, pos: str, length) -> DataFrame:
-    """Collect cells into dense arrays per ``keys``; each array is bounded by the
-    catalog's declared length."""
-    return acc.groupBy(*keys).agg(
-        F.first(length).alias("_len"),
-        F.map_from_entries(F.collect_list(F.struct(F.col(pos), F.col("v")))).alias("_m"),
-    )
+def _dense(pairs: Column, length: Column) -> Column:
+    """The array of ``length`` values that ``pairs (at, v)``, sorted by ``at``, describe; gaps are 0."""
+    def gap_and_value(pair: Column, k: Column) -> Column:
+        before = F.coalesce(F.get(pairs, k - 1)["at"], F.lit(-1))
+        return F.concat(F.array_repeat(F.lit(0.0), (pair["at"] - before - 1).cast("int")), F.array(pair["v"]))
+
+    last = F.get(pairs, F.size(pairs) - 1)["at"]
+    stored = F.concat(F.flatten(F.transform(pairs, gap_and_value)), F.array_repeat(F.lit(0.0), (length - last - 1).cast("int")))
+    return F.coalesce(stored, F.array_repeat(F.lit(0.0), length.cast("int")))
+
+
+def _sorted_pairs(at: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct(at.alias("at"), F.col("v")))).alias("pairs")
 
 
 def convert_layout_cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dense array per matrix row that has a stored cell; absent cells 0."""
     _, acc = _accepted(spark, data_dir)
-    rows = _row_arrays(acc, ["matrix_id", "b", "i"], "j", F.col("n_cols"))
-    dense = F.transform(
-        positions(F.col("_len")),
-        lambda k: F.coalesce(F.element_at(F.col("_m"), k), F.lit(0.0)),
-    )
-    return rows.select("matrix_id", "b", "i", dense.alias("v"))
+    rows = acc.groupBy("matrix_id", "b", "i", "n_cols").agg(_sorted_pairs(F.col("j")))
+    return rows.select("matrix_id", "b", "i", _dense(F.col("pairs"), F.col("n_cols")).alias("v"))
 
 
 def flatten_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row-major vector per batch item of every stacked matrix."""
     catalog, acc = _accepted(spark, data_dir)
-    stacked = catalog.where(F.col("role").isin("stack_left", "stack_right"))
-    items = stacked.select(
+    stacked = F.col("role").isin("stack_left", "stack_right")
+    items = catalog.where(stacked).select(
         "matrix_id", F.explode(positions(F.col("n_batch"), "int")).alias("b"),
-        (F.col("n_rows") * F.col("n_cols")).alias("_len"),
+        (F.col("n_rows") * F.col("n_cols")).alias("length"),
     )
-    cells = acc.where(F.col("role").isin("stack_left", "stack_right")).select(
-        "matrix_id", "b", (F.col("i") * F.col("n_cols") + F.col("j")).alias("f"), "v"
-    )
-    maps = cells.groupBy("matrix_id", "b").agg(F.map_from_entries(F.collect_list(F.struct("f", "v"))).alias("_m"))
-    joined = items.join(maps, ["matrix_id", "b"], "left")
-    dense = F.transform(
-        positions(F.col("_len")),
-        lambda k: F.coalesce(F.element_at(F.col("_m"), k), F.lit(0.0)),
-    )
-    return joined.select("matrix_id", "b", dense.alias("v"))
+    stored = acc.where(stacked).groupBy("matrix_id", "b").agg(_sorted_pairs(F.col("i") * F.col("n_cols") + F.col("j")))
+    return items.join(stored, ["matrix_id", "b"], "left").select(
+        "matrix_id", "b", _dense(F.col("pairs"), F.col("length")).alias("v"))
 
 
 # ------------------------------------------------------------------ products
@@ -241,20 +236,20 @@ def axis_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column sums (axis 0), row sums (axis 1) and the total of unstacked matrices."""
     catalog, acc = _accepted(spark, data_dir)
     mats = catalog.where(F.col("n_batch") == 1)
-    a = acc.where(F.col("n_batch") == 1)
-    cols = a.groupBy("matrix_id", F.col("j").alias("pos")).agg(F.sum("v").alias("s"))
-    rows = a.groupBy("matrix_id", F.col("i").alias("pos")).agg(F.sum("v").alias("s"))
-    tot = a.groupBy("matrix_id").agg(F.sum("v").alias("s"))
-    col_grid = mats.select("matrix_id", F.explode(positions(F.col("n_cols"))).alias("pos"))
-    row_grid = mats.select("matrix_id", F.explode(positions(F.col("n_rows"))).alias("pos"))
-    zero = F.lit(0.0)
-    c = col_grid.join(cols, ["matrix_id", "pos"], "left").select(
-        "matrix_id", F.lit(0).alias("axis"), "pos", F.coalesce("s", zero).alias("s"))
-    r = row_grid.join(rows, ["matrix_id", "pos"], "left").select(
-        "matrix_id", F.lit(1).alias("axis"), "pos", F.coalesce("s", zero).alias("s"))
-    t = mats.select("matrix_id").join(tot, "matrix_id", "left").select(
-        "matrix_id", F.lit(-1).alias("axis"), F.lit(0).cast("bigint").alias("pos"), F.coalesce("s", zero).alias("s"))
-    return c.unionByName(r).unionByName(t)
+    sums = (
+        acc.where(F.col("n_batch") == 1)
+        .groupingSets([["matrix_id", "j"], ["matrix_id", "i"], ["matrix_id"]], "matrix_id", "i", "j")
+        .agg(F.sum("v").alias("s"), F.grouping("i").alias("over_i"), F.grouping("j").alias("over_j"))
+        .select("matrix_id", F.when(F.col("over_i") + F.col("over_j") == 2, -1).otherwise(F.col("over_j").cast("int")).alias("axis"),
+                F.coalesce("i", "j", F.lit(0)).alias("pos"), "s")
+    )
+    grid = (
+        mats.select("matrix_id", F.lit(0).alias("axis"), F.explode(positions(F.col("n_cols"))).alias("pos"))
+        .unionByName(mats.select("matrix_id", F.lit(1).alias("axis"), F.explode(positions(F.col("n_rows"))).alias("pos")))
+        .unionByName(mats.select("matrix_id", F.lit(-1).alias("axis"), F.lit(0).cast("bigint").alias("pos")))
+    )
+    return grid.join(sums, ["matrix_id", "axis", "pos"], "left").select(
+        "matrix_id", "axis", "pos", F.coalesce("s", F.lit(0.0)).alias("s"))
 
 
 # ---------------------------------------------------------- positional lookup

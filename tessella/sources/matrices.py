@@ -46,9 +46,16 @@ def classify_cells(catalog: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def accepted_cells(catalog: DataFrame, cells: DataFrame) -> DataFrame:
-    """The clean cell table with each matrix's shape columns attached."""
-    return classify_cells(catalog, cells).where(F.col("reason").isNull()).select(
-        *CELL, "v", "set_id", "role", "n_batch", "n_rows", "n_cols"
+    """The clean cell table with each matrix's shape columns attached.
+
+    All columns but ``v`` are grouping keys, so a later filter on a matrix, role or
+    position reaches the scans, and versions of a cell meet in the map tasks.
+    """
+    shaped = cells.select(*CELL, "v", "written_at").join(catalog.select(*SHAPE), "matrix_id")
+    return (
+        shaped.where(_shape_reason().isNull() & F.col("v").isNotNull())
+        .groupBy(*CELL, *SHAPE[1:]).agg(F.max_by("v", "written_at").alias("v"))
+        .select(*CELL, "v", *SHAPE[1:])
     )
 
 

@@ -155,3 +155,22 @@ def test_apply_cell_patches_job_at_sf001(spark, sf001):
     for r in rows:
         p = patches[r.patch_id]
         assert (p.matrix_id, p.b, p.i, p.j, p.v) == (r.matrix_id, r.b, r.i, r.j, r.new_v)
+
+
+def test_dense_rows_fill_gaps_in_linear_time(spark):
+    wide = 50_000
+    rows = spark.createDataFrame(
+        [(1, [(0, 1.5), (3, float("nan"))], 5), (2, [(4, -2.0)], 5), (3, None, 2),
+         (4, [(k, float(k)) for k in range(1, wide, 2)], wide)],
+        "id int, pairs array<struct<at: long, v: double>>, n long")
+    got = {r.id: r.v for r in rows.select("id", matrix_jobs._dense(F.col("pairs"), F.col("n")).alias("v")).collect()}
+    np.testing.assert_array_equal(got[1], [1.5, 0, 0, math.nan, 0])
+    assert got[2] == [0, 0, 0, 0, -2.0] and got[3] == [0, 0]
+    assert got[4] == [float(k) if k % 2 else 0.0 for k in range(wide)]
+
+
+def test_role_filter_lies_below_the_first_shuffle(spark):
+    left = M.accepted_cells(_catalog(spark), _cells(spark)).where("role = 'left'")
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("= left")
+    assert sorted((r.i, r.j, r.v) for r in left.collect()) == [(0, 0, 1.0), (0, 1, 5.0), (1, 2, 3.0)]
