@@ -20,7 +20,6 @@ import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
@@ -33,7 +32,6 @@ from pyspark.sql.types import (
 
 from tessella.operators.batches import double_lists, doubles
 from tessella.sources.models import Model
-from tessella.session import checkpoint_root
 
 # ------------------------------------------------------------- NumPy kernels
 
@@ -291,24 +289,6 @@ def partial_gradients(images: DataFrame, model: Model, shipped=None) -> DataFram
     return images.select("v", "label").mapInPandas(run, GRAD_SCHEMA)
 
 
-def mean_gradients(images: DataFrame, model: Model) -> DataFrame:
-    """``dL/dθ`` of the mean cross-entropy over all rows of ``images``.
-
-    Partial sums are added per parameter (a small shuffle: one row per
-    partition and parameter) and divided by the total row count; averaging the
-    partitions' means would weight partitions wrongly.
-    """
-    checkpoint_root(images.sparkSession)
-    # the partial sums are small (partitions x parameters); materialize them once
-    parts = partial_gradients(images, model).checkpoint(eager=True)
-    first = min(l.seq for l in model.layers if l.weight is not None)
-    n_rows = parts.where(
-        (F.col("layer") == first) & (F.col("kind") == "bias") & (F.col("idx")[0] == 0)
-    ).agg(F.sum("n")).first()[0]
-    totals = parts.groupBy("layer", "kind", "idx").agg(F.sum("g").alias("g"))
-    return totals.select("layer", "kind", "idx", (F.col("g") / F.lit(float(n_rows or 0))).alias("g"))
-
-
 def conv_layer(images: DataFrame, layer, shape) -> DataFrame:
     """One convolution layer over images ``(image_id, v)`` of ``shape`` (C, H, W);
     output ``(image_id, v)`` flattened in channel, row, column order."""
