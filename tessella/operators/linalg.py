@@ -101,14 +101,8 @@ def gram(rows: DataFrame, width: int, scale_by_rows: bool = True) -> DataFrame:
 
     schema = "j long, k long, v double, n long"
     parts = rows.select("v").mapInPandas(partial, schema)
-    checkpoint_root(rows.sparkSession)
-    parts = parts.checkpoint(eager=True)
-    g = parts.groupBy("j", "k").agg(F.sum("v").alias("s"))
-    if not scale_by_rows:
-        return g.withColumnRenamed("s", "v")
-    n = parts.where((F.col("j") == 0) & (F.col("k") == 0)).agg(F.sum("n")).first()[0] or 0
-    factor = float(width) / n if n else float("nan")
-    return g.select("j", "k", (F.col("s") * F.lit(factor)).alias("v"))
+    factor = F.lit(float(width)) / F.sum("n") if scale_by_rows else F.lit(1.0)
+    return parts.groupBy("j", "k").agg((F.sum("v") * factor).alias("v"))
 
 
 _GRAM_SCHEMA = StructType([

@@ -4,9 +4,9 @@ Models (dense, sigmoid, convolution, pooling, flatten layers) run per Arrow
 batch inside ``mapInPandas`` with the NumPy kernels below: scoring is a
 projection with no shuffle, and one matrix product per layer and batch
 replaces per-element work. The model's parameters are a broadcast variable
-(``ship``); their size is checked when the model is loaded. Gradients are summed
-per partition and then added up by a Spark aggregation, so only one partial
-sum per partition and parameter crosses the shuffle. Pooling over images of
+(``ship``); it is as large as the stored model. Gradients are summed
+per partition, one array per parameter array, and then added up by position in a
+Spark aggregation. Pooling over images of
 any shape (``max_pool_rows``) reshapes each image in NumPy, also without a
 shuffle.
 """
@@ -25,7 +25,6 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
-    StringType,
     StructField,
     StructType,
 )
@@ -175,12 +174,6 @@ SCORE_SCHEMA = StructType([
     StructField("pred", IntegerType()), StructField("logits", ArrayType(DoubleType())),
 ])
 
-GRAD_SCHEMA = StructType([
-    StructField("layer", IntegerType()), StructField("kind", StringType()),
-    StructField("idx", ArrayType(IntegerType())), StructField("g", DoubleType()),
-    StructField("loss", DoubleType()), StructField("n", LongType()),
-])
-
 SUB_BATCH = 64  # images per NumPy call; bounds the im2col buffers
 
 
@@ -199,18 +192,14 @@ def received(shipped):
     return cloudpickle.loads(shipped.value)
 
 
-def spread_for_compute(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Hash-partition rows before a compute-heavy kernel: at least one task per core,
-    and as many as ``spark.sql.shuffle.partitions`` asks for.
+def spread_for_compute(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition rows into ``spark.sql.shuffle.partitions`` tasks before a compute-heavy kernel.
 
-    Image rows are small in bytes but cost millions of multiply-adds each, so
-    adaptive execution would otherwise pack a whole table into a few tasks.
-    An explicit partition count is kept as is. The shuffle moves the pixels as
-    doubles, about 24 KB for an image of 3×32×32.
+    Images are small in bytes but cost millions of multiply-adds each, so adaptive
+    execution would otherwise pack a whole table into a few tasks; an explicit
+    partition count is kept as is.
     """
-    spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, key) if key else df.repartition(n)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def _images(pdf: pd.DataFrame, shape) -> np.ndarray:
@@ -238,55 +227,32 @@ def score_images(images: DataFrame, model: Model, shipped=None) -> DataFrame:
                     "logits": double_lists(list(z)),
                 })
 
-    return spread_for_compute(images.select("image_id", "label", "v"), "image_id").mapInPandas(run, SCORE_SCHEMA)
+    return images.select("image_id", "label", "v").mapInPandas(run, SCORE_SCHEMA)
 
 
-def partial_gradients(images: DataFrame, model: Model, shipped=None) -> DataFrame:
-    """Per partition: summed cross-entropy gradient of every parameter, with the
-    partition's summed loss and row count carried on each row."""
+def partial_gradients(rows: DataFrame, model: Model, shipped=None) -> DataFrame:
+    """Per partition, the summed cross-entropy gradient of every parameter array:
+    ``(layer, kind, g)``. A row of layer 0 holds the partition's summed loss and row count."""
     shape = tuple(model.input_shape)
-    shipped = shipped or ship(images, model)
+    shipped = shipped or ship(rows, model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = received(shipped)
-        total: dict[int, list[np.ndarray]] = {}
-        loss, n = 0.0, 0
+        total: dict[tuple[int, str], np.ndarray] = {(0, "total"): np.zeros(2)}
         for pdf in batches:
             for start in range(0, len(pdf), SUB_BATCH):
                 part = pdf.iloc[start:start + SUB_BATCH]
-                if part.empty:
-                    continue
-                ls, grads = cross_entropy_grad(m, _images(part, shape), part["label"].to_numpy(dtype=np.int64))
-                loss += ls
-                n += len(part)
-                for seq, (dW, db) in grads.items():
-                    if seq in total:
-                        total[seq][0] += dW
-                        total[seq][1] += db
-                    else:
-                        total[seq] = [dW.copy(), db.copy()]
-        if n == 0:
-            return
-        layers, kinds, idxs, gs = [], [], [], []
-        for seq, (dW, db) in sorted(total.items()):
-            for idx in np.ndindex(*dW.shape):
-                layers.append(seq)
-                kinds.append("weight")
-                idxs.append(list(idx))
-                gs.append(dW[idx])
-            for o in range(db.shape[0]):
-                layers.append(seq)
-                kinds.append("bias")
-                idxs.append([o])
-                gs.append(db[o])
-        yield pd.DataFrame({
-            "layer": np.asarray(layers, dtype="int32"), "kind": kinds, "idx": idxs,
-            "g": doubles(gs), "loss": doubles(np.full(len(gs), loss)), "n": n,
-        })
-
-    if any(l.op == "conv2d" for l in model.layers):
-        images = spread_for_compute(images.select("v", "label"))
-    return images.select("v", "label").mapInPandas(run, GRAD_SCHEMA)
+                loss, grads = cross_entropy_grad(m, _images(part, shape), part["label"].to_numpy(dtype=np.int64))
+                total[0, "total"] += (loss, len(part))
+                for seq, pair in grads.items():
+                    for kind, g in zip(("weight", "bias"), pair):
+                        total[seq, kind] = total.get((seq, kind), 0.0) + g
+        if len(total) > 1:
+            layers, kinds = zip(*total)
+            yield pd.DataFrame({
+                "layer": np.asarray(layers, dtype="int32"), "kind": kinds, "g": double_lists([g.ravel() for g in total.values()])})
+
+    return rows.select("v", "label").mapInPandas(run, "layer int, kind string, g array<double>")
 
 
 def conv_layer(images: DataFrame, layer, shape) -> DataFrame:
@@ -307,8 +273,7 @@ def conv_layer(images: DataFrame, layer, shape) -> DataFrame:
                 yield pd.DataFrame({"image_id": part["image_id"].values,
                                     "v": double_lists(list(out.reshape(len(part), -1)))})
 
-    return spread_for_compute(images.select("image_id", "v"), "image_id").mapInPandas(
-        run, "image_id long, v array<double>")
+    return images.select("image_id", "v").mapInPandas(run, "image_id long, v array<double>")
 
 
 def max_pool_rows(images: DataFrame, k: int = 2) -> DataFrame:

@@ -36,8 +36,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minibatches(spark: SparkSession, data_dir: str, batch_size: int = 64) -> DataFrame:
     """Fixed mini-batches of the training images: batch and offset of every image position."""
-    train = I.labeled_dataset(ingested(spark, data_dir)).where(F.col("split") == "train")
-    return I.minibatches(train, batch_size)
+    return I.minibatches(I.image_positions(ingested(spark, data_dir)).where(F.col("split") == "train"), batch_size)
 
 
 def max_pool2d(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
@@ -53,7 +52,7 @@ def conv2d(spark: SparkSession, data_dir: str, model_id: int = SMALL_IMAGE_MODEL
     layer = next(l for l in model.layers if l.seq == layer_seq)
     if layer.op != "conv2d":
         raise ValueError(f"layer {layer_seq} of model {model_id} is {layer.op}, not conv2d")
-    images = I.labeled_dataset(ingested(spark, data_dir))
+    images = I.labeled_images(I.ingest_images(read_table(spark, data_dir, "images"), spread=True))
     return conv_layer(images, layer, tuple(model.input_shape))
 
 

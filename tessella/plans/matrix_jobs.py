@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.functions.arrays import positions
-
+from tessella.functions.arrays import ieee_pow, positions
 from tessella.operators.linalg import cell_matmul, cell_matrix_power, sparse_gram
 from tessella.sources import matrices as M
 from tessella.sources.tables import read_table
@@ -252,6 +251,53 @@ def axis_sum(spark: SparkSession, data_dir: str) -> DataFrame:
         "matrix_id", "axis", "pos", F.coalesce("s", F.lit(0.0)).alias("s"))
 
 
+def matrix_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest value with their lowest positions: per column (axis 0),
+    per row (axis 1) and over every whole matrix (axis -1), absent cells being zeros.
+
+    The lowest absent cell of a row or column is its first cell or follows a stored
+    one. Zeros are filled in only there, so a sparse matrix stays sparse.
+    """
+    catalog, acc = _accepted(spark, data_dir)
+    item = ["matrix_id", "b", "n_cols"]
+    shapes = catalog.where("n_rows > 0 and n_cols > 0").select(
+        "matrix_id", "n_rows", "n_cols", F.explode(positions(F.col("n_batch"), "int")).alias("b"))
+    zero, none = F.lit(0).cast("bigint"), F.lit(None).cast("double").alias("v")
+    edges = shapes.select(*item, zero.alias("i"), F.explode(positions(F.col("n_cols"))).alias("j"), none).unionByName(
+        shapes.select(*item, F.explode(positions(F.col("n_rows"))).alias("i"), zero.alias("j"), none))
+    near = acc.select(*item, "n_rows", F.inline(F.array(
+        F.struct("i", "j", "v"), F.struct((F.col("i") + 1).alias("i"), "j", none), F.struct("i", (F.col("j") + 1).alias("j"), none))))
+    cells = near.where("i < n_rows and j < n_cols").drop("n_rows").unionByName(edges)
+    # Adding 0.0 turns -0.0 into 0.0.
+    cells = cells.groupBy(*item, "i", "j").agg((F.coalesce(F.max("v"), F.lit(0.0)) + F.lit(0.0)).alias("v"))
+    cells = cells.withColumn("at", F.col("i") * F.col("n_cols") + F.col("j"))
+    found = cells.groupingSets([[*item, "j"], [*item, "i"], item], *item, "i", "j").agg(
+        F.min(F.struct("v", "at")).alias("low"), F.max(F.struct("v", (-F.col("at")).alias("at"))).alias("high"),
+        F.grouping("i").alias("over_i"), F.grouping("j").alias("over_j"))
+    axis = F.when(F.col("over_i") + F.col("over_j") == 2, -1).otherwise(F.col("over_j").cast("int"))
+
+    def place(at: Column) -> Column:
+        return F.when(F.col("axis") == 0, F.floor(at / F.col("n_cols"))).when(F.col("axis") == 1, at % F.col("n_cols")).otherwise(at)
+
+    nan = F.isnan("high.v")  # NaN sorts above all numbers
+    return found.withColumn("axis", axis).select(
+        "matrix_id", "b", "axis", F.coalesce("i", "j", zero).alias("pos"),
+        F.when(nan, F.col("high.v")).otherwise(F.col("low.v")).alias("min_v"),
+        place(F.when(nan, -F.col("high.at")).otherwise(F.col("low.at"))).alias("min_at"),
+        F.col("high.v").alias("max_v"), place(-F.col("high.at")).alias("max_at"))
+
+
+def broadcast_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``|left| ^ e`` in every workspace, where the first column of ``right``, laid out
+    as one row of exponents, is stretched over all rows of ``left``."""
+    catalog, acc = _accepted(spark, data_dir)
+    both = catalog.where("role = 'right'").select("set_id")
+    exponents = acc.where("role = 'right' and j = 0").select("set_id", F.col("i").alias("j"), F.col("v").alias("e"))
+    left = _role(catalog, acc, "left").select("set_id", "i", "j", "v").join(both, "set_id", "left_semi")
+    return left.join(exponents, ["set_id", "j"], "left").select(
+        "set_id", "i", "j", ieee_pow(F.abs("v"), F.coalesce("e", F.lit(0.0))).alias("v"))
+
+
 # ---------------------------------------------------------- positional lookup
 
 

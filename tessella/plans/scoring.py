@@ -136,7 +136,7 @@ def score_images_cnn(spark: SparkSession, data_dir: str, model_id: int = IMAGE_M
                      version: int | None = None) -> DataFrame:
     """Logits and predicted class of every current valid image: ``(image_id, label, pred, logits)``."""
     model = image_model(spark, data_dir, model_id, version)
-    inputs = model_inputs(ingest_images(read_table(spark, data_dir, "images")), model)
+    inputs = model_inputs(ingest_images(read_table(spark, data_dir, "images"), spread=True), model)
     return score_images(inputs, model)
 
 
@@ -148,7 +148,7 @@ def score_images_full_cnn(spark: SparkSession, data_dir: str, version: int | Non
 
 def _test_scores(spark, data_dir, model_id, version):
     model = image_model(spark, data_dir, model_id, version)
-    inputs = model_inputs(ingest_images(read_table(spark, data_dir, "images")), model)
+    inputs = model_inputs(ingest_images(read_table(spark, data_dir, "images"), spread=True), model)
     test = inputs.where((F.col("split") == "test") & F.col("label").isNotNull())
     return model, score_images(test, model)
 

@@ -21,7 +21,7 @@ from tessella.functions.arrays import logsumexp
 from tessella.operators.nn import apply_model_rows, partial_gradients, ship
 from tessella.session import checkpoint_root, work_dir
 from tessella.sources import models as Mo
-from tessella.sources.images import ingest_images, labeled_dataset, minibatches
+from tessella.sources.images import ingest_images, labeled_dataset, labeled_images
 from tessella.sources.tables import read_table
 from tessella.sources.vectors import load_tensor, tensor_rows
 
@@ -93,51 +93,39 @@ def cross_entropy_loss(spark: SparkSession, data_dir: str, version: int = 1) ->
 def _gradient_totals(rows: DataFrame, model: Mo.Model):
     """Summed gradients, summed loss and row count of ``rows`` (one Spark job)."""
     shipped = ship(rows, model)
-    parts = partial_gradients(rows.select("v", "label"), model, shipped)
-    totals = parts.groupBy("layer", "kind", "idx").agg(
-        F.sum("g").alias("g"), F.sum("loss").alias("loss"), F.sum("n").alias("n")
-    ).collect()
+    parts = partial_gradients(rows, model, shipped).select("layer", "kind", F.posexplode("g").alias("pos", "g"))
+    sums = parts.groupBy("layer", "kind", "pos").agg(F.sum("g").alias("g")).toArrow()
     shipped.destroy()  # each training step ships new parameters; release the old ones
-    if not totals:
-        return {}, 0.0, 0
-    nan = float("nan")
-    grads = {}
-    for r in totals:
-        # Arrow carries a NaN produced in a task as null
-        grads[(r["layer"], r["kind"], tuple(r["idx"]))] = nan if r["g"] is None else r["g"]
-    loss = totals[0]["loss"]
-    return grads, nan if loss is None else float(loss), int(totals[0]["n"])
+    layers, kinds, pos, values = (sums[c].to_numpy() for c in ("layer", "kind", "pos", "g"))
+
+    def summed(layer: int, kind: str, shape) -> np.ndarray:
+        own = (layers == layer) & (kinds == kind)
+        out = np.zeros(int(np.prod(shape)))
+        out[pos[own]] = values[own]
+        return out.reshape(shape)
+
+    loss, n = summed(0, "total", 2)
+    return {key: summed(*key, a.shape) for key, a in model.parameters.items()}, float(loss), int(n)
 
 
 def gradient_frame(spark: SparkSession, grads: dict, n: int) -> DataFrame:
-    """Summed gradients divided by the row count, in the weights layout."""
-    rows = [(layer, kind, list(idx), g / n) for (layer, kind, idx), g in sorted(grads.items())]
-    return spark.createDataFrame(rows, "layer int, kind string, idx array<int>, g double")
+    """Summed gradients divided by the row count, in the weights layout; none without rows."""
+    means = {key: g / n for key, g in grads.items()} if n else {}
+    return Mo.weights_frame(spark, means).withColumnRenamed("v", "g")
 
 
 def gradients_softmax(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
     """Gradient of the mean cross-entropy for every weight and bias of model 301."""
     model = _model(spark, data_dir, SOFTMAX_MODEL, version)
     grads, _, n = _gradient_totals(softmax_rows(spark, data_dir), model)
-    if n == 0:
-        return spark.createDataFrame([], "layer int, kind string, idx array<int>, g double")
     return gradient_frame(spark, grads, n)
 
 
 def apply_step(model: Mo.Model, grads: dict, n: int, lr: float) -> Mo.Model:
     """``w ← w − lr·g`` (g = summed gradient / n), no momentum or decay."""
     new = copy.deepcopy(model)
-    for l in new.layers:
-        if l.weight is None:
-            continue
-        for idx in np.ndindex(*l.weight.shape):
-            g = grads.get((l.seq, "weight", tuple(int(a) for a in idx)))
-            if g is not None:
-                l.weight[idx] -= lr * g / n
-        for o in range(l.bias.shape[0]):
-            g = grads.get((l.seq, "bias", (o,)))
-            if g is not None:
-                l.bias[o] -= lr * g / n
+    for key, values in new.parameters.items():
+        values -= lr * grads[key] / n
     return new
 
 
@@ -163,21 +151,6 @@ def sgd_step(spark: SparkSession, data_dir: str, version: int = 1, lr: float = 0
     return sgd_step_frame(w, gradients_softmax(spark, data_dir, version), lr)
 
 
-def _weights_rows(model: Mo.Model, epoch: int, loss: float) -> list:
-    rows = []
-    for l in model.layers:
-        if l.weight is None:
-            continue
-        for idx in np.ndindex(*l.weight.shape):
-            rows.append((epoch, l.seq, "weight", [int(a) for a in idx], float(l.weight[idx]), loss))
-        for o in range(l.bias.shape[0]):
-            rows.append((epoch, l.seq, "bias", [o], float(l.bias[o]), loss))
-    return rows
-
-
-_STATE = "epoch int, layer int, kind string, idx array<int>, v double, loss double"
-
-
 def _resume(spark: SparkSession, state_dir: str, model: Mo.Model, epochs: int):
     """Last completed epoch (at most ``epochs``), its parameters and the loss history."""
     try:
@@ -188,21 +161,12 @@ def _resume(spark: SparkSession, state_dir: str, model: Mo.Model, epochs: int):
     if last is None:
         return 0, model, []
     history = [(r["epoch"], r["loss"]) for r in state.select("epoch", "loss").distinct().orderBy("epoch").collect()]
-    params = state.where(F.col("epoch") == last).collect()
-    resumed = copy.deepcopy(model)
-    by_key = {(r["layer"], r["kind"], tuple(r["idx"])): r["v"] for r in params}
-    for l in resumed.layers:
-        if l.weight is None:
-            continue
-        for idx in np.ndindex(*l.weight.shape):
-            l.weight[idx] = by_key[(l.seq, "weight", tuple(int(a) for a in idx))]
-        for o in range(l.bias.shape[0]):
-            l.bias[o] = by_key[(l.seq, "bias", (o,))]
+    resumed = Mo.model_from_weights(model, state.where(F.col("epoch") == last))
     return int(last), resumed, history
 
 
 def _save_epoch(spark: SparkSession, state_dir: str, model: Mo.Model, epoch: int, loss: float) -> None:
-    df = spark.createDataFrame(_weights_rows(model, epoch, loss), _STATE)
+    df = Mo.weights_frame(spark, model.parameters).withColumns({"epoch": F.lit(epoch), "loss": F.lit(float(loss))})
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("epoch").parquet(state_dir))
 
@@ -239,7 +203,7 @@ def write_model_version(spark: SparkSession, data_dir: str, model: Mo.Model, out
         .agg(F.max("version")).first()[0]
     )
     version = int(current or 0) + 1
-    w = Mo.weights_frame(spark, model).select(
+    w = Mo.weights_frame(spark, model.parameters).select(
         F.lit(model.model_id).cast("bigint").alias("model_id"), F.lit(version).alias("version"),
         "layer", "kind", F.to_json("idx").alias("idx"), "v",
     )
@@ -260,13 +224,23 @@ def train_softmax(spark: SparkSession, data_dir: str, state_dir: str, out_dir: s
     return model, history
 
 
-def train_softmax_vectors(spark: SparkSession, data_dir: str, epochs: int = 20, lr: float = 0.01) -> DataFrame:
-    """Loss per epoch of full-batch training of the 64-to-10 linear classifier."""
-    run = work_dir(spark, "train-softmax")
+def train_softmax_vectors(spark: SparkSession, data_dir: str, epochs: int = 20, lr: float = 0.01,
+                          run_dir: str | None = None) -> DataFrame:
+    """Loss per epoch of full-batch training of the 64-to-10 linear classifier.
+    Called again with the same ``run_dir``, it resumes after the last completed epoch."""
+    run = run_dir or work_dir(spark, "train-softmax")
     _, history = train_softmax(spark, data_dir, f"{run}/state", f"{run}/model", epochs, lr)
     return spark.createDataFrame(history, "epoch int, loss double")
 
 
+def train_softmax_weights(spark: SparkSession, data_dir: str, epochs: int = 20, lr: float = 0.01,
+                          run_dir: str | None = None) -> DataFrame:
+    """The trained parameters of the 64-to-10 linear classifier, as its next model version."""
+    run = run_dir or work_dir(spark, "train-softmax")
+    train_softmax(spark, data_dir, f"{run}/state", f"{run}/model", epochs, lr)
+    return spark.read.parquet(f"{run}/model/weights").withColumn("idx", Mo.parse_idx(F.col("idx")))
+
+
 # --------------------------------------------------------- image classifier
 
 
@@ -274,12 +248,8 @@ def cnn_gradients(spark: SparkSession, data_dir: str, model_id: int = SMALL_IMAG
                   version: int = 1) -> DataFrame:
     """Gradient of the mean cross-entropy over the train images for every parameter."""
     model = _model(spark, data_dir, model_id, version)
-    train_rows = labeled_dataset(ingest_images(read_table(spark, data_dir, "images"))).where(
-        F.col("split") == "train"
-    )
+    train_rows = labeled_images(ingest_images(read_table(spark, data_dir, "images"), spread=True)).where("split = 'train'")
     grads, _, n = _gradient_totals(train_rows, model)
-    if n == 0:
-        return spark.createDataFrame([], "layer int, kind string, idx array<int>, g double")
     return gradient_frame(spark, grads, n)
 
 
@@ -302,8 +272,8 @@ def train_cnn(spark: SparkSession, data_dir: str, state_dir: str, out_dir: str |
     seeded); ``init="stored"`` starts from the stored version. Steps run on
     pixels multiplied by ``pixel_scale``; the returned and written model has
     that scale folded into its first layer, so it scores raw 0..255 pixels like
-    the stored models. The batched training table is written once, partitioned
-    by batch, so each step reads one batch folder.
+    the stored models. The training table is written once in id
+    order, so each step reads one range of it.
     """
     stored_model = _model(spark, data_dir, model_id, version)
     if init == "random":
@@ -315,18 +285,14 @@ def train_cnn(spark: SparkSession, data_dir: str, state_dir: str, out_dir: str |
         raise ValueError("init is 'random' or 'stored'")
     model = start
     data = labeled_dataset(ingest_images(read_table(spark, data_dir, "images")))
-    train_rows = data.where(F.col("split") == "train")
-    batches = minibatches(train_rows, batch_size).select("image_id", "batch")
-    table = f"{state_dir}-batches"
+    table = f"{state_dir}-rows"
     scaled = F.transform("v", lambda t: t * F.lit(float(pixel_scale)))
-    train_rows.join(batches, "image_id").select("batch", scaled.alias("v"), "label").write.mode(
-        "overwrite"
-    ).partitionBy("batch").parquet(table)
+    data.where("split = 'train'").select("id", scaled.alias("v"), "label").sort("id").write.mode("overwrite").parquet(table)
     stored = spark.read.parquet(table)
-    last = stored.agg(F.max("batch")).first()[0]
-    n_batches = 0 if last is None else int(last) + 1
+    n_batches = -(-stored.count() // batch_size)
     model, history = train(
-        spark, lambda s: stored.where(F.col("batch") == s), model, epochs, lr, state_dir, n_steps=n_batches
+        spark, lambda s: stored.where(F.col("id").between(s * batch_size, (s + 1) * batch_size - 1)), model,
+        epochs, lr, state_dir, n_steps=n_batches
     )
     model = rescale_input(model, pixel_scale)
     if out_dir:
@@ -335,9 +301,10 @@ def train_cnn(spark: SparkSession, data_dir: str, state_dir: str, out_dir: str |
 
 
 def train_cnn_classifier(spark: SparkSession, data_dir: str, epochs: int = 20, lr: float = 0.01,
-                         batch_size: int = 64) -> DataFrame:
-    """Loss per epoch of mini-batch training of the small image classifier."""
-    run = work_dir(spark, "train-cnn")
+                         batch_size: int = 64, run_dir: str | None = None) -> DataFrame:
+    """Loss per epoch of mini-batch training of the small image classifier.
+    Called again with the same ``run_dir``, it resumes after the last completed epoch."""
+    run = run_dir or work_dir(spark, "train-cnn")
     _, history = train_cnn(spark, data_dir, f"{run}/state", f"{run}/model", epochs=epochs, lr=lr,
                            batch_size=batch_size)
     return spark.createDataFrame(history, "epoch int, loss double")

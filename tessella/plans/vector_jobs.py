@@ -7,12 +7,16 @@ partially aggregated ``groupBy``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions import arrays as A
+from tessella.operators.batches import double_lists
 from tessella.operators.linalg import gram
 from tessella.sources import vectors as V
 from tessella.sources.tables import read_table
@@ -22,6 +26,11 @@ def _x(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.load_tensor(read_table(spark, data_dir, "vectors"))
 
 
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of X without positions, for jobs that need none."""
+    return V.tensor_rows(read_table(spark, data_dir, "vectors"))
+
+
 # ----------------------------------------------------------------- sources
 
 
@@ -207,7 +216,7 @@ def diag_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def axis_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means per column (axis 0), per row (axis 1) and overall."""
     x = _x(spark, data_dir)
-    cells = x.select(F.posexplode("v").alias("k", "x"))
+    cells = _rows(spark, data_dir).select(F.posexplode("v").alias("k", "x"))
     cols = cells.groupBy("k").agg(F.avg("x").alias("mean")).select(
         F.lit(0).alias("axis"), F.col("k").cast("bigint").alias("pos"), "mean")
     rows = x.select(F.lit(1).alias("axis"), F.col("id").alias("pos"),
@@ -219,14 +228,10 @@ def axis_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_vector_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element-wise mean vector and row count per label (null label is a group)."""
-    x = _x(spark, data_dir)
-    counts = x.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    cells = x.select("label", F.posexplode("v").alias("k", "x"))
-    means = cells.groupBy("label", "k").agg(F.avg("x").alias("m"))
-    vec = means.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("k", "m"))).alias("_s"))
-    return counts.join(vec, counts["label"].eqNullSafe(vec["label"])).select(
-        counts["label"], "n", F.transform("_s", lambda s: s["m"]).alias("mean")
-    )
+    cells = _rows(spark, data_dir).select("label", F.posexplode("v").alias("k", "x"))
+    means = cells.groupBy("label", "k").agg(F.avg("x").alias("m"), F.count(F.lit(1)).alias("n"))
+    vec = means.groupBy("label").agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("k", "m"))).alias("_s"))
+    return vec.select("label", "n", F.transform("_s", lambda s: s["m"]).alias("mean"))
 
 
 def column_means(x: DataFrame) -> list[float]:
@@ -243,16 +248,41 @@ def broadcast_subtract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Center X: subtract the 1×64 row of column means from every row (the
     size-one axis is stretched by embedding the means as a literal)."""
     x = _x(spark, data_dir)
-    mu = F.lit(column_means(x))
+    mu = F.lit(column_means(_rows(spark, data_dir)))
     return x.select("id", F.zip_with("v", mu, lambda a, b: a - b).alias("v"))
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """``XᵀX·64/n`` over the rows of X whose elements are all finite."""
-    x = _x(spark, data_dir).where(F.forall("v", A.is_finite))
+    x = _rows(spark, data_dir).where(F.forall("v", A.is_finite))
     return gram(x, V.WIDTH).select("j", "k", "v")
 
 
+def point_network(batch: np.ndarray, weights=(((0.2, 0.5), (-0.4, 0.6)), ((0.1, -0.3), (-0.5, 0.8)))) -> np.ndarray:
+    """Two sigmoid layers without biases over each vector's consecutive pairs of elements."""
+    points = batch.reshape(len(batch), -1, 2)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for (a, b), (c, d) in weights:
+            x, y = points[..., 0], points[..., 1]
+            points = 1 / (1 + np.exp(-np.stack([a * x + b * y, c * x + d * y], axis=-1)))
+    return points.reshape(len(batch), -1)
+
+
+def apply_batch_model(spark: SparkSession, data_dir: str, model: Callable[..., np.ndarray] = point_network,
+                      **parameters) -> DataFrame:
+    """A caller's own NumPy model over X: ``model(batch, **parameters)`` gets the
+    vectors of a batch as the rows of a matrix and returns one result row for each."""
+    shipped = spark.sparkContext.broadcast(cloudpickle.dumps((model, parameters)))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, given = cloudpickle.loads(shipped.value)
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"id": pdf["id"], "v": double_lists(list(own(np.stack(pdf["v"]), **given)))})
+
+    return _x(spark, data_dir).select("id", "v").mapInPandas(run, "id long, v array<double>")
+
+
 # ---------------------------------------------------------------------- pairs
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tessella.operators.nn import spread_for_compute
 from tessella.operators.positions import ordinal
 from tessella.sources.vectors import latest_rows
 
@@ -39,12 +40,16 @@ def _clean_split(col):
 
 
 def current_images(images: DataFrame) -> DataFrame:
-    """Newest version per image_id with a ``reason`` that is null when it is valid."""
-    cur = latest_rows(images, "image_id", "ingested_at")
+    """Newest version per image_id with a ``reason`` that is null when it is valid.
+
+    The byte count is taken before versions meet, so jobs that need no pixels
+    shuffle none.
+    """
+    cur = latest_rows(images.withColumn("n_bytes", F.octet_length("pixels")), "image_id", "ingested_at")
     size = F.col("channels") * F.col("height") * F.col("width")
     reason = (
-        F.when(F.col("pixels").isNull(), F.lit("null_pixels"))
-        .when(F.octet_length("pixels") != size, F.lit("wrong_length"))
+        F.when(F.col("n_bytes").isNull(), F.lit("null_pixels"))
+        .when(F.col("n_bytes") != size, F.lit("wrong_length"))
         .when(~F.coalesce(F.col("pixel_order").isin(*PIXEL_ORDERS), F.lit(False)), F.lit("bad_pixel_order"))
         .when(~F.coalesce(_clean_split(F.col("split")).isin(*SPLITS), F.lit(False)), F.lit("bad_split"))
         .when(F.col("fine_label").isNotNull() & ~F.col("fine_label").between(0, N_FINE - 1),
@@ -53,9 +58,16 @@ def current_images(images: DataFrame) -> DataFrame:
     return cur.withColumn("reason", reason)
 
 
-def ingest_images(images: DataFrame) -> DataFrame:
-    """The labelled image table: one row per image_id whose newest version is valid."""
+def ingest_images(images: DataFrame, spread: bool = False) -> DataFrame:
+    """The labelled image table: one row per image_id whose newest version is valid.
+
+    ``spread`` deals the stored bytes out evenly before they are decoded, for jobs
+    that compute much per image.
+    """
     ok = current_images(images).where(F.col("reason").isNull())
+    if spread:
+        columns = ["image_id", "split", "fine_label", "channels", "height", "width", "pixel_order", "pixels", "ingested_at"]
+        ok = spread_for_compute(ok.select(*columns), "image_id")
     return ok.select(
         "image_id",
         _clean_split(F.col("split")).alias("split"),
@@ -69,7 +81,7 @@ def ingest_images(images: DataFrame) -> DataFrame:
 
 def image_quarantine(images: DataFrame) -> DataFrame:
     """Invalid newest versions with their reason (pixels left out)."""
-    return current_images(images).where(F.col("reason").isNotNull()).drop("pixels")
+    return current_images(images).where(F.col("reason").isNotNull()).drop("pixels", "n_bytes")
 
 
 def write_ingested_images(images: DataFrame, out_dir: str) -> dict:
@@ -80,14 +92,27 @@ def write_ingested_images(images: DataFrame, out_dir: str) -> dict:
     return paths
 
 
-def labeled_dataset(ingested: DataFrame, shape=(3, 32, 32)) -> DataFrame:
-    """Images of the given shape with a coarse label, numbered 0..n-1 per split
-    in ascending image_id order: ``(id, image_id, split, v, label)``."""
+def labeled_images(ingested: DataFrame, shape=(3, 32, 32)) -> DataFrame:
+    """Images of the given shape with a coarse label: ``(image_id, split, v, label)``."""
     c, h, w = shape
-    kept = ingested.where(
+    return ingested.where(
         (F.col("channels") == c) & (F.col("height") == h) & (F.col("width") == w) & F.col("coarse").isNotNull()
     ).select("image_id", "split", "v", F.col("coarse").alias("label"))
-    return ordinal(kept, ["image_id"], group=["split"]).select("id", "image_id", "split", "v", "label")
+
+
+def image_positions(ingested: DataFrame, shape=(3, 32, 32)) -> DataFrame:
+    """``(id, image_id, split)``: labelled images numbered 0..n-1 per split in
+    ascending image_id order. Only keys are sorted and stored."""
+    at = ordinal(labeled_images(ingested, shape).select("split", "image_id"), ["split", "image_id"], name="at")
+    starts = at.groupBy("split").agg(F.min("at").alias("start")).collect()  # one row for each of the two splits
+    start = F.coalesce(*(F.when(F.col("split") == r.split, F.lit(r.start)) for r in starts), F.lit(0))
+    return at.select((F.col("at") - start).alias("id"), "image_id", "split")
+
+
+def labeled_dataset(ingested: DataFrame, shape=(3, 32, 32)) -> DataFrame:
+    """The labelled images with their positions: ``(id, image_id, split, v, label)``."""
+    ids = image_positions(ingested, shape).select("id", "image_id")
+    return labeled_images(ingested, shape).join(ids, "image_id").select("id", "image_id", "split", "v", "label")
 
 
 def class_balance(ingested: DataFrame, class_names: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -256,9 +258,27 @@ class Model:
     input_shape: list[int]
     layers: list[Layer] = field(default_factory=list)
 
+    @property
+    def parameters(self) -> dict[tuple[int, str], np.ndarray]:
+        """The layers' arrays by layer and kind (``weight`` or ``bias``)."""
+        return {(l.seq, kind): a for l in self.layers for kind, a in (("weight", l.weight), ("bias", l.bias)) if a is not None}
+
     @property
     def n_params(self) -> int:
-        return sum(l.weight.size + l.bias.size for l in self.layers if l.weight is not None)
+        return sum(a.size for a in self.parameters.values())
+
+
+def set_parameters(model: Model, weights: DataFrame) -> None:
+    """Copy the values of a weights-layout table ``(layer, kind, idx, v)`` into the
+    model's arrays; positions outside their shapes are ignored."""
+    t = weights.select("layer", "kind", "idx", "v").toArrow().combine_chunks()
+    layer, kinds = t["layer"].to_numpy(), t["kind"].to_numpy()
+    rank = pc.fill_null(pc.list_value_length(t["idx"]), 0).to_numpy()
+    for (seq, kind), target in model.parameters.items():
+        own = t.filter(pa.array((layer == seq) & (kinds == kind) & (rank == target.ndim)))
+        idx = pc.fill_null(pc.list_flatten(own["idx"]), -1).to_numpy().reshape(-1, target.ndim)
+        inside = ((idx >= 0) & (idx < target.shape)).all(axis=1)
+        target[tuple(idx[inside].T)] = own["v"].to_numpy()[inside]
 
 
 def load_model(layers: DataFrame, weights: DataFrame, model_id: int, version: int,
@@ -277,44 +297,33 @@ def load_model(layers: DataFrame, weights: DataFrame, model_id: int, version: in
         raise ValueError(f"model {model_id} version {version} has no layers")
     first = lrows[0].get("input_shape")
     model = Model(model_id, version, json.loads(first) if first else [])
-    w = weights.where((F.col("model_id") == model_id) & (F.col("version") == version))
-    prows = w.select("layer", "kind", parse_idx(F.col("idx")).alias("idx"), "v").collect()
-    by_layer: dict[int, list] = {}
-    for r in prows:
-        by_layer.setdefault(r["layer"], []).append(r)
     for r in lrows:
         layer = Layer(r["seq"], r["op"], r["in_size"], r["out_size"], r["kernel"], r["padding"], r["stride"])
         if layer.op in PARAM_OPS:
-            if layer.op == "linear":
-                wshape = (layer.out_size, layer.in_size)
-            else:
-                wshape = (layer.out_size, layer.in_size, layer.kernel, layer.kernel)
-            W = np.full(wshape, np.nan)
-            b = np.full((layer.out_size,), np.nan)
-            for p in by_layer.get(layer.seq, []):
-                idx = tuple(p["idx"])
-                if p["kind"] == "weight" and len(idx) == len(wshape) and all(0 <= a < s for a, s in zip(idx, wshape)):
-                    W[idx] = p["v"]
-                elif p["kind"] == "bias" and len(idx) == 1 and 0 <= idx[0] < layer.out_size:
-                    b[idx[0]] = p["v"]
-            if (only_seq is None or layer.seq == only_seq) and (np.isnan(W).any() or np.isnan(b).any()):
-                raise ValueError(f"model {model_id} v{version} layer {layer.seq} has missing parameters")
-            layer.weight, layer.bias = W, b
+            window = () if layer.op == "linear" else (layer.kernel, layer.kernel)
+            layer.weight = np.full((layer.out_size, layer.in_size, *window), np.nan)
+            layer.bias = np.full((layer.out_size,), np.nan)
         model.layers.append(layer)
+    mine = weights.where((F.col("model_id") == model_id) & (F.col("version") == version))
+    set_parameters(model, mine.withColumn("idx", parse_idx(F.col("idx"))))
+    for (seq, _), values in model.parameters.items():
+        if only_seq in (None, seq) and np.isnan(values).any():
+            raise ValueError(f"model {model_id} v{version} layer {seq} has missing parameters")
     return model
 
 
-def weights_frame(spark, model: Model) -> DataFrame:
-    """A model's parameters in the weights layout ``(layer, kind, idx, v)``."""
-    rows = []
-    for l in model.layers:
-        if l.weight is None:
-            continue
-        for idx in np.ndindex(*l.weight.shape):
-            rows.append((l.seq, "weight", [int(a) for a in idx], float(l.weight[idx])))
-        for o in range(l.bias.shape[0]):
-            rows.append((l.seq, "bias", [o], float(l.bias[o])))
-    return spark.createDataFrame(rows, "layer int, kind string, idx array<int>, v double")
+def weights_frame(spark, parameters: dict[tuple[int, str], np.ndarray]) -> DataFrame:
+    """Arrays by layer and kind in the weights layout ``(layer, kind, idx, v)``."""
+    schema = pa.schema([("layer", pa.int32()), ("kind", pa.string()), ("idx", pa.list_(pa.int32())), ("v", pa.float64())])
+    parts = [schema.empty_table()]
+    for (seq, kind), values in parameters.items():
+        idx = np.indices(values.shape, np.int32).reshape(values.ndim, -1).T.ravel()
+        ends = np.arange(values.size + 1, dtype=np.int32) * values.ndim
+        parts.append(pa.Table.from_arrays(
+            [pa.repeat(pa.scalar(seq, pa.int32()), values.size), pa.repeat(kind, values.size),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(idx)), pa.array(values.ravel(), pa.float64())],
+            schema=schema))
+    return spark.createDataFrame(pa.concat_tables(parts).combine_chunks())
 
 
 def initial_weights(layers: DataFrame, model_id: int, version: int, seed: int = 0) -> DataFrame:
@@ -336,12 +345,9 @@ def initial_weights(layers: DataFrame, model_id: int, version: int, seed: int =
 def model_from_weights(template: Model, weights: DataFrame) -> Model:
     """A copy of ``template`` with parameters from a weights-layout table."""
     out = copy.deepcopy(template)
-    vals = {(r["layer"], r["kind"], tuple(r["idx"])): r["v"] for r in weights.collect()}
-    for l in out.layers:
-        if l.weight is None:
-            continue
-        for idx in np.ndindex(*l.weight.shape):
-            l.weight[idx] = vals[(l.seq, "weight", tuple(int(a) for a in idx))]
-        for o in range(l.bias.shape[0]):
-            l.bias[o] = vals[(l.seq, "bias", (o,))]
+    for values in out.parameters.values():
+        values.fill(np.nan)
+    set_parameters(out, weights)
+    if any(np.isnan(values).any() for values in out.parameters.values()):
+        raise ValueError("the table lacks parameters of the model")
     return out

@@ -28,13 +28,12 @@ def parsed_once(text):
 
 
 def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
-    """The row with the greatest ``order`` per ``key`` (identical copies count once)."""
-    others = [c for c in df.columns if c != key]
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*others), F.col(order)).alias("_r"))
-        .select(key, "_r.*")
-    )
+    """The row with the greatest ``order`` per ``key`` (identical copies count once).
+
+    Every column is an aggregate of its own, so columns that a job does not use
+    are neither read nor shuffled.
+    """
+    return df.groupBy(key).agg(*(F.max_by(c, order).alias(c) for c in df.columns if c != key))
 
 
 def current_vectors(vectors: DataFrame, extra=("image_id", "label")) -> DataFrame:
@@ -97,20 +96,28 @@ def upsert_vectors_into(spark, batch: DataFrame, out_dir: str, state_dir: str |
     return paths
 
 
+def _is_row(a):
+    return a.isNotNull() & (F.size(a) == WIDTH) & ~F.exists(a, lambda x: x.isNull())
+
+
 def tensor_rows(vectors: DataFrame) -> DataFrame:
     """Rows of X without positions: current vectors with 64 non-null elements
     (NaN and infinities kept) as ``(vec_id, v array<double>, label)``."""
     cur = current_vectors(vectors, extra=("label",))
-    return cur.where(
-        F.col("a").isNotNull()
-        & (F.size("a") == WIDTH)
-        & ~F.exists("a", lambda x: x.isNull())
-    ).select("vec_id", to_double_array(F.col("a")).alias("v"), "label")
+    return cur.where(_is_row(F.col("a"))).select("vec_id", to_double_array(F.col("a")).alias("v"), "label")
+
+
+def tensor_keys(vectors: DataFrame) -> DataFrame:
+    """The vec_ids of ``tensor_rows``. Vectors are checked before versions meet, so none is shuffled."""
+    rows = vectors.select("vec_id", "updated_at", parsed_once(F.col("v")).alias("a"))
+    checked = rows.select("vec_id", "updated_at", _is_row(F.col("a")).alias("is_row"))
+    return latest_rows(checked, "vec_id", "updated_at").where("is_row").select("vec_id")
 
 
 def load_tensor(vectors: DataFrame) -> DataFrame:
     """X: ``tensor_rows`` with ``id``, the 0-based rank of vec_id (gap-free)."""
-    return ordinal(tensor_rows(vectors), ["vec_id"]).select("id", "vec_id", "v", "label")
+    ids = ordinal(tensor_keys(vectors), ["vec_id"])
+    return tensor_rows(vectors).join(ids, "vec_id").select("id", "vec_id", "v", "label")
 
 
 def shape_profile(vectors: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessella.functions.arrays import argmax_first
-from tessella.operators.nn import apply_model_rows, score_images, ship
+from tessella.operators.nn import apply_model_rows, score_images, ship, spread_for_compute
 from tessella.session import work_dir
 from tessella.sources import models as Mo
 from tessella.sources.images import ingest_images
@@ -83,7 +83,7 @@ class RequestScorer:
                 inp = mine.where(F.col("image_id").isNotNull()).join(imgs, "image_id").select(
                     F.col("request_id").alias("image_id"), F.lit(None).cast("int").alias("label"), "v"
                 )
-                out = score_images(inp, model, self.shipped[(model_id, version)]).select(
+                out = score_images(spread_for_compute(inp, "image_id"), model, self.shipped[(model_id, version)]).select(
                     F.col("image_id").alias("request_id"), "pred", F.col("logits").alias("scores")
                 )
             else:
@@ -169,9 +169,10 @@ def read_results(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], RESULT_SCHEMA)
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the request stream over the stored requests and return all answers."""
-    run = work_dir(spark, "score-requests")
+def stream_score_requests(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Run the request stream over the stored requests and return all answers.
+    Called again with the same ``run_dir``, it answers only requests that are new."""
+    run = run_dir or work_dir(spark, "score-requests")
     run_stream(spark, stream_source(table_path(data_dir, "score_requests")), data_dir,
                f"{run}/results", f"{run}/state")
     return read_results(spark, f"{run}/results")

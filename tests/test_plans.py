@@ -48,7 +48,7 @@ def test_gradients_do_not_depend_on_partitioning(spark, sf001):
     seven, l7, n7 = training._gradient_totals(rows.repartition(7), model)
     assert n1 == n7 and abs(l1 - l7) < 1e-9 * max(1.0, abs(l1))
     assert set(one) == set(seven)
-    assert all(abs(one[k] - seven[k]) < 1e-9 for k in one)
+    assert all((np.abs(one[k] - seven[k]) < 1e-9).all() for k in one)
 
 
 def test_image_gradients_do_not_depend_on_partitioning(spark, sf001):
@@ -60,7 +60,7 @@ def test_image_gradients_do_not_depend_on_partitioning(spark, sf001):
     a, _, na = training._gradient_totals(train.repartition(1), model)
     b, _, nb = training._gradient_totals(train.repartition(5), model)
     assert na == nb == 40
-    assert all(np.isclose(a[k], b[k], rtol=1e-9, atol=1e-9) for k in a)
+    assert all(np.allclose(a[k], b[k], rtol=1e-9, atol=1e-9) for k in a)
 
 
 def test_hot_vector_id_is_combined_before_the_shuffle(spark):
