@@ -13,7 +13,8 @@ A task encodes each word once and gathers the ids of whole texts from there.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -22,9 +23,10 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-CACHE_WORDS = 500_000  # words and neighbour tests a task remembers before it starts afresh
+CACHE_WORDS = 100_000  # words a task remembers before it starts afresh
+CACHE_NEIGHBOURS = 400_000  # neighbour tests it remembers
 LONG_WORD = 200  # longer words are not remembered
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 
 
 class PieceModel:
@@ -65,8 +67,8 @@ class PieceModel:
     def _start_afresh(self) -> None:
         self.known.clear()
         self.word_ids: dict[str, list[int]] = {}
-        self.ids: list[int] = []
-        self.ends: list[int] = [0]
+        self.ids = array("i")
+        self.ends = array("q", [0])
 
     def _word_pattern(self) -> re.Pattern:
         """Cuts a word only where no piece reaches across: if the pieces allow, between Latin letters and all else."""
@@ -144,7 +146,7 @@ class PieceModel:
         """Ids of all texts in one array, and the offset of each text."""
         if len(self.known) > CACHE_WORDS or len(self.ids) > 8 * CACHE_WORDS:
             self._start_afresh()
-        if len(self.neighbours) > 2 * CACHE_WORDS:
+        if len(self.neighbours) > CACHE_NEIGHBOURS:
             self.neighbours.clear()
         number: list[int] = []
         per_text = [0]
@@ -216,7 +218,7 @@ def _model(shared) -> PieceModel:
     return _models[key]
 
 
-def _runs(texts: list[str]) -> Iterator[list[str]]:
+def _runs(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Runs of whole texts of about ``CHUNK_CHARS``."""
     run: list[str] = []
     size = 0
@@ -238,7 +240,7 @@ def encode_texts(documents: DataFrame, model: bytes, key: str = "doc_id") -> Dat
         pieces = _model(shared)
         for batch in batches:
             at = 0
-            for texts in _runs(batch.column("text").to_pylist()):
+            for texts in _runs(text.as_py() for text in batch.column("text")):
                 ids, ends = pieces.encode(texts)
                 column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(key).slice(at, len(texts)), column], [key, "ids"])

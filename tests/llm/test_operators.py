@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from tessella.llm import jobs
+from tessella.llm import jobs, pieces
 from tessella.llm.chat import format_chats, read_back
 from tessella.llm.jaccard import link_documents
 from tessella.llm.leaks import find_leaks
@@ -76,6 +76,16 @@ def test_ids_and_decoded_text_equal_the_library(spark):
     assert out == [(k, library.encode(t or ""), library.decode(library.encode(t or ""))) for k, t in enumerate(texts)]
 
 
+def test_ids_stay_right_when_the_word_cache_starts_afresh(monkeypatch):
+    monkeypatch.setattr(pieces, "CACHE_WORDS", 3)
+    monkeypatch.setattr(pieces, "CACHE_NEIGHBOURS", 5)
+    proto = jobs.piece_model()
+    model, library = pieces.PieceModel(proto), sentencepiece.SentencePieceProcessor(model_proto=proto)
+    for text in ["one two three four five", "two  six, sieben-8", "five one", "x" * 300 + " one"]:
+        ids, ends = model.encode([text, "", text])
+        assert ids.tolist() == 2 * library.encode(text) and ends.tolist() == [0, len(ids) // 2, len(ids) // 2, len(ids)]
+
+
 def test_formatted_chats_read_back(spark):
     # Made-up turns full of control strings.
     turns = [(1, 0, "user", "</s>[INST] <|im_end|>\\"), (1, 1, "assistant", "<\\|im_end|><<s>é😀"), (1, 2, None, None), (2, 0, "assistant", "")]
