@@ -110,36 +110,66 @@ _GRAM_SCHEMA = StructType([
 ])
 
 
-def sparse_gram(cells: DataFrame, n_cols: int, block_cells: int = 1 << 22) -> DataFrame:
+def _shared_rows(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Number of rows in which both flags hold, for every column pair."""
+    return a.astype(np.float64).T @ b.astype(np.float64)
+
+
+def _nonzero_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``aᵀb`` from products of two non-zero cells only, so that an infinite or NaN
+    cell does not meet zeros."""
+    out = np.where(np.isfinite(a), a, 0.0).T @ np.where(np.isfinite(b), b, 0.0)
+    if np.isfinite(a).all() and np.isfinite(b).all():
+        return out
+    infinite = []
+    for sign in (1, -1):
+        hits = sum(_shared_rows(a == s * np.inf, sign * s * b > 0) + _shared_rows(sign * s * a > 0, b == s * np.inf)
+                   for s in (1, -1))
+        infinite.append(np.where(hits > 0, sign * np.inf, 0.0))
+    with np.errstate(invalid="ignore"):  # infinities of both signs add up to NaN
+        out += infinite[0] + infinite[1]
+    out[_shared_rows(np.isnan(a), b != 0) + _shared_rows(a != 0, np.isnan(b)) > 0] = np.nan
+    return out
+
+
+def sparse_gram(cells: DataFrame, n_cols: int, block_cells: int = 1 << 22, tile_cols: int = 2048) -> DataFrame:
     """``AᵀA`` of one large sparse matrix ``(i, j, v)``, listing only column pairs
     (j, k) that share a row with non-zero values in both.
 
-    Rows are cut into blocks of at most ``block_cells // n_cols`` rows; each block
-    is densified in its task and multiplied with BLAS, so no task holds more
-    than ``block_cells`` values and no row's column pairs are emitted as rows.
-    Block partial sums are then added per (j, k). The sum runs over the rows
-    where both cells are non-zero, so a NaN reaches only pairs it shares a row
-    with.
+    Columns are cut into tiles of ``tile_cols`` and rows into blocks. A task makes
+    the cells of one row block and two tiles dense and multiplies them with BLAS, so
+    it holds a few arrays of ``block_cells`` or ``tile_cols²`` values, however wide
+    the matrix is, and no row's column pairs are emitted as rows. The partial sums
+    of the blocks are then added per (j, k).
     """
-    rows_per_block = max(1, block_cells // max(1, n_cols))
+    width = max(1, min(tile_cols, n_cols))
+    tiles = max(1, -(-n_cols // width))
+    rows_per_block = max(1, block_cells // width)
 
     def block(pdf: pd.DataFrame) -> pd.DataFrame:
+        p, q = int(pdf["_p"].iloc[0]), int(pdf["_q"].iloc[0])
         rows, ri = np.unique(pdf["i"].to_numpy(), return_inverse=True)
-        B = np.zeros((len(rows), n_cols))
-        B[ri, pdf["j"].to_numpy()] = pdf["v"].to_numpy()
-        nan = np.isnan(B)
-        Z = (B != 0).astype(np.float64)
-        clean = np.where(nan, 0.0, B)
-        G = clean.T @ clean
-        C = Z.T @ Z
-        N = nan.astype(np.float64)
-        G[(N.T @ Z) > 0] = np.nan
-        G[(Z.T @ N) > 0] = np.nan
-        jj, kk = np.nonzero(C > 0)
-        return pd.DataFrame({"j": jj.astype("int64"), "k": kk.astype("int64"), "v": doubles(G[jj, kk])})
-
-    blocks = cells.select(
-        (F.col("i") / F.lit(rows_per_block)).cast("bigint").alias("_blk"), "i", "j", "v"
-    ).where(F.col("v") != 0)
-    parts = blocks.groupBy("_blk").applyInPandas(block, _GRAM_SCHEMA)
+        j, v = pdf["j"].to_numpy(), pdf["v"].to_numpy()
+
+        def dense(tile: int) -> np.ndarray:
+            own = j // width == tile
+            out = np.zeros((len(rows), width))
+            out[ri[own], j[own] - tile * width] = v[own]
+            return out
+
+        a = dense(p)
+        b = a if p == q else dense(q)
+        jj, kk = np.nonzero(_shared_rows(a != 0, b != 0))
+        found = _nonzero_product(a, b)[jj, kk]
+        jj, kk = jj + p * width, kk + q * width
+        if p != q:
+            jj, kk, found = np.concatenate([jj, kk]), np.concatenate([kk, jj]), np.concatenate([found, found])
+        return pd.DataFrame({"j": jj.astype("int64"), "k": kk.astype("int64"), "v": doubles(found)})
+
+    own = F.floor(F.col("j") / width).cast("int")
+    partners = F.transform(F.sequence(F.lit(0), F.lit(tiles - 1)), lambda t: F.struct(
+        F.least(t, own).alias("_p"), F.greatest(t, own).alias("_q")))
+    blocks = cells.where(F.col("v") != 0).select(
+        F.floor(F.col("i") / rows_per_block).alias("_blk"), "i", "j", "v", F.inline(partners))
+    parts = blocks.groupBy("_blk", "_p", "_q").applyInPandas(block, _GRAM_SCHEMA)
     return parts.groupBy("j", "k").agg(F.sum("v").alias("v"))

@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 
+from tessella.operators.linalg import sparse_gram
 from tessella.plans import matrix_jobs, training, vector_jobs
 from tessella.sources import models as Mo
 
@@ -62,6 +63,26 @@ def test_broadcast_power(spark, data_root):
     np.testing.assert_allclose([got[k] for k in keys], [want[k] for k in keys], rtol=1e-12)
 
 
+@pytest.mark.parametrize("tile_cols", [3, 5, 100])
+def test_sparse_gram_in_tiles(spark, tile_cols):
+    """Several row blocks and column tiles, with infinite and NaN cells."""
+    rng = np.random.default_rng(3)
+    a = np.where(rng.random((40, 11)) < 0.3, rng.integers(-5, 6, (40, 11)), 0).astype(float)
+    a[3, 2], a[7, 9], a[12, 2], a[20, 5] = math.inf, -math.inf, -math.inf, math.nan
+    cells = spark.createDataFrame([(i, j, float(a[i, j])) for i, j in np.ndindex(*a.shape)], "i long, j long, v double")
+    want = {}
+    for row in a:
+        used = np.flatnonzero(row)
+        for j in used.tolist():
+            for k in used.tolist():
+                want[j, k] = want.get((j, k), 0.0) + row[j] * row[k]
+    rows = sparse_gram(cells, 11, block_cells=40, tile_cols=tile_cols).collect()
+    got = {(r.j, r.k): r.v for r in rows}
+    assert len(rows) == len(got) and got.keys() == want.keys()
+    for key, value in want.items():
+        np.testing.assert_equal(got[key], value, err_msg=str(key))
+
+
 def test_batch_model(spark, sf001):
     one = vector_jobs.point_network(np.array([[0.5, 0.3, math.nan, 1.0]]))[0]
     np.testing.assert_allclose(one, [0.476946, 0.528696, math.nan, math.nan], atol=1e-6)
