@@ -131,6 +131,23 @@ def test_image_scores_match_numpy_and_reports_agree(spark, sf001):
     assert ev.accuracy == pytest.approx(ev.correct / ev.n)
 
 
+def test_full_image_classifier_matches_numpy(spark, sf001):
+    model = scoring.image_model(spark, sf001, 202)
+    images = image_jobs.ingest_images(spark, sf001).where("channels = 3 and height = 32 and width = 32").collect()
+    scored = {r.image_id: r for r in scoring.score_images_full_cnn(spark, sf001).collect()}
+    assert scored.keys() == {r.image_id for r in images}
+    losses, correct = [], 0
+    for r in images:
+        z = nn.forward(model, np.array(r.v).reshape(1, 3, 32, 32))[0]
+        assert np.allclose(scored[r.image_id].logits, z) and scored[r.image_id].pred == int(np.argmax(z))
+        if r.split == "test" and r.coarse is not None:
+            losses.append(z.max() + np.log(np.exp(z - z.max()).sum()) - z[r.coarse])
+            correct += int(np.argmax(z)) == r.coarse
+    ev = scoring.evaluate_full_image_classifier(spark, sf001).first()
+    assert (ev.model_id, ev.n, ev.correct) == (202, len(losses), correct)
+    assert ev.mean_loss == pytest.approx(np.mean(losses))
+
+
 def test_conv2d_job_matches_kernel(spark, sf001):
     out = {r.image_id: r.v for r in image_jobs.conv2d(spark, sf001).limit(3).collect()}
     model = scoring.image_model(spark, sf001, 201, 1)
