@@ -1,18 +1,22 @@
 """The text operators on small rows, against brute force, round trips and held-out labels."""
 
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tessella.llm import jobs, pieces
 from tessella.llm.chat import format_chats, read_back
 from tessella.llm.jaccard import link_documents
 from tessella.llm.leaks import find_leaks
 from tessella.llm.licenses import scan_licenses
+from tessella.llm.ngrams import fill_filter, look_up, score_texts
 from tessella.llm.pieces import decode_ids, encode_texts
 from tessella.llm.quality import fit_references, judge_quality
 from tessella.llm.shards import fill_table, place_rows
@@ -144,3 +148,25 @@ def test_ngram_scores_beat_single_words_on_held_out_texts(spark, data_root):
     scored = jobs.score_documents_with_ngrams(spark, os.path.join(data_root, "sf0.01")).where("held_out").collect()
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
     assert all(r.score < 0 and r.n_known <= r.n_tokens for r in scored)
+
+
+def test_ngram_scores_count_pairs_seen_once(spark):
+    texts = ["a b c", "A b d e", "f g", "a b c", "d e a x", "x", None]
+    own = [[*(t or "").lower().split(), None] for t in texts]
+    words = Counter(w for t in own[:3] for w in t)
+    both = Counter(p for t in own[:3] for p in zip([None, *t], t))
+    n = sum(words.values()) + len(words) + 1
+    want = []
+    for text in own:
+        alone = [(words[w] + 1) / n for w in text]
+        share = [0.15 * both[p] / words[p[0]] + 0.85 * a if words[p[0]] else a for p, a in zip(zip([None, *text], text), alone)]
+        want.append((sum(map(math.log10, alone)), sum(map(math.log10, share))))
+    got = rows(score_texts(docs(spark, texts), F.col("doc_id") < 3), "doc_id", "base_score", "score")
+    assert np.allclose([r[1:] for r in got], want)
+
+
+def test_the_filter_has_room_for_all_pairs():
+    gram = np.random.default_rng(1).integers(0, 2**48, 400_000, dtype=np.uint64)
+    bits = fill_filter(gram[:200_000], np.arange(200_000) % 3 + 1)
+    assert (look_up(bits, gram[:200_000]) >= np.tile([1, 3, 4], 66_667)[:200_000]).all()
+    assert (look_up(bits, gram[200_000:]) > 0).mean() < 0.02
