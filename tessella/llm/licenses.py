@@ -4,7 +4,8 @@ Texts and templates are read as runs of five words (shingles). A window is some
 neighbouring shingles; its MinHash is the least of their hashes. The window sizes
 are such that a text with three quarters of a template's shingles always holds one
 of the template's windows whole, so the two share that window's MinHash with
-certainty. Everything is built from Spark's own functions.
+certainty. Notices too short for a shingle are searched for word by word. Everything
+is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -18,24 +19,82 @@ from pyspark.sql import functions as F
 
 WORDS = 5
 MIN_CONTAINED = 0.75
+FIXED_VERSION = 16  # below so many shingles, only a notice's outermost words may differ, but not the version there
 WINDOWS = (1, 2, 4, 8)  # shingles in a window
 
-#: Notices by which common licenses are granted, as their authors word them.
+_BETWEEN = r"[\s\p{Punct}]+"
+
+#: Notices by which common licenses are granted and rights reserved, as their authors word them.
 NOTICES = {
+    "AGPL-3.0": "under the GNU Affero General Public License, version 3",
+    "AGPL header": (
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    "AGPL short": "under the AGPL",
+    "All rights reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at"),
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "Apache-2.0 short": "under the Apache License 2.0",
+    "Apache-2.0 name": "under the Apache 2.0 License",
+    "BSD": "under the BSD License",
+    "BSD-2-Clause": "under the BSD 2-Clause License",
+    "BSD-3-Clause": "under the BSD 3-Clause License",
+    "BSD style": "governed by a BSD-style license",
+    "BSD text": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met"),
+    "CC0-1.0": "under CC0 1.0",
+    "CC0 name": "CC0 1.0 Universal",
+    "CC0 text": "has waived all copyright and related or neighboring rights to",
+    "CC-BY-4.0": "under a Creative Commons Attribution 4.0 International License",
+    "CC-BY-4.0 short": "under CC BY 4.0",
+    "CC-BY-SA-4.0": "under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "CC-BY-SA-4.0 short": "under CC BY-SA 4.0",
+    "CC-BY-ND-4.0": "under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "CC-BY-ND-4.0 short": "under CC BY-ND 4.0",
+    "CC-BY-NC-4.0": "under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "CC-BY-NC-4.0 short": "under CC BY-NC 4.0",
+    "CC-BY-NC-SA-4.0": "under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "CC-BY-NC-SA-4.0 short": "under CC BY-NC-SA 4.0",
+    "CC-BY-NC-ND-4.0": "under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    "CC-BY-NC-ND-4.0 short": "under CC BY-NC-ND 4.0",
+    "CC-BY-3.0": "under a Creative Commons Attribution 3.0 Unported License",
+    "CC-BY-3.0 short": "under CC BY 3.0",
+    "CC-BY-SA-3.0": "under a Creative Commons Attribution-ShareAlike 3.0 Unported License",
+    "CC-BY-SA-3.0 short": "under CC BY-SA 3.0",
+    "CC-BY-ND-3.0": "under a Creative Commons Attribution-NoDerivs 3.0 Unported License",
+    "CC-BY-ND-3.0 short": "under CC BY-ND 3.0",
+    "CC-BY-NC-3.0": "under a Creative Commons Attribution-NonCommercial 3.0 Unported License",
+    "CC-BY-NC-3.0 short": "under CC BY-NC 3.0",
+    "CC-BY-NC-SA-3.0": "under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License",
+    "CC-BY-NC-SA-3.0 short": "under CC BY-NC-SA 3.0",
+    "CC-BY-NC-ND-3.0": "under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License",
+    "CC-BY-NC-ND-3.0 short": "under CC BY-NC-ND 3.0",
+    "EPL-2.0": "under the terms of the Eclipse Public License 2.0",
+    "GPL-2.0": "under the GNU General Public License, version 2",
+    "GPL-3.0": "under the GNU General Public License, version 3",
+    "GPL-2.0 short": "under the GPLv2",
+    "GPL-3.0 short": "under the GPLv3",
+    "GPL": "under the GPL",
     "GPL header": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation"),
-    "MIT": "Released under the MIT License.",
+    "ISC": "under the ISC License",
+    "ISC text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    "LGPL-2.1": "under the GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "under the GNU Lesser General Public License, version 3",
+    "LGPL header": (
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    "LGPL short": "under the LGPL",
+    "MIT": "under the MIT License",
     "MIT text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction"),
+    "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0 name": "under the Mozilla Public License 2.0",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
 }
 
 
@@ -44,13 +103,17 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), _BETWEEN), "")
+
+
 def _shingles(text: Column) -> Column:
     """Hashes of all five-word runs; case, white space and punctuation don't count."""
     def runs(words: Column) -> Column:
         count = F.size(words) - WORDS + 1
         return F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda k: F.xxhash64(F.slice(words, k, WORDS))))
 
-    return _once(F.array_remove(F.split(F.lower(text), r"[\s\p{Punct}]+"), ""), runs)
+    return _once(_words(text), runs)
 
 
 def _windows(shingles: Column) -> Column:
@@ -81,11 +144,28 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
 
     ``contained`` is the largest share of the notice's shingles that one stretch of
     the text, twice the notice's length, holds; ``first_word`` is where that match
-    starts, about. Notices under five words are refused. Null, empty and very short
-    texts hold no notice.
+    starts, about. Notices under five words must be there word for word. Null and
+    empty texts hold no notice.
     """
-    known = _templates(documents.sparkSession, notices)
-    keys = {w: sorted({k for _, _, size, own in known for k in own if size == w}) for w in WINDOWS}
+    known, short = _templates(documents.sparkSession, notices)
+    parts = [f(documents, x) for f, x in ((_find_long, known), (_find_short, short)) if x]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _find_short(documents: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
+    """Notices given as words with single blanks between them."""
+    rare = sorted({max(words.split(), key=len) for _, words in notices})
+    texts = documents.where(reduce(or_, (F.lower("text").contains(x) for x in rare))).select(
+        F.col("doc_id").cast("long"), F.concat(F.lit(" "), F.array_join(_words(F.col("text")), " "), F.lit(" ")).alias("words"))
+    found = F.array(*(F.when(F.col("words").contains(f" {words} "), F.struct(
+        F.lit(name).alias("license"), F.size(_words(F.substring_index("words", f" {words} ", 1))).cast("long").alias("first_word"))) for name, words in notices))
+    return texts.select("doc_id", F.explode(F.array_compact(found)).alias("hit")).select(
+        "doc_id", "hit.license", F.lit(1.0).alias("contained"), "hit.first_word")
+
+
+def _find_long(documents: DataFrame, known: list[tuple[str, list[int], int, list[int], int | None]]) -> DataFrame:
+    """Notices given as by :func:`_templates`."""
+    keys = {w: sorted({k for _, _, size, own, _ in known for k in own if size == w}) for w in WINDOWS}
     used = [(w, k, F.array(*map(F.lit, keys[w]))) for k, w in enumerate(WINDOWS) if keys[w]]
     texts = documents.select(F.col("doc_id").cast("long"), _shingles(F.col("text")).alias("shingles")).where("shingles is not null")
     # Exploding a single-element array keeps Spark from working the windows out again for each use.
@@ -101,28 +181,34 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
     found = texts.where(near).select("doc_id", "shingles", F.explode(hits).alias("hit")).select("doc_id", "shingles", "hit.*")
     table = F.array(*(
         F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, own)).alias("template"), F.lit(size).alias("size"),
-                 F.array(*map(F.lit, windows)).alias("windows")) for name, own, size, windows in known))
-    templates = documents.sparkSession.range(1).select(F.explode(table).alias("t")).select("t.license", "t.template", "t.size", F.explode("t.windows").alias("least"))
+                 F.array(*map(F.lit, windows)).alias("windows"), F.lit(version).cast("long").alias("version")) for name, own, size, windows, version in known))
+    templates = documents.sparkSession.range(1).select(F.explode(table).alias("t")).select("t.license", "t.template", "t.version", "t.size", F.explode("t.windows").alias("least"))
     length = F.size("template")
     start = F.greatest(F.col("at") - length + 1, F.lit(0))
     stretch = F.slice("shingles", start + 1, 2 * length)
     share = F.size(F.array_intersect("template", stretch)) / length
     return (
         found.join(F.broadcast(templates), ["size", "least"])
+        .where(F.col("version").isNull() | F.array_contains(stretch, F.col("version")))
         .select("doc_id", "license", share.alias("contained"), F.col("at").cast("long").alias("first_word"))
         .where(F.col("contained") >= MIN_CONTAINED)
         .groupBy("doc_id", "license").agg(F.max("contained").alias("contained"), F.min("first_word").alias("first_word"))
     )
 
 
-def _templates(spark: SparkSession, notices: Mapping[str, str]) -> list[tuple[str, list[int], int, list[int]]]:
-    """Name, distinct shingles, window size and the windows' MinHashes of every notice."""
+def _templates(spark: SparkSession, notices: Mapping[str, str]) -> tuple[list[tuple[str, list[int], int, list[int], int | None]], list[tuple[str, str]]]:
+    """Name, distinct shingles, window size, the windows' MinHashes and the shingle that ends with the version of every notice; name and words of those under five words."""
     given = F.array(*(F.struct(F.lit(k).alias("license"), F.lit(v).alias("text")) for k, v in notices.items()))
-    rows = spark.range(1).select(F.explode(given).alias("n")).select("n.license", _shingles(F.col("n.text")).alias("shingles"))
-    out = []
+    rows = spark.range(1).select(F.explode(given).alias("n")).select("n.license", _words(F.col("n.text")).alias("words"), _shingles(F.col("n.text")).alias("shingles"))
+    out, short = [], []
     for r in rows.withColumn("windows", _windows(F.col("shingles"))).collect():
+        if not r.words:
+            raise ValueError(f"the notice of {r.license} has no words")
         if r.shingles is None:
-            raise ValueError(f"the notice of {r.license} has fewer than {WORDS} words")
+            short.append((r.license, " ".join(r.words)))
+            continue
         size = window_size(len(r.shingles))
-        out.append((r.license, sorted(set(r.shingles)), size, sorted(set(r.windows[WINDOWS.index(size)]))))
-    return out
+        numbers = [k for k, word in enumerate(r.words) if word.isdigit()] if len(r.shingles) < FIXED_VERSION else []
+        version = r.shingles[max(numbers[-1] - WORDS + 1, 0)] if numbers else None
+        out.append((r.license, sorted(set(r.shingles)), size, sorted(set(r.windows[WINDOWS.index(size)])), version))
+    return out, short

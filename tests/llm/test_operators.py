@@ -125,6 +125,14 @@ def test_license_notice_is_found_among_other_words(spark):
     assert rows(found, "doc_id", "license", "contained") == [(0, "MIT", 1.0)]
 
 
+def test_usual_license_wordings_are_found(spark):
+    texts = [
+        "Copyright 2020. All  rights reserved.", "small rights reserved", "Licensed under the MIT License", "It is under the BSD 3-Clause License.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "This work is licensed under the GNU General Public License, version 2."]
+    want = [(0, "All rights reserved", 2), (2, "MIT", 1), (3, "BSD-3-Clause", 2), (4, "CC-BY-SA-4.0", 4), (5, "GPL-2.0", 4)]
+    assert rows(scan_licenses(docs(spark, texts)), "doc_id", "license", "first_word") == want
+
+
 def test_maximal_segments():
     # Scores 4 -5 3 -3 1 2 -2 2 -2 1 5: the example of Ruzzo and Tompa.
     scores = [4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5]
