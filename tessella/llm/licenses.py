@@ -21,6 +21,7 @@ WORDS = 5
 MIN_CONTAINED = 0.75
 FIXED_VERSION = 16  # below so many shingles, only a notice's outermost words may differ, but not the version there
 WINDOWS = (1, 2, 4, 8)  # shingles in a window
+LEAST_SHINGLES = (1, 3, 8, 19)  # of a notice for each window: one word put in its middle breaks four shingles
 
 _BETWEEN = r"[\s\p{Punct}]+"
 
@@ -136,7 +137,7 @@ def _windows(shingles: Column) -> Column:
 
 def window_size(shingles: int) -> int:
     """The largest window that a text with three quarters of the shingles must hold whole."""
-    return max(w for w in WINDOWS if w == 1 or shingles >= 2 * w - (w == 2))
+    return max(w for w, least in zip(WINDOWS, LEAST_SHINGLES) if shingles >= least)
 
 
 def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:

@@ -133,6 +133,12 @@ def test_usual_license_wordings_are_found(spark):
     assert rows(scan_licenses(docs(spark, texts)), "doc_id", "license", "first_word") == want
 
 
+def test_one_word_may_stand_anywhere_in_a_notice(spark):
+    notices = {str(n): " ".join(f"w{n}x{k}" for k in range(n)) for n in range(20, 25)}
+    texts = [" ".join([*words[:k], "new", *words[k:]]) for words in map(str.split, notices.values()) for k in range(len(words) + 1)]
+    assert len(rows(scan_licenses(docs(spark, texts), notices), "doc_id")) == len(texts)
+
+
 def test_maximal_segments():
     # Scores 4 -5 3 -3 1 2 -2 2 -2 1 5: the example of Ruzzo and Tompa.
     scores = [4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5]
