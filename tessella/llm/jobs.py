@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import jaccard, leaks, licenses, ngrams, pieces, quality, shards, toxicity, urls
+from tessella.llm import filter_audit, jaccard, leaks, licenses, ngrams, pieces, quality, resampling, shards, toxicity, urls, warc
+from tessella.session import work_dir
 from tessella.sources.tables import table_path
 
 FOLDS = 5  # the labelled documents of one fold are kept out of training
@@ -86,3 +87,41 @@ def score_documents_with_ngrams(spark: SparkSession, data_dir: str) -> DataFrame
     test = held_out(7, 2)
     scored = ngrams.score_texts(documents(spark, data_dir), ~test)
     return scored.select("doc_id", test.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def audit_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order they could run in."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return filter_audit.audit_filters(docs, filter_audit.store_failures(docs), labels)
+
+
+PAGE_URN = "urn:page:"
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives, repeated payloads as revisits, and list the records as read back."""
+    warc.register(spark)
+    folder = work_dir(spark, "archive")
+    pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url", "html")
+    # Stored first, so that the planner knows its size and can leave the payloads where they are.
+    warc.find_revisits(pages, "page_id", "html").write.parquet(f"{folder}/revisits")
+    urn = lambda key: F.concat(F.lit(PAGE_URN), F.col(key).cast("string"))
+    records = pages.join(spark.read.parquet(f"{folder}/revisits"), "page_id", "left").select(
+        F.when(F.col("refers_to").isNull(), "response").otherwise("revisit").alias("warc_type"),
+        urn("page_id").alias("warc_record_id"), F.col("url").alias("warc_target_uri"),
+        urn("refers_to").alias("warc_refers_to"), F.col("html").cast("binary").alias("payload"))
+    records.write.format("warc").mode("append").save(f"{folder}/archives")
+
+    read = spark.read.format("warc").schema(
+        "warc_type string, warc_record_id string, warc_refers_to string, payload_length long, payload_digest string")
+    page = lambda urn: F.substring_index(urn, ":", -1).cast("long")
+    return read.load(f"{folder}/archives").where(F.col("warc_type").isin("response", "revisit")).select(
+        page("warc_record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest",
+        F.col("warc_type").alias("record_type"), page("warc_refers_to").alias("refers_to"))
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight and rank of every document in a draw that favours texts like the benchmark's."""
+    drawn = resampling.resample(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
