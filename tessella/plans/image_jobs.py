@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.operators.nn import conv_layer, max_pool_rows
+from tessella.session import work_dir
 from tessella.sources import images as I
 from tessella.sources.models import load_model
 from tessella.sources.tables import read_table
@@ -61,3 +62,25 @@ def image_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.image_quarantine(read_table(spark, data_dir, "images")).select(
         "image_id", "split", "fine_label", "channels", "height", "width", "pixel_order", "ingested_at", "reason"
     )
+
+
+def shuffled_minibatches(spark: SparkSession, data_dir: str, epochs: int = 20, batch_size: int = 64, seed: int = 0) -> DataFrame:
+    """Mini-batches of the training images in a new order for every epoch, repeatable from a seed."""
+    train = I.image_positions(ingested(spark, data_dir)).where(F.col("split") == "train").select("id", "image_id")
+    return I.shuffled_minibatches(train, train.count(), epochs, batch_size, seed)
+
+
+def standardize_images(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The labelled images with every colour channel centered and scaled by its mean and deviation over the train images.
+
+    ``<run_dir>/moments`` keeps both per channel, for images that are scored later. Without
+    train images there is nothing to scale by, and no rows come back.
+    """
+    run = run_dir or work_dir(spark, "standardize")
+    I.labeled_images(ingested(spark, data_dir)).write.parquet(f"{run}/images")  # decoded once for both passes
+    images = spark.read.parquet(f"{run}/images")
+    moments = I.channel_moments(images.where(F.col("split") == "train"))
+    spark.createDataFrame([(c, *m) for c, m in sorted(moments.items())], "channel int, mean double, deviation double").write.parquet(f"{run}/moments")
+    if not moments:
+        return images.select("image_id", "split", "label", "v").where("false")
+    return I.standardize(images, moments).select("image_id", "split", "label", "v")

@@ -1,9 +1,10 @@
 """Model checks, single layers, losses, gradients and training loops.
 
-Training is data-parallel: every step broadcasts the current parameters
+Training is data-parallel. A full-batch step broadcasts the current parameters
 (released after the step), each partition computes summed gradients of its rows in
 NumPy, and a small aggregation adds the partial sums (one per partition and
-parameter). Only parameters and summed gradients reach the driver. Inputs
+parameter). Mini-batch training runs an epoch per job, in tasks that exchange gradients.
+Only parameters and summed gradients reach the driver. Inputs
 are checkpointed once per run, and parameters after every epoch, so a run can
 resume from the last completed epoch.
 """
@@ -11,6 +12,7 @@ resume from the last completed epoch.
 from __future__ import annotations
 
 import copy
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessella.functions.arrays import logsumexp
+from tessella.operators.descent import deal_batches, run_epoch, task_count
+from tessella.operators.heads import Heads, head_sums
 from tessella.operators.nn import apply_model_rows, partial_gradients, ship
+from tessella.operators.positions import ordinal
+from tessella.plans.scoring import FULL_IMAGE_MODEL, vector_model
 from tessella.session import checkpoint_root, work_dir
 from tessella.sources import models as Mo
-from tessella.sources.images import ingest_images, labeled_dataset, labeled_images
+from tessella.sources.images import image_positions, ingest_images, labeled_dataset, labeled_images
 from tessella.sources.tables import read_table
-from tessella.sources.vectors import load_tensor, tensor_rows
+from tessella.sources.vectors import load_tensor, tensor_rows, valid_current_vectors
 
 SOFTMAX_MODEL = 301
 SMALL_IMAGE_MODEL = 201
@@ -71,11 +77,11 @@ def linear_layer(spark: SparkSession, data_dir: str, model_id: int = 101, versio
 # ------------------------------------------------------- softmax classifier
 
 
-def softmax_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of X with every element finite and a label in 0..9: ``(v, label)``."""
+def softmax_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of X with every element finite and a label in 0..9: ``(v, label)`` and the ``keep`` columns."""
     x = tensor_rows(read_table(spark, data_dir, "vectors"))
     finite = F.forall("v", lambda t: ~F.isnan(t) & (F.abs(t) != F.lit(float("inf"))))
-    return x.where(finite & F.col("label").between(0, N_CLASSES - 1)).select("v", "label")
+    return x.where(finite & F.col("label").between(0, N_CLASSES - 1)).select(*keep, "v", "label")
 
 
 def mean_cross_entropy(rows: DataFrame, model: Mo.Model) -> DataFrame:
@@ -171,25 +177,41 @@ def _save_epoch(spark: SparkSession, state_dir: str, model: Mo.Model, epoch: int
      .partitionBy("epoch").parquet(state_dir))
 
 
-def train(spark: SparkSession, rows_for_step, model: Mo.Model, epochs: int, lr: float,
-          state_dir: str, n_steps: int = 1) -> tuple[Mo.Model, list[tuple[int, float]]]:
-    """Gradient descent: ``n_steps`` steps per epoch, step ``s`` on ``rows_for_step(s)``.
+def train(spark: SparkSession, rows: DataFrame, model: Mo.Model, epochs: int, lr: float,
+          state_dir: str) -> tuple[Mo.Model, list[tuple[int, float]]]:
+    """Full-batch gradient descent: one step on all ``rows`` per epoch.
 
-    The loss of an epoch is the mean cross-entropy over its steps' rows with
-    the parameters before each step. Parameters and loss are saved after each
+    The loss of an epoch is the mean cross-entropy with the parameters before the
+    step. Parameters and loss are saved after each
     epoch under ``state_dir``; a rerun resumes after the last saved epoch.
     """
     start, model, history = _resume(spark, state_dir, model, epochs)
     for epoch in range(start + 1, epochs + 1):
-        loss_sum, count = 0.0, 0
-        for s in range(n_steps):
-            grads, ls, n = _gradient_totals(rows_for_step(s), model)
-            if n == 0:
-                continue
-            loss_sum += ls
-            count += n
+        grads, loss_sum, n = _gradient_totals(rows, model)
+        if n:
             model = apply_step(model, grads, n, lr)
-        loss = loss_sum / count if count else float("nan")
+        loss = loss_sum / n if n else float("nan")
+        _save_epoch(spark, state_dir, model, epoch, loss)
+        history.append((epoch, loss))
+    return model, history
+
+
+def train_in_batches(spark: SparkSession, rows: DataFrame, model: Mo.Model, epochs: int, lr: float, state_dir: str,
+                     batch_size: int, scale: float = 1.0, tasks: int | None = None) -> tuple[Mo.Model, list[tuple[int, float]]]:
+    """Mini-batch gradient descent over ``rows`` ``(id, v, label)`` with ids 0..n-1, in id order.
+
+    Every epoch is one Spark job (see ``operators.descent``). Parameters and loss are saved
+    after each epoch as in ``train``. Without rows the parameters stay and the loss is NaN.
+    """
+    start, model, history = _resume(spark, state_dir, model, epochs)
+    if start >= epochs:
+        return model, history
+    model = copy.deepcopy(model)
+    tasks = tasks or task_count(rows, batch_size)
+    dealt = deal_batches(rows, batch_size, tasks)
+    n = dealt.count()
+    for epoch in range(start + 1, epochs + 1):
+        loss = run_epoch(dealt, model, n, batch_size, tasks, lr, scale) if n else float("nan")
         _save_epoch(spark, state_dir, model, epoch, loss)
         history.append((epoch, loss))
     return model, history
@@ -218,7 +240,7 @@ def train_softmax(spark: SparkSession, data_dir: str, state_dir: str, out_dir: s
     checkpoint_root(spark)
     model = _model(spark, data_dir, SOFTMAX_MODEL, version)
     rows = softmax_rows(spark, data_dir).select("v", "label").checkpoint(eager=True)
-    model, history = train(spark, lambda s: rows, model, epochs, lr, state_dir)
+    model, history = train(spark, rows, model, epochs, lr, state_dir)
     if out_dir:
         write_model_version(spark, data_dir, model, out_dir)
     return model, history
@@ -269,31 +291,22 @@ def train_cnn(spark: SparkSession, data_dir: str, state_dir: str, out_dir: str |
     """Mini-batch gradient descent on the train split, fixed batches every epoch.
 
     ``init="random"`` starts from fresh parameters (uniform in ±1/sqrt(fan_in),
-    seeded); ``init="stored"`` starts from the stored version. Steps run on
+    seeded); ``init="stored"`` starts from the stored version, and ``init="as_is"`` from its
+    weights as they are, although they were made for other pixel values. Steps run on
     pixels multiplied by ``pixel_scale``; the returned and written model has
     that scale folded into its first layer, so it scores raw 0..255 pixels like
-    the stored models. The training table is written once in id
-    order, so each step reads one range of it.
+    the stored models.
     """
-    stored_model = _model(spark, data_dir, model_id, version)
+    model = _model(spark, data_dir, model_id, version)
     if init == "random":
         layers = read_table(spark, data_dir, "model_layers")
-        start = Mo.model_from_weights(stored_model, Mo.initial_weights(layers, model_id, version, seed))
+        model = Mo.model_from_weights(model, Mo.initial_weights(layers, model_id, version, seed))
     elif init == "stored":
-        start = rescale_input(stored_model, 1.0 / pixel_scale)
-    else:
-        raise ValueError("init is 'random' or 'stored'")
-    model = start
-    data = labeled_dataset(ingest_images(read_table(spark, data_dir, "images")))
-    table = f"{state_dir}-rows"
-    scaled = F.transform("v", lambda t: t * F.lit(float(pixel_scale)))
-    data.where("split = 'train'").select("id", scaled.alias("v"), "label").sort("id").write.mode("overwrite").parquet(table)
-    stored = spark.read.parquet(table)
-    n_batches = -(-stored.count() // batch_size)
-    model, history = train(
-        spark, lambda s: stored.where(F.col("id").between(s * batch_size, (s + 1) * batch_size - 1)), model,
-        epochs, lr, state_dir, n_steps=n_batches
-    )
+        model = rescale_input(model, 1.0 / pixel_scale)
+    elif init != "as_is":
+        raise ValueError("init is 'random', 'stored' or 'as_is'")
+    rows = labeled_dataset(ingest_images(read_table(spark, data_dir, "images"))).where("split = 'train'")
+    model, history = train_in_batches(spark, rows, model, epochs, lr, state_dir, batch_size, pixel_scale)
     model = rescale_input(model, pixel_scale)
     if out_dir:
         write_model_version(spark, data_dir, model, out_dir)
@@ -310,6 +323,108 @@ def train_cnn_classifier(spark: SparkSession, data_dir: str, epochs: int = 20, l
     return spark.createDataFrame(history, "epoch int, loss double")
 
 
+def train_cnn_classifier_history(spark: SparkSession, data_dir: str, epochs: int = 20, lr: float = 0.01,
+                                 batch_size: int = 64, run_dir: str | None = None) -> DataFrame:
+    """Loss per epoch of the small image classifier, trained from its stored weights on pixels
+    divided by 255. Resumes like ``train_cnn_classifier``."""
+    run = run_dir or work_dir(spark, "train-cnn-history")
+    _, history = train_cnn(spark, data_dir, f"{run}/state", f"{run}/model", epochs=epochs, lr=lr,
+                           batch_size=batch_size, init="as_is")
+    return spark.createDataFrame(history, "epoch int, loss double")
+
+
+def fine_tune_head(spark: SparkSession, data_dir: str, run: str, model_id: int = FULL_IMAGE_MODEL, version: int = 1,
+                   epochs: int = 20, lr: float = 0.01, batch_size: int = 64, pixel_scale: float = 1.0 / 255.0):
+    """Train only the last layer of an image classifier; returns the losses per epoch.
+
+    The other layers run once over all labelled images. Their outputs are stored
+    under ``run`` and serve every epoch, as does one last pass that tests the last layer of
+    all epochs together. Rows: ``(epoch, train_loss, test_loss, test_correct)``.
+    """
+    model = _model(spark, data_dir, model_id, version)
+    head = Mo.Model(model_id, version, [int(model.layers[-1].in_size)], model.layers[-1:])
+    body = Mo.Model(model_id, version, model.input_shape, model.layers[:-1])
+    images = read_table(spark, data_dir, "images")
+    table = f"{run}/features"
+    try:
+        features = spark.read.parquet(table)
+    except AnalysisException:
+        inputs = labeled_images(ingest_images(images, spread=True))
+        apply_model_rows(inputs, body, "v", "v_out", ["image_id", "split", "label"], pixel_scale).write.mode("append").parquet(table)
+        features = spark.read.parquet(table)
+    features = features.withColumnRenamed("v_out", "v")
+    ids = image_positions(ingest_images(images)).where("split = 'train'").select("id", "image_id")
+    head, history = train_in_batches(spark, features.join(ids, "image_id"), head, epochs, lr, f"{run}/state", batch_size)
+
+    saved = spark.read.parquet(f"{run}/state").where(F.col("epoch") <= epochs) if epochs else None
+    heads = [Mo.model_from_weights(head, saved.where(F.col("epoch") == e)).layers[0] for e, _ in history]
+    tested = None
+    if heads:
+        tested = head_sums(features.where("split = 'test'"), Heads(np.stack([h.weight for h in heads]), np.stack([h.bias for h in heads])), gradients=False)
+    write_model_version(spark, data_dir, Mo.Model(model_id, version, model.input_shape, body.layers + head.layers), f"{run}/model")
+    return [(epoch, loss, float(tested.loss[k] / tested.n[k]) if tested.n[k] else None, int(tested.correct[k]))
+            for k, (epoch, loss) in enumerate(history)]
+
+
+def fine_tune_image_head(spark: SparkSession, data_dir: str, epochs: int = 20, lr: float = 0.01,
+                         run_dir: str | None = None) -> DataFrame:
+    """Losses per epoch while the last layer of the full-size image classifier adapts to the labelled images.
+    Called again with the same ``run_dir``, it resumes after the last completed epoch."""
+    run = run_dir or work_dir(spark, "fine-tune")
+    return spark.createDataFrame(fine_tune_head(spark, data_dir, run, epochs=epochs, lr=lr),
+                                 "epoch int, train_loss double, test_loss double, test_correct bigint")
+
+
+# ---------------------------------------------------------- vector networks
+
+
+def train_mlp(spark: SparkSession, data_dir: str, run: str, epochs: int = 20, lr: float = 0.01, batch_size: int = 256):
+    """Mini-batch descent of the two-layer network on the labelled current vectors, in vec_id order.
+    The loss is the cross-entropy of its sigmoid outputs, read as logits."""
+    model = vector_model(spark, data_dir)
+    rows = valid_current_vectors(read_table(spark, data_dir, "vectors")).where(F.col("label").between(0, N_CLASSES - 1))
+    numbered = ordinal(rows.select("vec_id", "v", "label"), ["vec_id"])
+    model, history = train_in_batches(spark, numbered, model, epochs, lr, f"{run}/state", batch_size)
+    write_model_version(spark, data_dir, model, f"{run}/model")
+    return model, history
+
+
+def train_vectors_mlp(spark: SparkSession, data_dir: str, epochs: int = 20, lr: float = 0.01, batch_size: int = 256,
+                      run_dir: str | None = None) -> DataFrame:
+    """The parameters of the two-layer network after training, which are also written as its next version.
+    Called again with the same ``run_dir``, it resumes after the last completed epoch."""
+    run = run_dir or work_dir(spark, "train-mlp")
+    model, _ = train_mlp(spark, data_dir, run, epochs, lr, batch_size)
+    return Mo.weights_frame(spark, model.parameters)
+
+
+def tune_learning_rate(spark: SparkSession, data_dir: str, rates: Sequence[float] = (0.001, 0.01, 0.1, 1.0),
+                       folds: int = 5, steps: int = 20, version: int = 1) -> DataFrame:
+    """Cross-validated loss of the linear vector classifier for each learning rate.
+
+    Rows are dealt to ``folds`` by their rank in vec_id order. One classifier per rate and fold
+    trains on the rows of the other folds; each step is one job for all of them, and one more
+    job tests every row with the classifiers that have not seen it. ``best`` marks the
+    smallest loss, the smaller rate on ties; without rows there is none.
+    """
+    layer = _model(spark, data_dir, SOFTMAX_MODEL, version).layers[0]
+    rows = ordinal(softmax_rows(spark, data_dir, keep=["vec_id"]), ["vec_id"]).select("v", "label", (F.col("id") % folds).alias("fold"))
+    rates = sorted(set(map(float, rates)))
+    lr, fold = np.repeat(rates, folds), np.tile(np.arange(folds), len(rates))
+    heads = Heads(np.stack([layer.weight] * len(lr)), np.stack([layer.bias] * len(lr)), fold)
+    for _ in range(steps):
+        sums = head_sums(rows, heads)
+        step = lr / np.maximum(sums.n, 1)
+        heads = Heads(heads.weight - step[:, None, None] * sums.weight, heads.bias - step[:, None] * sums.bias, fold)
+    tested = head_sums(rows, heads, gradients=False)
+    n, loss, correct = (x.reshape(len(rates), folds).sum(axis=1) for x in (tested.n, tested.loss, tested.correct))
+    mean = [float(total / count) if count else None for total, count in zip(loss, n)]
+    known = [m for m in mean if m is not None and not np.isnan(m)]
+    best = mean.index(min(known)) if known else None
+    return spark.createDataFrame([(rate, int(n[k]), mean[k], int(correct[k]), k == best) for k, rate in enumerate(rates)],
+                                 "lr double, n bigint, loss double, correct bigint, best boolean")
+
+
 # ------------------------------------------------ reference SQL (DuckDB dialect)
 
 # expected parameter positions of every layer list, matched against the stored weights

@@ -1,10 +1,14 @@
 """Image records: ingest (validate, decode, newest version), labelled train/test sets,
-class balance and mini-batch assignment."""
+class balance, standard pixel values and mini-batch assignment."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -135,3 +139,88 @@ def minibatches(train: DataFrame, batch_size: int = 64) -> DataFrame:
         F.floor(F.col("id") / batch_size).cast("bigint").alias("batch"),
         (F.col("id") % batch_size).cast("bigint").alias("offset"),
     )
+
+
+_ROUNDS = 6
+_LEAST_HALF = 4  # bits; a permutation of at least 256 places leaves no pattern among few images
+
+
+def _scramble(x: np.ndarray) -> np.ndarray:
+    """Spread every input bit over all 64 output bits."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+def shuffled_places(ids: np.ndarray, keys: np.ndarray, n: int) -> np.ndarray:
+    """The place of each id 0..n-1 in the order that its key stands for; one to one per key.
+
+    A Feistel cipher permutes the smallest square power of two that holds ``n`` places.
+    An id that lands beyond the last place is enciphered again until it lands inside.
+    """
+    half = np.uint64(max(_LEAST_HALF, math.ceil(max(n - 1, 1).bit_length() / 2)))
+    mask = (np.uint64(1) << half) - np.uint64(1)
+    place, todo = ids.astype(np.uint64), np.arange(len(ids))
+    keys = _scramble(keys.astype(np.uint64))
+    while len(todo):
+        left, right, key = place[todo] >> half, place[todo] & mask, keys[todo]
+        for turn in range(1, _ROUNDS + 1):
+            left, right = right, left ^ (_scramble(key + right * np.uint64(0x9E3779B97F4A7C15) + np.uint64(turn)) & mask)
+        place[todo] = (left << half) | right
+        todo = todo[place[todo] >= n]
+    return place.astype(np.int64)
+
+
+def shuffled_minibatches(positions: DataFrame, n: int, epochs: int = 20, batch_size: int = 64, seed: int = 0) -> DataFrame:
+    """Mini-batches in another order for every epoch: ``(epoch, image_id, batch, offset)``.
+
+    ``positions`` holds ``n`` images as ``(id, image_id)`` with ids 0..n-1. Places are computed
+    from seed, epoch and id alone, so nothing is sorted or shuffled.
+    """
+    if batch_size <= 0:
+        raise ValueError("batch_size must be positive")
+
+    @F.pandas_udf("long")
+    def place(ids: pd.Series, epoch: pd.Series) -> pd.Series:
+        return pd.Series(shuffled_places(ids.to_numpy(), epoch.to_numpy().astype(np.uint64) + np.uint64((seed << 32) % 2**64), n))
+
+    rows = positions.select("id", "image_id", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch")) if epochs > 0 else (
+        positions.select("id", "image_id", F.lit(1).alias("epoch")).where("false"))
+    placed = rows.select("epoch", "image_id", place("id", "epoch").alias("place"))
+    return placed.select("epoch", "image_id", F.floor(F.col("place") / batch_size).cast("bigint").alias("batch"),
+                         (F.col("place") % batch_size).alias("offset"))
+
+
+def channel_moments(images: DataFrame, channels: int = 3) -> dict[int, tuple[float, float]]:
+    """Mean and population standard deviation of every channel over all pixels of ``images`` ``(v)``.
+
+    Pixels are whole numbers, so tasks add up exact 64-bit sums and the result does not
+    depend on how the images are stored. Empty without images.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((channels, 3), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch["v"].slice(start, 256)
+                x = part.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(part), channels, -1)
+                total += np.stack([np.full(channels, x.size // channels), x.sum(axis=(0, 2)), (x * x).sum(axis=(0, 2))], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(channels)), *map(pa.array, total.T)], ["channel", "n", "s", "q"])
+
+    sums = images.select("v").mapInArrow(run, "channel long, n long, s long, q long").groupBy("channel").agg(
+        *(F.sum(c).alias(c) for c in ("n", "s", "q"))).collect()  # one row per channel
+    return {r.channel: (r.s / r.n, math.sqrt(r.n * r.q - r.s * r.s) / r.n) for r in sums if r.n}
+
+
+def standardize(images: DataFrame, moments: dict[int, tuple[float, float]]) -> DataFrame:
+    """``images`` with every pixel of ``v`` less its channel's mean, divided by the deviation;
+    a channel without deviation becomes 0."""
+    mean = np.array([moments[c][0] for c in sorted(moments)])[:, None]
+    deviation = np.array([moments[c][1] for c in sorted(moments)])[:, None]
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def scaled(v: pd.Series) -> pd.Series:
+        safe = np.where(deviation > 0, deviation, np.inf)
+        return pd.Series([((np.asarray(x).reshape(len(mean), -1) - mean) / safe).ravel() for x in v])
+
+    return images.withColumn("v", scaled("v"))
