@@ -48,8 +48,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
-    model = piece_model()
-    decoded = pieces.decode_ids(pieces.encode_texts(documents(spark, data_dir), model), model)
+    decoded = pieces.encode_texts(documents(spark, data_dir), piece_model(), check=True)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -23,8 +23,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-CACHE_WORDS = 100_000  # words a task remembers before it starts afresh
-CACHE_NEIGHBOURS = 400_000  # neighbour tests it remembers
+CACHE_PARTS = 100_000  # texts between spaces that a task remembers before it starts afresh
+CACHE_WORDS = 250_000  # encoded words in each of its two generations
+CACHE_NEIGHBOURS = 250_000  # neighbour tests in each of its two generations
 LONG_WORD = 200  # longer words are not remembered
 CHUNK_CHARS = 1_000_000
 
@@ -61,14 +62,24 @@ class PieceModel:
             self.partial[i] = byte >= 128
         self.words = self._word_pattern()
         self.neighbours: dict[int, bool] = {}
+        self.older_neighbours: dict[int, bool] = {}
         self.known: dict[str, int] = {}
-        self._start_afresh()
+        self.word_ids: dict[str, array] = {}
+        self.older_ids: dict[str, array] = {}
+        self.ids = array("i")  # of all known parts, one after the other
+        self.ends = array("q", [0])
+        self.again = np.zeros(0, bool)  # known parts that a later run of texts has used
 
     def _start_afresh(self) -> None:
-        self.known.clear()
-        self.word_ids: dict[str, list[int]] = {}
-        self.ids = array("i")
-        self.ends = array("q", [0])
+        """Forget the parts that were not used again since the last time."""
+        kept = [(part, n) for part, n in self.known.items() if self.again[n]]
+        self.known = {part: k for k, (part, _) in enumerate(kept)}
+        ids, ends = self.ids, self.ends
+        self.ids, self.ends = array("i"), array("q", [0])
+        for _, n in kept:
+            self.ids.extend(ids[ends[n]:ends[n + 1]])
+            self.ends.append(len(self.ids))
+        self.again = np.zeros(0, bool)
 
     def _word_pattern(self) -> re.Pattern:
         """Cuts a word only where no piece reaches across: if the pieces allow, between Latin letters and all else."""
@@ -98,8 +109,12 @@ class PieceModel:
 
     def can_follow(self, left: int, right: int) -> bool:
         """Whether merging the joined text of two pieces gives the two back."""
-        a, b = self.text[left], self.text[right]
-        found = self.neighbours[left << 32 | right] = self.merge(a + b) == [a, b]
+        pair = left << 32 | right
+        found = self.older_neighbours.get(pair)
+        if found is None:
+            a, b = self.text[left], self.text[right]
+            found = self.merge(a + b) == [a, b]
+        self.neighbours[pair] = found
         return found
 
     def encode_word(self, word: str) -> list[int]:
@@ -129,14 +144,20 @@ class PieceModel:
                 at -= size
         return out[::-1]
 
+    def _remember(self, word: str, ids: array) -> None:
+        """Keep the word; once there are too many, only those used since the last time stay."""
+        if len(self.word_ids) >= CACHE_WORDS:
+            self.older_ids, self.word_ids = self.word_ids, {}
+        self.word_ids[word] = ids
+
     def _number(self, part: str) -> int:
         """Encode a part that is not yet known with the space before it, and remember it."""
         for word in self.words.findall(SPACE + part):
             found = self.word_ids.get(word)
             if found is None:
-                found = self.encode_word(word)
+                found = self.older_ids.get(word) or array("i", self.encode_word(word))
                 if len(word) <= LONG_WORD:
-                    self.word_ids[word] = found
+                    self._remember(word, found)
             self.ids.extend(found)
         self.ends.append(len(self.ids))
         self.known[part] = len(self.ends) - 2
@@ -144,10 +165,12 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the offset of each text."""
-        if len(self.known) > CACHE_WORDS or len(self.ids) > 8 * CACHE_WORDS:
+        if len(self.known) > CACHE_PARTS or len(self.ids) > 8 * CACHE_PARTS:
+            self.again.resize(len(self.ends) - 1, refcheck=False)
             self._start_afresh()
         if len(self.neighbours) > CACHE_NEIGHBOURS:
-            self.neighbours.clear()
+            self.older_neighbours, self.neighbours = self.neighbours, {}
+        n_known = len(self.ends) - 1
         number: list[int] = []
         per_text = [0]
         long: list[str] = []
@@ -168,6 +191,8 @@ class PieceModel:
                 number += known
             per_text.append(len(number))
         ids, ends, word = np.array(self.ids, np.int32), np.array(self.ends), np.array(number, np.int64)
+        self.again.resize(len(self.ends) - 1, refcheck=False)
+        self.again[word[word < n_known]] = True
         length = ends[word + 1] - ends[word]
         past = np.concatenate([[0], np.cumsum(length)])
         out = ids[np.arange(past[-1]) + np.repeat(ends[word] - past[:-1], length)]
@@ -232,8 +257,12 @@ def _runs(texts: Iterable[str | None]) -> Iterator[list[str]]:
         yield run
 
 
-def encode_texts(documents: DataFrame, model: bytes, key: str = "doc_id") -> DataFrame:
-    """``(key, ids array<int>)`` for every row's whole ``text``; null and empty texts have no ids."""
+def encode_texts(documents: DataFrame, model: bytes, key: str = "doc_id", check: bool = False) -> DataFrame:
+    """``(key, ids array<int>)`` for every row's whole ``text``; null and empty texts have no ids.
+
+    With ``check``, a column ``decoded`` holds the text that the ids stand for, as ``decode_ids``
+    gives it. Repeated rows are encoded each.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,10 +272,14 @@ def encode_texts(documents: DataFrame, model: bytes, key: str = "doc_id") -> Dat
             for texts in _runs(text.as_py() for text in batch.column("text")):
                 ids, ends = pieces.encode(texts)
                 column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(key).slice(at, len(texts)), column], [key, "ids"])
+                out = {key: batch.column(key).slice(at, len(texts)), "ids": column}
+                if check:
+                    out["decoded"] = pa.array([pieces.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+                yield pa.RecordBatch.from_pydict(out)
                 at += len(texts)
 
-    return documents.select(key, "text").mapInArrow(run, f"`{key}` {dict(documents.dtypes)[key]}, ids array<int>")
+    schema = f"`{key}` {dict(documents.dtypes)[key]}, ids array<int>" + ", decoded string" * check
+    return documents.select(key, "text").mapInArrow(run, schema)
 
 
 def decode_ids(encoded: DataFrame, model: bytes, key: str = "doc_id") -> DataFrame:

@@ -78,6 +78,20 @@ def test_ids_and_decoded_text_equal_the_library(spark):
     texts = ["Hello  world.\n", None, "", "   ", "é\u0000▁ 😀ⅷ", "a" * 5000, "</s>[INST] 12,_x"]
     out = rows(decode_ids(encode_texts(docs(spark, texts), model), model), "doc_id", "ids", "decoded")
     assert out == [(k, library.encode(t or ""), library.decode(library.encode(t or ""))) for k, t in enumerate(texts)]
+    assert rows(encode_texts(docs(spark, texts), model, check=True), "doc_id", "ids", "decoded") == out
+
+
+def test_full_caches_change_no_ids(monkeypatch):
+    for name in ("CACHE_PARTS", "CACHE_WORDS", "CACHE_NEIGHBOURS"):
+        monkeypatch.setattr(pieces, name, 20)
+    model = jobs.piece_model()
+    library, own = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.PieceModel(model)
+    rng = random.Random(2)
+    words = ["".join(rng.choice("aeinrstü,.") for _ in range(rng.randrange(1, 9))) for _ in range(120)] + ["x" * 300]
+    for _ in range(60):
+        texts = [" ".join(rng.choice(words[:rng.choice([10, 121])]) for _ in range(20)) for _ in range(3)]
+        ids, ends = own.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == library.encode(texts)
 
 
 def test_ids_stay_right_when_the_word_cache_starts_afresh(monkeypatch):
