@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.llm.textwords import Texts, chunks, find_words, mix
+from tessella.operators.nn import received, ship
 from tessella.session import checkpoint_root
 
 LEAST_PARTS = 64
@@ -237,10 +238,10 @@ def _ask(shared, parts: int):
     """Read texts with the broadcast counts; ask the parts for all others."""
     schema = pa.schema([("part", pa.int32()), ("sender", pa.int64()), *((x, pa.binary()) for x in (*_FACTS, *_PLACES, "words", "pairs"))])
 
-    def send(sender: int, ids: list, sizes: list, held: list) -> pa.RecordBatch:
+    def send(model, sender: int, ids: list, sizes: list, held: list) -> pa.RecordBatch:
         token = np.concatenate(held)
         pair = pairs(token, parts)
-        count, seen = shared.value.words.find(token), shared.value.pairs.find(pair)
+        count, seen = model.words.find(token), model.pairs.find(pair)
         size = np.concatenate(sizes)
         logs = np.add.reduceat(np.log10(count + 1.0), np.cumsum(size) - size)
         facts = (np.concatenate(ids).astype(np.int64).tobytes(), _pack(size, 4), logs.tobytes(), _levels(count).tobytes(), _levels(seen).tobytes())
@@ -256,6 +257,7 @@ def _ask(shared, parts: int):
             _pack(word[w[k]:w[k + 1]], 8), _pack(pair[p[k]:p[k + 1]], PAIR_BYTES)) for k in range(parts)], schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = received(shared)
         sender = TaskContext.get().partitionId() << 32
         ids, sizes, held = [], [], []
         for batch in batches:
@@ -266,10 +268,10 @@ def _ask(shared, parts: int):
                 sizes.append(np.diff(first))
                 held.append(token)
                 if sum(map(len, held)) >= SENDER_TOKENS:
-                    yield send(sender, ids, sizes, held)
+                    yield send(model, sender, ids, sizes, held)
                     ids, sizes, held, sender = [], [], [], sender + 1
         if held:
-            yield send(sender, ids, sizes, held)
+            yield send(model, sender, ids, sizes, held)
 
     return run
 
@@ -317,7 +319,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     model, counts = fit_ngrams(documents.where(training))
-    shared, parts = spark.sparkContext.broadcast(model), _parts(spark)
+    shared, parts = ship(documents, model), _parts(spark)
     binary = ", ".join(f"{x} binary" for x in (*_FACTS, *_PLACES))
     asked = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_ask(shared, parts), f"part int, sender long, {binary}, words binary, pairs binary")
     answers = asked.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(_answer, f"sender long, {binary}, words binary, levels binary")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessella.llm.textwords import PUNCTUATION, Texts, chunks, find_words, shingle_sets
+from tessella.operators.nn import received, ship
 
 PREFIX = 5  # bytes of a word that stand for it where the whole word is unknown
 SAMPLE_ROWS = 20_000  # labelled documents the word scores are learnt from
@@ -186,13 +187,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
         full = _word_scores(counts, F.col("t0") + F.col("t1"), F.col("c0") + F.col("c1"))
     finally:
         counts.unpersist()
-    shared = spark.sparkContext.broadcast(partial)
+    shared = ship(rows, partial)
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words_seen = received(shared)
         for batch in batches:
             n, scores = [], []
             for texts in chunks(batch.column("text")):
-                for words, segments, _, _ in _texts_with_scores(texts, shared.value):
+                for words, segments, _, _ in _texts_with_scores(texts, words_seen):
                     n.append(words)
                     scores.append([s for _, _, s in segments])
             yield pa.RecordBatch.from_arrays(
@@ -227,10 +229,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     ``passages`` lists each significant one with its first and last word (counted
     from 0), text and chance level. Null and empty texts score 0.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = ship(documents, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        m = received(shared)
         for batch in batches:
             score, passages = [], []
             for texts in chunks(batch.column("text")):
@@ -251,10 +253,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``documents``, with all their columns, whose text scores below 0.5."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = ship(documents, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        m = received(shared)
         for batch in batches:
             evidence = [_evidence(n, segments, m.k)[0] for texts in chunks(batch.column("text")) for n, segments, _, _ in _texts_with_scores(texts, m.words)]
             yield batch.filter(pa.array(np.array(evidence, float) < m.even))
