@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHARS_PER_EDIT = 16
-MIN_CHARS = 24  # shorter items could be anyone's words
+MIN_CHARS = 24  # shorter items must appear unchanged, as whole words
 BLOCK_ITEMS = 20_000  # items searched for in one pass
 
 
@@ -46,6 +46,15 @@ def best_distance(item: str, masks: dict[str, int], text: str) -> int:
     return best
 
 
+def allowed_edits(item: str) -> int:
+    return len(item) // CHARS_PER_EDIT if len(item) >= MIN_CHARS else 0
+
+
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether the part neither starts nor ends inside a word."""
+    return not (text[max(start - 1, 0):start].isalnum() and text[start].isalnum() or text[end:end + 1].isalnum() and text[end - 1].isalnum())
+
+
 class ItemSearch:
     """Pieces of all items in one automaton."""
 
@@ -54,7 +63,7 @@ class ItemSearch:
         self.masks: dict[int, dict[str, int]] = {}
         places: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text) in enumerate(items):
-            pieces = len(text) // CHARS_PER_EDIT + 1
+            pieces = allowed_edits(text) + 1
             cuts = [len(text) * j // pieces for j in range(pieces + 1)]
             for a, b in zip(cuts, cuts[1:]):
                 places.setdefault(text[a:b], []).append((k, b))
@@ -66,16 +75,23 @@ class ItemSearch:
     def find(self, text: str) -> dict[int, int]:
         """Numbers of the items found, with their fewest edits."""
         tried: dict[int, dict[int, int]] = {}  # by item: where it would start, and the edits there
+        exact: set[int] = set()
         for end, where in self.automaton.iter(text):
             for k, past in where:
-                seen = tried.setdefault(k, {})
-                start = end + 1 - past
-                if start in seen or 0 in seen.values():
+                if k in exact:
                     continue
                 item = self.items[k][1]
-                edits = len(item) // CHARS_PER_EDIT
+                edits = allowed_edits(item)
+                start = end + 1 - past
+                if len(item) < MIN_CHARS:
+                    if _whole_words(text, start, end + 1):
+                        exact.add(k)
+                    continue
+                seen = tried.setdefault(k, {})
+                if start in seen:
+                    continue
                 if text.startswith(item, max(start, 0)):
-                    seen[start] = 0
+                    exact.add(k)
                     continue
                 if k not in self.masks:
                     masks: dict[str, int] = {}
@@ -84,26 +100,26 @@ class ItemSearch:
                     self.masks[k] = masks
                 around = text[max(start - edits, 0):start + len(item) + edits]
                 seen[start] = best_distance(item, self.masks[k], around)
-        best = {k: min(seen.values()) for k, seen in tried.items()}
-        return {k: d for k, d in best.items() if d <= len(self.items[k][1]) // CHARS_PER_EDIT}
+        best = {k: min(seen.values()) for k, seen in tried.items() if seen and k not in exact}
+        return dict.fromkeys(exact, 0) | {k: d for k, d in best.items() if d <= allowed_edits(self.items[k][1])}
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, edits)`` for every benchmark item that a document holds.
 
     One edit is allowed for every 16 characters of an item. Items under 24
-    characters, null ones included, are not searched for. Items are taken in
+    characters are found unchanged and as whole words only; null and blank ones never. Items are taken in
     blocks of bounded size, each one pass over the documents. Repeated item rows
     give one result.
     """
     spark = documents.sparkSession
-    items = benchmark.where(F.length("text") >= MIN_CHARS).select(F.col("item_id").cast("long"), "text").distinct()
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     blocks = -(-items.count() // BLOCK_ITEMS)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     found = None
     for block in range(max(blocks, 1)):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(blocks, 1))) == block).collect()
-        pairs = [(r.item_id, t) for r in own if len(t := canonical(r.text)) >= MIN_CHARS]
+        pairs = [(r.item_id, t) for r in own if (t := canonical(r.text))]
         part = texts.mapInArrow(_searcher(spark.sparkContext.broadcast(pairs)), "doc_id long, item_id long, edits int")
         found = part if found is None else found.unionByName(part)
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
