@@ -14,19 +14,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessella.llm.textwords import PUNCTUATION, Texts, chunks, find_words, mix, windows
+from tessella.operators.nn import received, ship
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 COMMON_SHARE = 0.002  # a word is common if it is this share of its language's words: at most 500 are
-LANGUAGE_SHARE = 0.005  # a language needs this share of all words to serve as a reference: at most 200 do
+LANGUAGE_SHARE = 0.005  # a language needs this share of all words to serve as a reference: at most 200 do, the others are not judged by their words
 MAX_CLASS_DISTANCE = 0.16
-MAX_WORD_DISTANCE = 0.60
+MAX_WORD_DISTANCE = 0.95  # as a share of the language's distance from a text without any common word
 MIN_CLASS_CHARS = 60
 MIN_COMPARED_WORDS = 60
 
@@ -49,6 +51,7 @@ class References:
     classes: np.ndarray
     word_hash: np.ndarray
     words: np.ndarray
+    without: np.ndarray  # distance of each language from a text without common words
 
 
 def _per_text(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -133,7 +136,9 @@ def fit_references(documents: DataFrame) -> References:
         own = common[common.lang == name]
         words[k, np.searchsorted(keys, own.key.to_numpy(np.int64).view(np.uint64))] = own.n / own.total
     words[:, -1:] = 1 - words.sum(1, keepdims=True)
-    return References(languages, classes, keys, words)
+    none = np.zeros(words.shape[1])
+    none[-1] = 1
+    return References(languages, classes, keys, words, js_distance(words, none))
 
 
 def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -146,7 +151,10 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def distances(texts: Texts, references: References) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class and word distance from the nearest language, and the words compared."""
+    """Class and word distance from the nearest language, and the words compared.
+
+    The word distance is 1 for a text without any common word.
+    """
     words = find_words(texts, True, PUNCTUATION)
     n = np.diff(words.first)
     if not references.languages:
@@ -159,27 +167,33 @@ def distances(texts: Texts, references: References) -> tuple[np.ndarray, np.ndar
     by_class = np.stack([js_distance(classes, x) for x in references.classes])
     by_word = np.stack([js_distance(found, x) for x in references.words])
     nearest = np.argmin(by_class + by_word, 0), np.arange(len(texts))
-    return by_class[nearest], by_word[nearest], n
+    return by_class[nearest], by_word[nearest] / np.maximum(references.without, 1e-9)[nearest[0]], n
 
 
-def _far(texts: Texts, references: References) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both distances, and whether one is too large in a text long enough to tell."""
+def _far(texts: Texts, languages: pa.Array, references: References) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both distances, and whether one is too large in a text long enough to tell.
+
+    A text whose stated language has no reference is not judged by its words.
+    """
     by_class, by_word, compared = distances(texts, references)
     far = (by_class > MAX_CLASS_DISTANCE) & (np.diff(texts.starts) >= MIN_CLASS_CHARS)
-    return by_class, by_word, far | (by_word > MAX_WORD_DISTANCE) & (compared >= MIN_COMPARED_WORDS)
+    own = languages.slice(texts.first, len(texts))
+    told = pc.or_(pc.is_null(own), pc.is_in(own, pa.array(references.languages, own.type))).to_numpy(zero_copy_only=False)
+    return by_class, by_word, far | told & (by_word > MAX_WORD_DISTANCE) & (compared >= MIN_COMPARED_WORDS)
 
 
 def drop_poor(documents: DataFrame, references: References) -> DataFrame:
     """The rows of ``documents``, with all their columns, that :func:`judge_quality` keeps."""
-    shared = documents.sparkSession.sparkContext.broadcast(references)
+    shared = ship(documents, references)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usual = received(shared)
         for batch in batches:
             kept = [np.zeros(0, bool)]
             for texts in chunks(batch.column("text")):
                 rules = word_rules(texts)
                 failed = (rules["n_words"] < MIN_WORDS) | (100 * rules["n_repeat_words"] > MAX_REPEAT_PERCENT * rules["n_words"])
-                kept.append(~failed & ~_far(texts, shared.value)[2])
+                kept.append(~failed & ~_far(texts, batch.column("lang"), usual)[2])
             yield batch.filter(pa.array(np.concatenate(kept)))
 
     return documents.mapInArrow(run, documents.schema)
@@ -189,16 +203,17 @@ def judge_quality(documents: DataFrame, references: References) -> DataFrame:
     """One row per document: the counts of :func:`word_rules`, ``base_failed``, both distances and ``kept``.
 
     ``base_failed`` marks texts of under 20 words or with over 30 % of their words
-    in repeated runs. Null and empty texts have no words and fail.
+    in repeated runs. Null and empty texts have no words and fail. Repeated rows are judged each.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(references)
+    shared = ship(documents, references)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usual = received(shared)
         for batch in batches:
             for texts in chunks(batch.column("text")):
                 rules = word_rules(texts)
-                by_class, by_word, far = _far(texts, shared.value)
+                by_class, by_word, far = _far(texts, batch.column("lang"), usual)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(texts.first, len(texts)), *(pa.array(rules[x], pa.int64()) for x in names),
                      pa.array(by_class), pa.array(by_word), pa.array(~far)],
@@ -207,6 +222,6 @@ def judge_quality(documents: DataFrame, references: References) -> DataFrame:
     schema = "doc_id long, " + ", ".join(f"{x} long" for x in names) + ", class_distance double, word_distance double, usual boolean"
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
-        documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+        documents.select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(run, schema)
         .select("doc_id", *names, failed.alias("base_failed"), (~failed & F.col("usual")).alias("kept"), "class_distance", "word_distance")
     )

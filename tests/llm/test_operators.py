@@ -3,6 +3,8 @@
 import math
 import os
 import random
+import re
+import time
 import zlib
 from collections import Counter
 
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tessella.llm import jobs, pieces
 from tessella.llm.chat import format_chats, read_back
 from tessella.llm.jaccard import link_documents
-from tessella.llm.leaks import find_leaks
+from tessella.llm.leaks import ItemSearch, find_leaks
 from tessella.llm.licenses import scan_licenses
 from tessella.llm.ngrams import fill_filter, look_up, score_texts
 from tessella.llm.pieces import decode_ids, encode_texts
@@ -69,7 +71,56 @@ def test_leaks_allow_one_edit_per_sixteen_characters(spark):
     item = "the quick brown fox jumps over the lazy dog near the old stone bridge"
     items = spark.createDataFrame([(7, item), (7, item), (8, None), (9, "yes")], "item_id long, text string")
     found = find_leaks(docs(spark, ["so " + item.upper().replace(" ", "\n") + " yes", item.replace("lazy", "lacy"), item[:40], None]), items)
-    assert rows(found, "doc_id", "item_id", "edits") == [(0, 7, 0), (1, 7, 1)]
+    assert rows(found, "doc_id", "item_id", "edits") == [(0, 7, 0), (0, 9, 0), (1, 7, 1)]
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "What is two plus two?"), (2, "No"), (3, " "), (4, "a+b")], "item_id long, text string")
+    texts = ["So: what is  TWO plus two? Four.", "What is two plus twos?", "nobody, know-no", "no", "a+bc", "(a+b)"]
+    assert rows(find_leaks(docs(spark, texts), items), "doc_id", "item_id", "edits") == [(0, 1, 0), (2, 2, 0), (3, 2, 0), (5, 4, 0)]
+
+
+def test_many_hits_of_one_item_stay_fast():
+    search = ItemSearch([(1, "abcdefghijklmnop" * 3 + "?")])
+    start = time.perf_counter()
+    search.find("abcdefghijkl " * 60_000)
+    few = time.perf_counter() - start
+    search.find("abcdefghijkl " * 240_000)
+    assert time.perf_counter() - start - few < 12 * max(few, 0.05)
+
+
+def test_quality_counts_match_plain_loops(spark):
+    rng = random.Random(4)
+    texts = [None, "", "  \n ", "one"]
+    for _ in range(150):
+        words = [rng.choice(["a", "be", "#é", "日本|x", "<b>"]) + str(rng.randrange(rng.choice([3, 500]))) for _ in range(rng.randrange(1, 80))]
+        line = " ".join(words)
+        texts.append(rng.choice(["\n", "\n\n", " ", "\t"]).join([line, *rng.choices([line, "x y", ""], k=3)]))
+    want = []
+    for k, text in enumerate(texts):
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [l for l in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", l)]
+        runs = [tuple(words[j:j + 8]) for j in range(len(words) - 7)]
+        times = Counter(runs)
+        repeated = {j + i for j, run in enumerate(runs) if times[run] > 1 for i in range(8)}
+        failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+        want.append((k, len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated), failed))
+    frame = docs(spark, texts)
+    out = judge_quality(frame, fit_references(frame))
+    assert rows(out, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed") == want
+
+
+def test_texts_without_common_words_are_poor(spark):
+    rng = random.Random(6)
+    common = "the of and to in is that it was for on with as his they at be this have from".split()
+    prose = lambda: " ".join(rng.choice([rng.choice(common), "".join(rng.choices("abcdefgh", k=6))]) for _ in range(200))
+    numbers = " ".join(str(rng.randrange(10**6)) for _ in range(200))
+    letters = " ".join("".join(rng.choices("mnopqrst", k=7)) for _ in range(200))
+    learnt = docs(spark, [prose() for _ in range(60)])
+    texts = [prose(), numbers, letters, letters]
+    judged = docs(spark, texts).withColumn("lang", F.when(F.col("doc_id") == 3, "rare").otherwise(F.col("lang")))
+    assert rows(judge_quality(judged, fit_references(learnt)), "doc_id", "kept") == [(0, True), (1, False), (2, False), (3, True)]
 
 
 def test_ids_and_decoded_text_equal_the_library(spark):
