@@ -1,8 +1,7 @@
 """Matrix products and Gram matrices over cell-layout matrices.
 
-Dense products join the two operands on the inner index and aggregate
-``sum(a*b)`` per output cell; Spark plans a partial aggregation before the
-shuffle. All operands are densified (absent cells = 0) so IEEE rules hold: a
+Dense products join tiles of the two operands on the inner index, multiply each pair
+with BLAS and add the partial products per output cell. All operands are densified (absent cells = 0) so IEEE rules hold: a
 NaN in row i of A or column j of B makes C[i][j] NaN even where it meets 0.
 """
 
@@ -12,25 +11,66 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tessella.functions.arrays import positions
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from tessella.functions.arrays import positions
 from tessella.operators.batches import doubles
 from tessella.session import checkpoint_root
 
+TILE = 128  # rows and columns of a tile; a pair of tiles takes under 1 MB
+_PRODUCT_SCHEMA = StructType([StructField("i", LongType()), StructField("j", LongType()), StructField("v", DoubleType())])
+
+
+def _tiles(cells: DataFrame, keys: Sequence[str], row: str, column: str, name: str) -> DataFrame:
+    """One row per square tile of ``TILE`` cells a side, with its cells in a list."""
+    at = {f"_{c}": F.floor(F.col(c) / TILE) for c in (row, column)}
+    listed = F.collect_list(F.struct(F.col(row).alias("r"), F.col(column).alias("c"), "v"))
+    return cells.groupBy(*keys, *(x.alias(c) for c, x in at.items())).agg(listed.alias(name))
+
+
+def _dense_tiles(tiles: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
+    """First row, first column and values of each tile; cells it does not list are 0."""
+    cells = tiles.flatten()
+    r, c = (cells.field(x).to_numpy() for x in "rc")
+    v = cells.field("v").to_numpy(zero_copy_only=False)
+    ends = np.cumsum(tiles.value_lengths().to_numpy())
+    for start, end in zip(np.concatenate([[0], ends]).tolist(), ends.tolist()):
+        row, column = r[start:end], c[start:end]
+        top, left = int(row[0]) // TILE * TILE, int(column[0]) // TILE * TILE
+        out = np.zeros((int(row.max()) - top + 1, int(column.max()) - left + 1))
+        out[row - top, column - left] = v[start:end]
+        yield top, left, out
+
 
 def cell_matmul(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``C = A·B`` per group ``keys``: A as ``(keys, i, k, v)``, B as ``(keys, k, j, v)``."""
-    left = a.select(*keys, "i", F.col("k"), F.col("v").alias("_a"))
-    right = b.select(*keys, F.col("k"), "j", F.col("v").alias("_b"))
-    return (
-        left.join(right, [*keys, "k"])
-        .groupBy(*keys, "i", "j")
-        .agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
-    )
+    """``C = A·B`` per group ``keys``: A as ``(keys, i, k, v)``, B as ``(keys, k, j, v)``.
+
+    Both matrices are cut into tiles. Tiles that share their inner range meet in a join, each
+    pair is one BLAS product, and the partial products are added per cell. So the shuffles
+    carry the cells once per tile of the other matrix, not once per multiplication. Operands
+    should list every cell; a missing one counts as 0 if others follow it in its tile.
+    """
+    pairs = _tiles(a, keys, "i", "k", "_a").join(_tiles(b, keys, "k", "j", "_b"), [*keys, "_k"]).select(*keys, "_a", "_b")
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+            sizes = []
+            for (top, _, x), (_, left, y) in zip(_dense_tiles(batch["_a"]), _dense_tiles(batch["_b"])):
+                inner = min(x.shape[1], len(y))
+                product = x[:, :inner] @ y[:inner]
+                i, j = np.indices(product.shape)
+                out.append(((i + top).ravel(), (j + left).ravel(), product.ravel()))
+                sizes.append(product.size)
+            row = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            cells = [pa.array(np.concatenate(x)) for x in zip(*out)]
+            yield pa.RecordBatch.from_arrays([*(batch[k].take(row) for k in keys), *cells], [*keys, "i", "j", "v"])
+
+    schema = StructType([*a.select(*keys).schema, *_PRODUCT_SCHEMA])
+    return pairs.mapInArrow(multiply, schema).groupBy(*keys, "i", "j").agg(F.sum("v").alias("v"))
 
 
 def identity_cells(shapes: DataFrame, keys: Sequence[str], size_col: str) -> DataFrame:

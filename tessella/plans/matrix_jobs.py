@@ -304,7 +304,7 @@ def broadcast_power(spark: SparkSession, data_dir: str) -> DataFrame:
 def gather_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One matrix element per listed (row, column) pair, in list order, repeats kept;
     negative positions count from the end; out-of-shape positions give null."""
-    catalog, acc = _accepted(spark, data_dir)
+    catalog, cells = _load(spark, data_dir)
     lists = read_table(spark, data_dir, "index_lists").where(F.col("kind").isin("pairs", "per_row"))
     lists = lists.dropDuplicates(["list_id", "pos"]).select("list_id", "pos", "matrix_id", "i", "j")
     shp = catalog.select("matrix_id", "n_rows", "n_cols")
@@ -317,8 +317,9 @@ def gather_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("i").between(0, F.col("n_rows") - 1) & F.col("j").between(0, F.col("n_cols") - 1), F.lit(False)
     )
     x = x.withColumn("in_range", inside).withColumn("b", F.lit(0))
-    vals = acc.select("matrix_id", "b", "i", "j", F.col("v").alias("_v"))
-    return x.join(vals, ["matrix_id", "b", "i", "j"], "left").select(
+    listed = cells.join(x.where("in_range").select(*M.CELL), M.CELL, "left_semi")  # before versions are compared
+    vals = M.accepted_cells(catalog, listed).select(*M.CELL, F.col("v").alias("_v"))
+    return x.join(vals, M.CELL, "left").select(
         "list_id", "pos", "i", "j", "in_range",
         F.when(F.col("in_range"), F.coalesce(F.col("_v"), F.lit(0.0))).alias("v"),
     )

@@ -12,13 +12,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions import arrays as A
 from tessella.operators.batches import double_lists
 from tessella.operators.linalg import gram
+from tessella.operators.nn import apply_model_rows
+from tessella.session import work_dir
 from tessella.sources import vectors as V
+from tessella.sources.models import Layer, Model
 from tessella.sources.tables import read_table
 
 
@@ -258,6 +263,45 @@ def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return gram(x, V.WIDTH).select("j", "k", "v")
 
 
+def ml_vectors(rows: DataFrame, column: str = "v") -> DataFrame:
+    """``rows`` with an array column as Spark ML vectors, which its estimators take."""
+    return rows.withColumn(column, array_to_vector(column))
+
+
+def array_rows(rows: DataFrame, column: str = "v") -> DataFrame:
+    """The inverse of :func:`ml_vectors`."""
+    return rows.withColumn(column, vector_to_array(column))
+
+
+def principal_components(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Directions of greatest variance of X, with the variance along each and its share of the total.
+
+    Rows with an infinite or NaN element are left out. ``<run_dir>/coordinates`` gets every vector
+    in these directions, centered: ``(vec_id, v)``. No rows in, no rows out.
+    """
+    run = run_dir or work_dir(spark, "components")
+    x = _rows(spark, data_dir).where(F.forall("v", A.is_finite)).select("vec_id", "v")
+    moments = x.select(F.posexplode("v").alias("k", "e")).groupBy("k").agg(
+        F.count("e").alias("n"), F.avg("e").alias("mean"), F.var_pop("e").alias("variance")).orderBy("k").collect()  # one row per element
+    schema = "component int, variance double, share double, direction array<double>"
+    if not moments:
+        x.write.parquet(f"{run}/coordinates")
+        return spark.createDataFrame([], schema)
+    mean, total = np.array([m["mean"] for m in moments]), sum(m.variance for m in moments)
+    directions, share = np.eye(V.WIDTH), np.zeros(V.WIDTH)
+    if total > 0:
+        fitted = PCA(k=V.WIDTH, inputCol="v").fit(ml_vectors(x))
+        directions, share = fitted.pc.toArray().T, np.array(fitted.explainedVariance)
+    largest = np.abs(directions).argmax(axis=1)
+    directions = directions * np.where(directions[np.arange(V.WIDTH), largest] < 0, -1.0, 1.0)[:, None]
+    share = np.where(share < 1e-10 * share[0], 0.0, share)
+
+    layer = Layer(1, "linear", V.WIDTH, V.WIDTH, weight=directions, bias=-directions @ mean)
+    apply_model_rows(x, Model(0, 0, [V.WIDTH], [layer]), "v", "at", ["vec_id"]).withColumnRenamed("at", "v").write.parquet(f"{run}/coordinates")
+    return spark.createDataFrame(
+        [(k + 1, float(s * total), float(s / share.sum()) if total > 0 else None, d.tolist()) for k, (s, d) in enumerate(zip(share, directions))], schema)
+
+
 def point_network(batch: np.ndarray, weights=(((0.2, 0.5), (-0.4, 0.6)), ((0.1, -0.3), (-0.5, 0.8)))) -> np.ndarray:
     """Two sigmoid layers without biases over each vector's consecutive pairs of elements."""
     points = batch.reshape(len(batch), -1, 2)

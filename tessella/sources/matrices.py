@@ -112,7 +112,8 @@ def cell_changes(catalog: DataFrame, cells: DataFrame, patches: DataFrame) -> Da
     winners = classify_patches(catalog, patches).where(F.col("status") == "winner").select(
         *CELL, F.col("v").alias("new_v"), "patch_id"
     )
-    current = validate_matrix_cells(catalog, cells).withColumnRenamed("v", "old_v")
+    patched = cells.join(winners.select(*CELL), CELL, "left_semi")  # versions of other cells are not looked at
+    current = validate_matrix_cells(catalog, patched).withColumnRenamed("v", "old_v")
     return winners.join(current, CELL, "left").select(
         *CELL, F.coalesce(F.col("old_v"), F.lit(0.0)).alias("old_v"), "new_v", "patch_id"
     )
