@@ -150,25 +150,19 @@ _GRAM_SCHEMA = StructType([
 ])
 
 
-def _shared_rows(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Number of rows in which both flags hold, for every column pair."""
-    return a.astype(np.float64).T @ b.astype(np.float64)
-
-
 def _nonzero_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """``aᵀb`` from products of two non-zero cells only, so that an infinite or NaN
-    cell does not meet zeros."""
-    out = np.where(np.isfinite(a), a, 0.0).T @ np.where(np.isfinite(b), b, 0.0)
-    if np.isfinite(a).all() and np.isfinite(b).all():
-        return out
-    infinite = []
-    for sign in (1, -1):
-        hits = sum(_shared_rows(a == s * np.inf, sign * s * b > 0) + _shared_rows(sign * s * a > 0, b == s * np.inf)
-                   for s in (1, -1))
-        infinite.append(np.where(hits > 0, sign * np.inf, 0.0))
+    cell does not meet zeros. Finite cells are multiplied at once, others row by row."""
+    fine = [np.isfinite(a), np.isfinite(b)]
+    rows = np.flatnonzero(~(fine[0].all(axis=1) & fine[1].all(axis=1)))
+    if not len(rows):
+        return a.T @ b
+    out = np.where(fine[0], a, 0.0).T @ np.where(fine[1], b, 0.0)
     with np.errstate(invalid="ignore"):  # infinities of both signs add up to NaN
-        out += infinite[0] + infinite[1]
-    out[_shared_rows(np.isnan(a), b != 0) + _shared_rows(a != 0, np.isnan(b)) > 0] = np.nan
+        for r in rows:
+            for x, y, sums in ((a[r], b[r], out), (b[r], a[r], out.T)):
+                odd, used = np.flatnonzero(~np.isfinite(x)), np.flatnonzero(y)
+                sums[np.ix_(odd, used)] += np.outer(x[odd], y[used])
     return out
 
 
@@ -199,7 +193,7 @@ def sparse_gram(cells: DataFrame, n_cols: int, block_cells: int = 1 << 22, tile_
 
         a = dense(p)
         b = a if p == q else dense(q)
-        jj, kk = np.nonzero(_shared_rows(a != 0, b != 0))
+        jj, kk = np.nonzero((a != 0).astype(np.float32).T @ (b != 0).astype(np.float32))  # columns that share a row
         found = _nonzero_product(a, b)[jj, kk]
         jj, kk = jj + p * width, kk + q * width
         if p != q:

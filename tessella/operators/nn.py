@@ -331,7 +331,9 @@ def apply_model_rows(df: DataFrame, model, x_col: str, out_col: str, keep, scale
             X = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[x_col]])
             if width is not None:
                 X = X.reshape(len(pdf), *shape)
-            out = forward(m, X * scale if scale != 1.0 else X)
+            X = X * scale if scale != 1.0 else X
+            step = SUB_BATCH if len(shape) > 1 else len(X)
+            out = np.concatenate([forward(m, X[at:at + step]) for at in range(0, len(X), step)])
             res = pdf[keep].reset_index(drop=True)
             res[out_col] = double_lists(list(out.reshape(len(pdf), -1)))
             yield res

@@ -3,13 +3,18 @@ classifiers over images, with their evaluation reports."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.arrays import argmax_first, is_finite, logsumexp
-from tessella.operators.nn import apply_model_rows, score_images
-from tessella.sources.images import ingest_images
+from tessella.operators.neighbors import nearest_rows
+from tessella.operators.nn import apply_model_rows, forward, received, score_images, ship
+from tessella.session import work_dir
+from tessella.sources.images import ingest_images, labeled_images
 from tessella.sources.models import Layer, Model, highest_valid_version, load_model
 from tessella.sources.tables import read_table
 from tessella.sources.vectors import WIDTH, valid_current_vectors, vector_quarantine
@@ -109,6 +114,41 @@ def predicted_class_counts(spark: SparkSession, data_dir: str, version: int | No
     return s.groupBy("pred").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"))
 
 
+def element_importance(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """How much model 101 relies on each vector element: ``(k, changed, shift)``.
+
+    Every current valid vector is scored again with element ``k`` replaced by its mean over all
+    vectors. ``changed`` counts the vectors whose predicted class differs then, ``shift`` is the
+    mean absolute change of an output. Without vectors these are 0 and null.
+    """
+    table = work_dir(spark, "scored-vectors")
+    valid_current_vectors(read_table(spark, data_dir, "vectors")).select("v").write.parquet(table)
+    rows = spark.read.parquet(table)
+    means = rows.agg(*(F.avg(F.col("v")[k]) for k in range(WIDTH))).first()
+    shipped = ship(rows, (vector_model(spark, data_dir, version), means))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, mean = received(shipped)
+        changed, shift, outputs = np.zeros(WIDTH, np.int64), np.zeros(WIDTH), 0
+        for batch in batches:
+            x = batch["v"].flatten().to_numpy().reshape(len(batch), WIDTH)
+            before = forward(model, x)
+            outputs += before.size
+            for k in range(WIDTH):
+                other = x.copy()
+                other[:, k] = mean[k]
+                after = forward(model, other)
+                changed[k] += (after.argmax(axis=1) != before.argmax(axis=1)).sum()
+                shift[k] += np.abs(after - before).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(WIDTH)), pa.array(changed), pa.array(shift), pa.array(np.full(WIDTH, outputs))],
+                                         ["k", "changed", "shift", "outputs"])
+
+    sums = rows.mapInArrow(run, "k long, changed long, shift double, outputs long").groupBy("k").agg(
+        F.sum("changed").alias("changed"), (F.sum("shift") / F.nullif(F.sum("outputs"), F.lit(0))).alias("shift"))
+    every = spark.range(WIDTH).withColumnRenamed("id", "k")
+    return every.join(sums, "k", "left").select(F.col("k").cast("int").alias("k"), F.coalesce("changed", F.lit(0)).alias("changed"), "shift")
+
+
 # ------------------------------------------------------------------ images
 
 
@@ -196,6 +236,22 @@ def confusion_matrix(spark: SparkSession, data_dir: str, model_id: int = IMAGE_M
     return s.groupBy("label", "pred").agg(F.count(F.lit(1)).alias("n"))
 
 
+def similar_images(spark: SparkSession, data_dir: str, k: int = 10, version: int = 1) -> DataFrame:
+    """The ``k`` train images most similar to each test image: ``(image_id, rank, neighbor_id, distance)``.
+
+    Images are compared by what the full-size classifier computes before its last layer.
+    The smaller image_id comes first on equal distances.
+    """
+    model = image_model(spark, data_dir, FULL_IMAGE_MODEL, version)
+    body = Model(model.model_id, model.version, model.input_shape, model.layers[:-1])
+    images = labeled_images(ingest_images(read_table(spark, data_dir, "images"), spread=True), tuple(model.input_shape))
+    table = work_dir(spark, "image-features")
+    apply_model_rows(images, body, "v", "features", ["image_id", "split"]).write.parquet(table)
+    features = spark.read.parquet(table)
+    test, train = (features.where(F.col("split") == s).select(F.col("image_id").alias("id"), F.col("features").alias("v")) for s in ("test", "train"))
+    return nearest_rows(test, train, k).withColumnRenamed("id", "image_id")
+
+
 def write_image_scores(spark: SparkSession, data_dir: str, out_dir: str, model_id: int = IMAGE_MODEL,
                        version: int | None = None) -> str:
     """Write the image predictions to ``<out_dir>/image_scores``; returns the path."""

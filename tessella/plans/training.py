@@ -29,7 +29,7 @@ from tessella.session import checkpoint_root, work_dir
 from tessella.sources import models as Mo
 from tessella.sources.images import image_positions, ingest_images, labeled_dataset, labeled_images
 from tessella.sources.tables import read_table
-from tessella.sources.vectors import load_tensor, tensor_rows, valid_current_vectors
+from tessella.sources.vectors import finite_rows, load_tensor, tensor_rows, valid_current_vectors
 
 SOFTMAX_MODEL = 301
 SMALL_IMAGE_MODEL = 201
@@ -263,6 +263,50 @@ def train_softmax_weights(spark: SparkSession, data_dir: str, epochs: int = 20,
     return spark.read.parquet(f"{run}/model/weights").withColumn("idx", Mo.parse_idx(F.col("idx")))
 
 
+def train_on_arrival(spark: SparkSession, data_dir: str, lr: float = 0.01, version: int = 1, run_dir: str | None = None,
+                     save_every: int = 25) -> DataFrame:
+    """Test the linear vector classifier on each day's vectors, then train it on them: ``(day, n, loss, correct)``.
+
+    Every stored version of a vector counts on the UTC day it arrived, repeated rows once; rows
+    without a time, a label in 0..9 or 64 finite elements are left out. A day is one job, which
+    gives its loss and its gradient together, and reads that day's rows only. The last weights are written as the next
+    model version. Called again with the same ``run_dir``, it goes on after the last finished
+    day; rows that arrive late for a finished day are not used.
+    """
+    run = run_dir or work_dir(spark, "train-arrivals")
+    layer = _model(spark, data_dir, SOFTMAX_MODEL, version).layers[0]
+    weight, bias = layer.weight, layer.bias
+    schema = "day date, n bigint, loss double, correct bigint, weight array<double>, bias array<double>"
+    try:
+        done = [tuple(r) for r in spark.read.schema(schema).parquet(f"{run}/days").orderBy("day").collect()]  # one row per day
+    except AnalysisException:
+        done = []
+    if done:
+        weight, bias = np.array(done[-1][4]).reshape(weight.shape), np.array(done[-1][5])
+
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("updated_at") / 86400).cast("int"))
+    arrived = read_table(spark, data_dir, "vectors").withColumn("day", day).where(F.col("day").isNotNull() & F.col("label").between(0, N_CLASSES - 1))
+    if done:
+        arrived = arrived.where(F.col("day") > F.lit(done[-1][0]))
+    table = work_dir(spark, "arrivals")
+    finite_rows(arrived.distinct()).select("day", "v", "label").hint("rebalance", "day").write.partitionBy("day").parquet(table)
+    rows = spark.read.schema("v array<double>, label int, day date").parquet(table)
+
+    new = []
+    days = [r.day for r in rows.select("day").distinct().orderBy("day").collect()]
+    for at, today in enumerate(days, start=1):
+        sums = head_sums(rows.where(F.col("day") == F.lit(today)), Heads(weight[None], bias[None]))
+        n = int(sums.n[0])
+        weight, bias = weight - lr * sums.weight[0] / n, bias - lr * sums.bias[0] / n
+        new.append((today, n, float(sums.loss[0]) / n, int(sums.correct[0]), weight.ravel().tolist(), bias.tolist()))
+        if at % save_every == 0 or at == len(days):
+            spark.createDataFrame(new, schema).coalesce(1).write.mode("append").parquet(f"{run}/days")
+            done, new = done + new, []
+    layer.weight, layer.bias = weight, bias
+    write_model_version(spark, data_dir, Mo.Model(SOFTMAX_MODEL, version, [weight.shape[1]], [layer]), f"{run}/model")
+    return spark.createDataFrame([r[:4] for r in done], "day date, n bigint, loss double, correct bigint")
+
+
 # --------------------------------------------------------- image classifier
 
 

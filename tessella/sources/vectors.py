@@ -100,6 +100,13 @@ def _is_row(a):
     return a.isNotNull() & (F.size(a) == WIDTH) & ~F.exists(a, lambda x: x.isNull())
 
 
+def finite_rows(vectors: DataFrame) -> DataFrame:
+    """All stored versions with 64 finite elements, ``v`` parsed to doubles."""
+    a = F.col("a")
+    parsed = vectors.select("*", parsed_once(F.col("v")).alias("a"))
+    return parsed.where(_is_row(a) & F.forall(a, is_finite)).withColumn("v", to_double_array(a)).drop("a")
+
+
 def tensor_rows(vectors: DataFrame) -> DataFrame:
     """Rows of X without positions: current vectors with 64 non-null elements
     (NaN and infinities kept) as ``(vec_id, v array<double>, label)``."""
