@@ -198,6 +198,40 @@ def test_usual_license_wordings_are_found(spark):
     assert rows(scan_licenses(docs(spark, texts)), "doc_id", "license", "first_word") == want
 
 
+def test_short_notices_titles_and_identifiers_are_found(spark):
+    texts = [
+        "// SPDX-License-Identifier: MIT", "# SPDX-License-Identifier: GPL-2.0-or-later", "The MIT License (MIT)", "use it under MIT license terms",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", "MIT was founded in 1861", "All rights. Reserved: all rights reserved, ALL RIGHTS RESERVED"]
+    want = [(0, "SPDX MIT", 0), (1, "SPDX GPL-2.0", 0), (2, "MIT title", 0), (3, "MIT terms", 2), (4, "GPL-3.0 title", 0), (6, "All rights reserved", 0)]
+    assert rows(scan_licenses(docs(spark, texts)), "doc_id", "license", "first_word") == want
+
+
+def test_a_long_notice_keeps_its_version(spark):
+    words = "this long notice of many words is granted to you under version 2 0 of our own terms and it goes on for some words more until here".split()
+    other = ["3" if w == "2" else w for w in words]
+    texts = [" ".join(words), " ".join(other), " ".join([*words[:8], "new", *words[8:]]), " ".join([*words[:14], "new", *words[14:]])]
+    assert [k for k, in rows(scan_licenses(docs(spark, texts), {"own": " ".join(words)}), "doc_id")] == [0, 2, 3]
+
+
+def test_contained_shares_match_plain_loops(spark):
+    rng = random.Random(8)
+    notices = {str(n): " ".join(f"w{n}x{k}" for k in range(n)) for n in (2, 4, 5, 9, 14, 30)}
+    texts, want = [], []
+    for k in range(80):
+        name = rng.choice(list(notices))
+        words = notices[name].split()
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(len(words))] = "new"
+        texts.append(" ".join(["before", *words, "after"]))
+        size = min(len(words), 5)
+        runs = lambda text: {tuple(text[j:j + size]) for j in range(len(text) - size + 1)}
+        own = runs(notices[name].split())
+        share = len(own & runs(words)) / len(own)
+        if share >= 0.75:
+            want.append((k, name, share))
+    assert rows(scan_licenses(docs(spark, texts), notices), "doc_id", "license", "contained") == want
+
+
 def test_one_word_may_stand_anywhere_in_a_notice(spark):
     notices = {str(n): " ".join(f"w{n}x{k}" for k in range(n)) for n in range(20, 25)}
     texts = [" ".join([*words[:k], "new", *words[k:]]) for words in map(str.split, notices.values()) for k in range(len(words) + 1)]
