@@ -83,7 +83,7 @@ def find_words(texts: Texts, fold_case: bool = False, between: np.ndarray = SPAC
     """Locate and hash every word; ``fold_case`` reads A-Z as a-z.
 
     ``between`` marks the bytes that separate words. With ``prefix``, the hash
-    covers only that many first bytes of each word.
+    covers only that many first characters of each word.
     """
     n = len(texts.data)
     inside = np.zeros(n + 2, bool)
@@ -105,7 +105,8 @@ def find_words(texts: Texts, fold_case: bool = False, between: np.ndarray = SPAC
     powers = _POWERS if length.max() <= len(_POWERS) else _powers(int(length.max()))
     value = (_FOLDED_VALUE if fold_case else _BYTE_VALUE)[texts.data[kept]] * powers[place]
     if prefix:
-        value[place >= prefix] = 0
+        char = np.cumsum((texts.data[kept] & 0xC0) != 0x80)
+        value[char - np.repeat(char[np.cumsum(length) - length], length) >= prefix] = 0
     return Words(mix(np.add.reduceat(value, np.cumsum(length) - length)), start, end, text, first)
 
 

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from tessella.llm.textwords import PUNCTUATION, Texts, chunks, find_words, shingle_sets
 from tessella.operators.nn import received, ship
 
-PREFIX = 5  # bytes of a word that stand for it where the whole word is unknown
+PREFIX = 5  # characters of a word that stand for it where the whole word is unknown
 SAMPLE_ROWS = 20_000  # labelled documents the word scores are learnt from
-MAX_WORDS = 50_000  # scored words and prefixes, the most telling ones
 MIN_Z = 3.0  # standard errors a word's log-odds must lie from zero
 PASSAGE_P = 0.05  # chance level below which a passage is reported
 
@@ -134,7 +133,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _word_scores(counts: DataFrame, toxic, clean) -> WordScores:
-    """Log-odds with a Dirichlet prior of a tenth of all counts, for the telling words."""
+    """Log-odds with a Dirichlet prior of a tenth of all counts, for the telling words: those of several learnt documents."""
     both = counts.select("word", toxic.cast("double").alias("t"), clean.cast("double").alias("c")).where("t + c > 0")
     sums = both.agg(F.sum("t"), F.sum("c")).first()
     nt, nc = (float(x or 0) for x in sums)
@@ -145,7 +144,7 @@ def _word_scores(counts: DataFrame, toxic, clean) -> WordScores:
     t, c, more = F.col("t") + prior, F.col("c") + prior, weight * (nt + nc)
     odds = F.log(t / (nt + more - t)) - F.log(c / (nc + more - c))
     scored = both.select("word", "t", "c", odds.alias("score"), (F.abs(odds) / F.sqrt(1 / t + 1 / c)).alias("z"))
-    told = scored.where(F.col("z") >= MIN_Z).orderBy(F.desc("z"), "word").limit(MAX_WORDS).toPandas()
+    told = scored.where(F.col("z") >= MIN_Z).toPandas()
     left_t, left_c = 1 - min(told.t[told.score > 0].sum() / nt, 0.99), 1 - min(told.c[told.score > 0].sum() / nc, 0.99)
     key = told.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(key)
@@ -227,7 +226,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``score`` is 0 without a significant passage and 0.5 at even odds.
     ``passages`` lists each significant one with its first and last word (counted
-    from 0), text and chance level. Null and empty texts score 0.
+    from 0), text and chance level. Null and empty texts score 0. Repeated rows are scored each.
     """
     shared = ship(documents, model)
 
