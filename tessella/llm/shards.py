@@ -52,8 +52,10 @@ def place_rows(rows: DataFrame, keys: Sequence[str], shards: Sequence[str] = SHA
     """``(*keys, slot, shard)`` for every row.
 
     Rows with equal keys share a shard, null keys too; to spread rows that share a
-    key, name a further column.
+    key, name a further column. Keys may be called ``slot`` or ``shard``, too; the last
+    two columns are always the slot and the shard.
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int")
     table = lookup_table(rows.sparkSession, shards, size)
-    return rows.select(*keys, slot.alias("slot")).join(F.broadcast(table), "slot").select(*keys, "slot", "shard")
+    keyed = rows.select(F.struct(*keys).alias("keys"), slot.alias("slot"))
+    return keyed.join(F.broadcast(table), "slot").select("keys.*", "slot", "shard")

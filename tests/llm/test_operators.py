@@ -1,5 +1,6 @@
 """The text operators on small rows, against brute force, round trips and held-out labels."""
 
+import hashlib
 import math
 import os
 import random
@@ -23,7 +24,7 @@ from tessella.llm.pieces import decode_ids, encode_texts
 from tessella.llm.quality import fit_references, judge_quality
 from tessella.llm.shards import fill_table, place_rows
 from tessella.llm.toxicity import maximal_segments
-from tessella.llm.urls import Automaton, judge_urls
+from tessella.llm.urls import HOST_WORDS, Automaton, judge_urls, read_rules
 
 DOCS = "doc_id long, text string, lang string, score string"  # the last name clashes with a result column
 
@@ -170,6 +171,34 @@ def test_url_rules(spark):
     assert [v for _, v in rows(judge_urls(pages), "page_id", "verdict")] == want
 
 
+def test_list_entries_match_plain_loops(spark):
+    entries = {("net", "/"): "block", ("example.net", "/en/"): "allow", ("example.com", "/de/"): "block", ("org", "/fr/"): "allow"}
+    rng = random.Random(3)
+    hosts = ["net", "a.NET", "anet", "example.net", "m.example.net", "example.com", "badexample.com", "x.org", "org", "net.", "a@b.net", "casino.org", ""]
+    paths = ["", "/", "/en/", "/en", "/de/x?/fr/", "/fr/#a", "?/en/", "#/", "//en/", "/EN/"]
+    urls = [rng.choice(["http://", "://", "x://y://", "", "HTTPS://"]) + rng.choice(hosts) + rng.choice(paths) for _ in range(400)]
+    want = []
+    for k, url in enumerate(urls):
+        rest = url.partition("://")[2]
+        host = re.match("[^/?#]*", rest)[0]
+        path, host = re.match("[^?#]*", rest[len(host):])[0], host.lower()
+        fits = [(len(h + p), h + p, v) for (h, p), v in entries.items() if ("." + host).endswith("." + h) and path.startswith(p)]
+        _, rule, verdict = max(fits, default=(0, None, None))
+        want.append((k, host, path, rule, verdict or ("block" if set(re.split("[.-]", re.sub(".*@", "", host))[:-1]) & set(HOST_WORDS) else "allow")))
+    pages = spark.createDataFrame(list(enumerate(urls)), "host long, url string")
+    got = judge_urls(pages, key="host").toDF("key", "host", "path", "rule", "verdict", "pattern")
+    assert [tuple(r)[:5] for r in got.orderBy("key").collect()] == want
+
+
+def test_patterns_see_the_canonical_url(spark):
+    rules = read_rules(spark.createDataFrame([("# made up",), ("",), (None,), ("block *.shop/**/cart/**",), ("allow good.shop",), ("block *.poker.example/**",)], "value string"))
+    urls = ["http://a.shop/x/c%61rt/1", "http://a.shop/x//cart/", "http://good.shop/x/cart/", "http://me@www.POKER.example:8080", "http://www.p%6Fker.example./?", "http://poker.example.com/", "http://a.shop/%zz/cart/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert [v for _, v in rows(judge_urls(pages, rules), "page_id", "verdict")] == ["block", "block", "allow", "block", "block", "allow", "block"]
+    with pytest.raises(ValueError):
+        read_rules(spark.createDataFrame([("deny x",)], "value string"))
+
+
 def test_automaton_spans_words():
     fits = Automaton.of(["*" + "ab" * 50 + "**", "a*b"]).match([b"x" + b"ab" * 50 + b"/y", b"a/b", b"ab", b""])
     assert fits.tolist() == [[True, False], [False, False], [False, True], [False, False]]
@@ -185,6 +214,20 @@ def test_sharding_is_even_and_stable(spark):
         fill_table(names, 1000)
 
 
+def test_shards_match_turns_taken_one_by_one(spark):
+    names = [f"s{k}" for k in range(7)]
+    digest = [hashlib.sha256(n.encode()).digest() for n in names]
+    start, step = ([int.from_bytes(d[k:k + 8], "big") % m + k // 8 for d in digest] for k, m in ((0, 101), (8, 100)))
+    wishes = [[(a + b * k) % 101 for k in range(101)] for a, b in zip(start, step)]
+    slots = {}
+    for turn in range(101):
+        slots[next(w for w in wishes[turn % 7] if w not in slots)] = names[turn % 7]
+    keyed = spark.createDataFrame([(k % 90, None if k % 9 else "x") for k in range(180)], "slot long, shard string")
+    placed = place_rows(keyed, ["slot", "shard"], names, 101).toDF("a", "b", "slot", "shard").collect()
+    assert len(placed) == 180 and all(r.shard == slots[r.slot] for r in placed)
+    assert len({(r.a, r.b, r.slot) for r in placed}) == len({(r.a, r.b) for r in placed})
+
+
 def test_license_notice_is_found_among_other_words(spark):
     found = scan_licenses(docs(spark, ["Some words here. Released under the MIT license! And more.", "under the license", None, ""]))
     assert rows(found, "doc_id", "license", "contained") == [(0, "MIT", 1.0)]
