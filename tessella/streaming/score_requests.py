@@ -10,8 +10,9 @@
 * Results of batch ``k`` are written to ``<out>/batch_id=k`` with overwrite: a
   batch replayed after a failure replaces its own output, which makes the
   append exactly-once. The checkpoint lets a stopped query resume.
-* The current image and vector tables are materialized once at start; every
-  valid model version is loaded once (their sizes are checked on load).
+* The current image and vector tables are materialized once at start. A model
+  version is loaded when a batch asks for it and let go by the first batch that
+  does not, so memory follows the versions in use, not those stored.
 """
 
 from __future__ import annotations
@@ -42,15 +43,14 @@ class RequestScorer:
     """Scores one micro-batch of requests against fixed current tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str, tables_dir: str):
-        layers = read_table(spark, data_dir, "model_layers")
-        weights = read_table(spark, data_dir, "model_weights")
-        checks = Mo.validate_model_weights(layers, weights).select("model_id", "version", "valid").collect()
+        self.layers = read_table(spark, data_dir, "model_layers")
+        self.weights = read_table(spark, data_dir, "model_weights")
+        checks = Mo.validate_model_weights(self.layers, self.weights).select("model_id", "version", "valid").collect()
         self.valid = {(r["model_id"], r["version"]) for r in checks if r["valid"]}
         latest: dict[int, int] = {}
         for m, v in self.valid:
             latest[m] = max(latest.get(m, v), v)
         self.latest = latest
-        self.models = {key: Mo.load_model(layers, weights, *key) for key in sorted(self.valid)}
         ingest_images(read_table(spark, data_dir, "images")).select(
             "image_id", "channels", "height", "width", "v"
         ).write.mode("overwrite").parquet(f"{tables_dir}/images")
@@ -60,20 +60,35 @@ class RequestScorer:
         self.images = spark.read.parquet(f"{tables_dir}/images")
         self.vectors = spark.read.parquet(f"{tables_dir}/vectors")
         self.spark = spark
-        # shipped once for the whole stream, not once per micro-batch
-        self.shipped = {key: ship(self.images, m) for key, m in self.models.items()}
+        self.loaded: dict[tuple[int, int], tuple] = {}  # model and its broadcast variable by id and version
+
+    def _valid(self) -> DataFrame:
+        return self.spark.createDataFrame(sorted(self.valid), "model_id bigint, version int")
 
     def _versions(self) -> DataFrame:
         rows = [(m, v) for m, v in sorted(self.latest.items())]
         return self.spark.createDataFrame(rows, "model_id bigint, latest int")
 
+    def _load(self, asked: set[tuple[int, int]]) -> None:
+        """Hold exactly the ``asked`` model versions; those held already are not sent again."""
+        for key in self.loaded.keys() - asked:
+            self.loaded.pop(key)[1].unpersist()
+        for key in sorted(asked - self.loaded.keys()):
+            model = Mo.load_model(self.layers, self.weights, *key)
+            self.loaded[key] = model, ship(self.images, model)
+
     def score(self, reqs: DataFrame) -> DataFrame:
-        """``reqs``: one row per request id; returns the result rows."""
+        """``reqs``: one row per request id; returns the result rows.
+
+        ``reqs`` is read twice, first for the model versions that it names.
+        """
         r = reqs.join(F.broadcast(self._versions()), "model_id", "left").withColumn(
             "version", F.coalesce(F.col("model_version"), F.col("latest"))
         )
+        named = r.select("model_id", "version").distinct().join(F.broadcast(self._valid()), ["model_id", "version"])
+        self._load({tuple(x) for x in named.collect()})
         scored_parts = []
-        for (model_id, version), model in self.models.items():
+        for (model_id, version), (model, shipped) in self.loaded.items():
             mine = r.where((F.col("model_id") == model_id) & (F.col("version") == version))
             if len(model.input_shape) == 3:
                 c, h, w = model.input_shape
@@ -83,13 +98,13 @@ class RequestScorer:
                 inp = mine.where(F.col("image_id").isNotNull()).join(imgs, "image_id").select(
                     F.col("request_id").alias("image_id"), F.lit(None).cast("int").alias("label"), "v"
                 )
-                out = score_images(spread_for_compute(inp, "image_id"), model, self.shipped[(model_id, version)]).select(
+                out = score_images(spread_for_compute(inp, "image_id"), model, shipped).select(
                     F.col("image_id").alias("request_id"), "pred", F.col("logits").alias("scores")
                 )
             else:
                 inp = mine.where(F.col("vec_id").isNotNull()).join(self.vectors, "vec_id")
                 out = apply_model_rows(inp, model, "v", "scores", ["request_id"],
-                                       shipped=self.shipped[(model_id, version)]).select(
+                                       shipped=shipped).select(
                     "request_id", argmax_first(F.col("scores")).alias("pred"), "scores"
                 )
             scored_parts.append(out)
@@ -140,8 +155,9 @@ def run_stream(spark: SparkSession, source: str, data_dir: str, out_dir: str, st
     requests = reader.parquet(source)
 
     def process(updated: DataFrame, batch_id: int) -> None:
-        new = updated.where(F.col("_first_batch") == F.col("_last_batch")).select("request_id", "_r.*")
+        new = updated.where(F.col("_first_batch") == F.col("_last_batch")).select("request_id", "_r.*").persist()
         scorer.score(new).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+        new.unpersist()
 
     query = (
         first_seen(requests).writeStream.outputMode("update").foreachBatch(process)

@@ -46,3 +46,16 @@ def test_rejections(spark, sf001, tmp_out):
     assert bad.where(F.col("pred").isNotNull() | F.col("scores").isNotNull()).count() == 0
     ok = got.where(F.col("status") == "ok").collect()
     assert all(len(r.scores) == 10 and r.version is not None for r in ok)
+
+
+def test_only_the_versions_in_use_are_loaded(spark, sf001, tmp_out):
+    scorer = SR.RequestScorer(spark, sf001, os.path.join(tmp_out, "tables"))
+    reqs = SR.first_requests(read_table(spark, sf001, "score_requests"))
+    assert not scorer.loaded
+    vectors = reqs.where("model_id = 101 and model_version = 1")
+    assert scorer.score(vectors).where("status = 'ok'").count() > 0
+    kept = scorer.loaded[101, 1]
+    scorer.score(reqs.where("model_id = 101"))
+    assert {m for m, _ in scorer.loaded} == {101} and scorer.loaded[101, 1] is kept
+    scorer.score(reqs.where("model_id = 999"))
+    assert not scorer.loaded
