@@ -30,3 +30,9 @@ def test_short_texts_are_one_shingle():
     shingles, first = shingle_sets(find_words(part), 5)
     assert (first[1:] - first[:-1]).tolist() == [1, 5, 0, 1]
     assert shingles[0] == shingles[-1]
+
+
+def test_prefixes_are_cut_at_characters():
+    texts = next(chunks(pa.array(["größte größer grö gröb", "日本語 日本x"])))
+    full, cut = find_words(texts).hash, find_words(texts, prefix=3).hash
+    assert cut[0] == cut[1] == cut[2] == cut[3] == full[2] and cut[4] == full[4] and cut[5] == full[5] and cut[4] != cut[5]
