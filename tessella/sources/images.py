@@ -9,10 +9,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tessella.operators.batches import list_array
 from tessella.operators.nn import spread_for_compute
 from tessella.operators.positions import ordinal
 from tessella.sources.vectors import latest_rows
@@ -20,23 +22,28 @@ from tessella.sources.vectors import latest_rows
 SPLITS = ("train", "test")
 PIXEL_ORDERS = ("CHW", "HWC")
 N_FINE = 100
+DECODED_AT_ONCE = 1 << 20  # bytes of stored pixels
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def decode_pixels(pixels: pd.Series, channels: pd.Series, height: pd.Series, width: pd.Series,
-                  order: pd.Series) -> pd.Series:
-    """Unsigned 8-bit pixels as doubles in channel, row, column order.
+@F.arrow_udf(ArrayType(DoubleType()))
+def decode_pixels(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Unsigned 8-bit pixels as doubles in channel, row, column order, from pixels,
+    channels, height, width and pixel order.
 
     Interleaved (HWC) records are transposed to planar order. The caller has
-    already checked that the byte length matches the declared shape.
+    already checked that the byte length matches the declared shape. Doubles take eight
+    times the space of the stored bytes, so a task decodes a few images at a time.
     """
-    out = []
-    for b, c, h, w, o in zip(pixels, channels, height, width, order):
-        a = np.frombuffer(b, dtype=np.uint8).astype(np.float64)
-        if o == "HWC":
-            a = a.reshape(int(h), int(w), int(c)).transpose(2, 0, 1).reshape(-1)
-        out.append(a)
-    return pd.Series(out)
+    for batch in batches:
+        at = np.cumsum(pc.binary_length(batch[0]).to_numpy(zero_copy_only=False)) // DECODED_AT_ONCE
+        starts = np.flatnonzero(np.diff(at, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(at)]):
+            yield list_array([_planar(*image) for image in zip(*(column.slice(start, end - start).to_pylist() for column in batch))])
+
+
+def _planar(pixels: bytes, channels: int, height: int, width: int, order: str) -> np.ndarray:
+    a = np.frombuffer(pixels, dtype=np.uint8)
+    return a.reshape(height, width, channels).transpose(2, 0, 1).ravel() if order == "HWC" else a
 
 
 def _clean_split(col):
