@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tessella.operators import batches
+from tessella.operators import batches, nn
 from tessella.sources import images as I
 
 ROWS = 1000
@@ -26,6 +26,29 @@ def test_pixels_are_decoded_a_few_images_at_a_time():
     assert len(parts) > 1 and (got == want).all()
 
 
+class Frame:
+    """Stands for a DataFrame and runs a kernel here on one large batch."""
+
+    def __init__(self, batch):
+        self.batch = batch
+
+    def select(self, *names):
+        return Frame(self.batch.select(list(names)))
+
+    def mapInArrow(self, run, schema):
+        return list(run(iter([self.batch])))
+
+
+def test_pooling_holds_a_few_images_at_a_time():
+    v = np.arange(ROWS * 48.0).reshape(ROWS, 48)
+    n = lambda x: pa.array(np.full(ROWS, x, np.int32))
+    batch = pa.record_batch([pa.array(np.arange(ROWS)), n(3), n(4), n(4), batches.list_array(v)], ["image_id", "channels", "height", "width", "v"])
+    parts = nn.max_pool_rows(Frame(batch))
+    assert max(map(len, parts)) <= nn.SUB_BATCH
+    got = np.concatenate([batches.matrix(part["v"]) for part in parts])
+    assert (got == v.reshape(ROWS, 3, 2, 2, 2, 2).max(axis=(3, 5)).reshape(ROWS, 12)).all()
+
+
 def test_rows_of_other_lengths_are_an_error():
     with pytest.raises(ValueError):
         batches.matrix(pa.array([[1.0, 2.0, 3.0], [4.0]]))
