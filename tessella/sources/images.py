@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tessella.operators.batches import list_array
-from tessella.operators.nn import spread_for_compute
+from tessella.operators.batches import list_array, matrix
+from tessella.operators.nn import SUB_BATCH, spread_for_compute
 from tessella.operators.positions import ordinal
 from tessella.sources.vectors import latest_rows
 
@@ -225,9 +225,12 @@ def standardize(images: DataFrame, moments: dict[int, tuple[float, float]]) -> D
     mean = np.array([moments[c][0] for c in sorted(moments)])[:, None]
     deviation = np.array([moments[c][1] for c in sorted(moments)])[:, None]
 
-    @F.pandas_udf(ArrayType(DoubleType()))
-    def scaled(v: pd.Series) -> pd.Series:
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def scaled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         safe = np.where(deviation > 0, deviation, np.inf)
-        return pd.Series([((np.asarray(x).reshape(len(mean), -1) - mean) / safe).ravel() for x in v])
+        for batch in batches:
+            for start in range(0, len(batch), SUB_BATCH):
+                x = matrix(batch.slice(start, SUB_BATCH))
+                yield list_array(((x.reshape(len(x), len(mean), -1) - mean) / safe).reshape(x.shape))
 
     return images.withColumn("v", scaled("v"))
