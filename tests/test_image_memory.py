@@ -3,9 +3,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from tessella.operators import batches, nn
 from tessella.sources import images as I
+from tessella.sources.models import Layer, Model
 
 ROWS = 1000
 
@@ -29,15 +31,18 @@ def test_pixels_are_decoded_a_few_images_at_a_time():
 class Frame:
     """Stands for a DataFrame and runs a kernel here on one large batch."""
 
-    def __init__(self, batch):
-        self.batch = batch
+    def __init__(self, batch, schema=None):
+        self.batch, self.schema = batch, schema
 
     def select(self, *names):
-        return Frame(self.batch.select(list(names)))
+        return Frame(self.batch.select(list(names)), self.schema and StructType([self.schema[name] for name in names]))
 
     def mapInArrow(self, run, schema):
         return list(run(iter([self.batch])))
 
+    def mapInPandas(self, run, schema):
+        return list(run(iter([self.batch.to_pandas()])))
+
 
 def test_pooling_holds_a_few_images_at_a_time():
     v = np.arange(ROWS * 48.0).reshape(ROWS, 48)
@@ -57,3 +62,14 @@ def test_rows_of_other_lengths_are_an_error():
 def test_a_matrix_keeps_nan_and_reads_null_as_nan():
     got = batches.matrix(pa.array([[1.0, None], [float("nan"), 2.0]]).slice(0, 2))
     assert np.isnan(got).tolist() == [[False, True], [True, False]] and batches.matrix(pa.array([], pa.list_(pa.float64()))).shape == (0, 0)
+
+
+def test_a_model_returns_a_few_images_at_a_time(monkeypatch):
+    monkeypatch.setattr(nn, "ship", lambda df, obj: obj)
+    monkeypatch.setattr(nn, "received", lambda shipped: shipped)
+    v = np.arange(ROWS * 4.0).reshape(ROWS, 4)
+    batch = pa.record_batch([pa.array(np.arange(ROWS)), batches.list_array(v)], ["image_id", "v"])
+    frame = Frame(batch, StructType([StructField("image_id", LongType()), StructField("v", ArrayType(DoubleType()))]))
+    parts = nn.apply_model_rows(frame, Model(0, 0, [1, 2, 2], [Layer(1, "flatten")]), "v", "out", ["image_id"], scale=0.5)
+    assert max(map(len, parts)) <= nn.SUB_BATCH
+    assert (np.array([row for part in parts for row in part["out"]]) == v / 2).all()
