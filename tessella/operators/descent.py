@@ -29,6 +29,7 @@ from pyspark import BarrierTaskContext, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessella.operators.batches import matrix
 from tessella.operators.nn import SUB_BATCH, cross_entropy_grad, received, ship
 from tessella.session import checkpoint_root, work_dir
 from tessella.sources.models import Model
@@ -50,20 +51,22 @@ def deal_batches(rows: DataFrame, batch_size: int, tasks: int) -> DataFrame:
 
 
 def _shares(batches: Iterator[pa.RecordBatch], batch_size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Number, inputs and labels of each batch in turn; a share may reach over two Arrow batches."""
+    """Number, inputs and labels of each batch in turn; a share may reach over two Arrow batches.
+
+    Inputs become doubles share by share.
+    """
     step, xs, ys = None, [], []
     for batch in batches:
         steps = batch["id"].to_numpy() // batch_size
-        x = batch["v"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-        cuts = np.flatnonzero(np.diff(steps)) + 1
-        for own, part, label in zip(np.split(steps, cuts), np.split(x, cuts), np.split(batch["label"].to_numpy(), cuts)):
-            if len(own) and own[0] != step:
+        labels = batch["label"].to_numpy()
+        starts = np.flatnonzero(np.diff(steps, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(steps)]):
+            if steps[start] != step:
                 if xs:
                     yield step, np.concatenate(xs), np.concatenate(ys)
-                step, xs, ys = int(own[0]), [], []
-            if len(own):
-                xs.append(part)
-                ys.append(label)
+                step, xs, ys = int(steps[start]), [], []
+            xs.append(matrix(batch["v"].slice(start, end - start)))
+            ys.append(labels[start:end])
     if xs:
         yield step, np.concatenate(xs), np.concatenate(ys)
 
@@ -103,7 +106,7 @@ class Exchange:
                 if not os.path.isdir(self.folder):
                     raise  # the run has ended without this task
                 time.sleep(pause)
-                pause = min(2 * pause, 0.02)
+                pause = min(2 * pause, 0.002)
 
     def add_up(self, own: np.ndarray) -> np.ndarray:
         if self.folder is None:

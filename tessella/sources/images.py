@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tessella.operators.batches import list_array, matrix
+from tessella.operators.batches import list_array, matrix, planar
 from tessella.operators.nn import SUB_BATCH, spread_for_compute
 from tessella.operators.positions import ordinal
 from tessella.sources.vectors import latest_rows
@@ -23,6 +23,7 @@ SPLITS = ("train", "test")
 PIXEL_ORDERS = ("CHW", "HWC")
 N_FINE = 100
 DECODED_AT_ONCE = 1 << 20  # bytes of stored pixels
+STORED = ["pixels", "channels", "height", "width", "pixel_order"]
 
 
 @F.arrow_udf(ArrayType(DoubleType()))
@@ -38,12 +39,12 @@ def decode_pixels(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array
         at = np.cumsum(pc.binary_length(batch[0]).to_numpy(zero_copy_only=False)) // DECODED_AT_ONCE
         starts = np.flatnonzero(np.diff(at, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(at)]):
-            yield list_array([_planar(*image) for image in zip(*(column.slice(start, end - start).to_pylist() for column in batch))])
+            yield list_array([planar(*image) for image in zip(*(column.slice(start, end - start).to_pylist() for column in batch))])
 
 
-def _planar(pixels: bytes, channels: int, height: int, width: int, order: str) -> np.ndarray:
-    a = np.frombuffer(pixels, dtype=np.uint8)
-    return a.reshape(height, width, channels).transpose(2, 0, 1).ravel() if order == "HWC" else a
+def decoded(images: DataFrame) -> DataFrame:
+    """``images`` with the stored images in ``v`` as doubles."""
+    return images.withColumn("v", decode_pixels(*(F.col("v")[name] for name in STORED)))
 
 
 def _clean_split(col):
@@ -69,23 +70,23 @@ def current_images(images: DataFrame) -> DataFrame:
     return cur.withColumn("reason", reason)
 
 
-def ingest_images(images: DataFrame, spread: bool = False) -> DataFrame:
+def ingest_images(images: DataFrame, spread: bool = False, stored: bool = False) -> DataFrame:
     """The labelled image table: one row per image_id whose newest version is valid.
 
-    ``spread`` deals the stored bytes out evenly before they are decoded, for jobs
-    that compute much per image.
+    ``stored`` leaves the images in ``v`` as they are stored, in an eighth of the space;
+    joins and kernels take them so, and ``decoded`` turns them to doubles. ``spread`` also
+    deals them out evenly, for jobs that compute much per image.
     """
     ok = current_images(images).where(F.col("reason").isNull())
     if spread:
-        columns = ["image_id", "split", "fine_label", "channels", "height", "width", "pixel_order", "pixels", "ingested_at"]
-        ok = spread_for_compute(ok.select(*columns), "image_id")
+        ok = spread_for_compute(ok.select("image_id", "split", "fine_label", *STORED, "ingested_at"), "image_id")
     return ok.select(
         "image_id",
         _clean_split(F.col("split")).alias("split"),
         F.col("fine_label").alias("label"),
         F.floor(F.col("fine_label") / 10).cast("int").alias("coarse"),
         "channels", "height", "width",
-        decode_pixels("pixels", "channels", "height", "width", "pixel_order").alias("v"),
+        (F.struct(*STORED) if stored or spread else decode_pixels(*STORED)).alias("v"),
         "ingested_at",
     )
 

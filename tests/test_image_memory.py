@@ -5,9 +5,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from tessella.operators import batches, nn
+from tessella.operators import batches, descent, nn
 from tessella.sources import images as I
 from tessella.sources.models import Layer, Model
+from tessella.sources.tables import read_table
 
 ROWS = 1000
 
@@ -73,3 +74,41 @@ def test_a_model_returns_a_few_images_at_a_time(monkeypatch):
     parts = nn.apply_model_rows(frame, Model(0, 0, [1, 2, 2], [Layer(1, "flatten")]), "v", "out", ["image_id"], scale=0.5)
     assert max(map(len, parts)) <= nn.SUB_BATCH
     assert (np.array([row for part in parts for row in part["out"]]) == v / 2).all()
+
+
+def stored_images(n):
+    """Made-up pixels, every second image interleaved; and their planar values."""
+    rng = np.random.default_rng(1)
+    pixels = rng.integers(0, 256, (n, 48), dtype=np.uint8)
+    fields = [pa.array([x.tobytes() for x in pixels]), *(pa.array([size] * n, pa.int32()) for size in (3, 4, 4)), pa.array(["CHW", "HWC"] * (n // 2))]
+    want = pixels.astype(float)
+    want[1::2] = want[1::2].reshape(-1, 4, 4, 3).transpose(0, 3, 1, 2).reshape(-1, 48)
+    return pa.StructArray.from_arrays(fields, I.STORED), want
+
+
+def test_a_model_decodes_stored_images_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(nn, "ship", lambda df, obj: obj)
+    monkeypatch.setattr(nn, "received", lambda shipped: shipped)
+    images, want = stored_images(ROWS)
+    stored = StructType([StructField(name, LongType()) for name in I.STORED])
+    frame = Frame(pa.record_batch([pa.array(np.arange(ROWS)), images], ["image_id", "v"]), StructType([StructField("image_id", LongType()), StructField("v", stored)]))
+    parts = nn.apply_model_rows(frame, Model(0, 0, [3, 4, 4], [Layer(1, "flatten")]), "v", "out", ["image_id"], scale=0.5)
+    assert max(map(len, parts)) <= nn.SUB_BATCH
+    assert (np.concatenate([batches.matrix(part["out"]) for part in parts]) == want / 2).all()
+
+
+def test_training_reads_stored_images_share_by_share():
+    images, want = stored_images(20)
+    rows = pa.record_batch([pa.array(np.arange(20)), images, pa.array(np.arange(20) % 3)], ["id", "v", "label"])
+    shares = list(descent._shares(iter([rows.slice(0, 5), rows.slice(5, 0), rows.slice(5)]), 8))
+    assert [(step, len(x)) for step, x, _ in shares] == [(0, 8), (1, 8), (2, 4)]
+    assert (np.concatenate([x for _, x, _ in shares]) == want).all()
+    assert np.concatenate([label for *_, label in shares]).tolist() == [k % 3 for k in range(20)]
+
+
+def test_images_reach_kernels_as_they_are_stored(spark, sf001):
+    raw = read_table(spark, sf001, "images")
+    assert I.ingest_images(raw, spread=True).schema["v"].dataType.names == I.STORED
+    few = I.ingest_images(raw).where("image_id % 7 = 0")
+    again = I.decoded(I.ingest_images(raw, stored=True).where("image_id % 7 = 0"))
+    assert few.count() and few.exceptAll(again).count() == again.exceptAll(few).count() == 0

@@ -218,3 +218,27 @@ def test_softmax_scores_match_numpy(spark, sf001):
         g = got[r.vec_id]
         assert np.allclose(g.probs, p, atol=1e-12) and g.pred == int(np.argmax(p))
         assert abs(sum(g.probs) - 1) < 1e-12
+
+
+@pytest.mark.parametrize("pad,stride", [(0, 1), (2, 1), (1, 2), (4, 1)])
+def test_convolution_gradients_match_differences(pad, stride):
+    rng = np.random.default_rng(4)
+    x, W, b = rng.normal(size=(2, 2, 6, 7)), rng.normal(size=(3, 2, 3, 3)), rng.normal(size=3)
+    dout = rng.normal(size=nn.conv2d_forward(x, W, b, pad, stride).shape)
+    value = lambda: (nn.conv2d_forward(x, W, b, pad, stride) * dout).sum()
+    for array, got in zip((x, W, b), nn.conv2d_backward(x, W, dout, pad, stride)):
+        assert got.shape == array.shape
+        for at in [tuple(rng.integers(0, n) for n in array.shape) for _ in range(8)]:
+            old = array[at]
+            array[at] = old + 0.5
+            up = value()
+            array[at] = old - 0.5
+            down = value()
+            array[at] = old
+            assert np.isclose(got[at], up - down)  # the layer is linear in each of them
+
+
+def test_pooling_takes_the_first_maximum_and_nan_first():
+    x = np.array([[1.0, 5.0, 2.0, 2.0], [5.0, 0.0, 2.0, 2.0], [np.nan, 9.0, 3.0, np.nan], [np.nan, 1.0, np.nan, 4.0]])[None, None]
+    out, arg = nn.max_pool_forward(x, 2)
+    assert np.array_equal(out[0, 0], [[5, 2], [np.nan, np.nan]], equal_nan=True) and arg[0, 0].tolist() == [[1, 0], [0, 1]]
