@@ -27,7 +27,7 @@ def ingest_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """3×32×32 train and test images with coarse labels and per-split positions."""
-    return I.labeled_dataset(ingested(spark, data_dir))
+    return I.decoded(I.labeled_dataset(I.ingest_images(read_table(spark, data_dir, "images"), stored=True)))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
