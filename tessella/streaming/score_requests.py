@@ -51,7 +51,7 @@ class RequestScorer:
         for m, v in self.valid:
             latest[m] = max(latest.get(m, v), v)
         self.latest = latest
-        ingest_images(read_table(spark, data_dir, "images")).select(
+        ingest_images(read_table(spark, data_dir, "images"), stored=True).select(
             "image_id", "channels", "height", "width", "v"
         ).write.mode("overwrite").parquet(f"{tables_dir}/images")
         valid_current_vectors(read_table(spark, data_dir, "vectors")).select("vec_id", "v").write.mode(
