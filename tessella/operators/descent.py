@@ -34,7 +34,7 @@ from tessella.operators.nn import SUB_BATCH, cross_entropy_grad, received, ship
 from tessella.session import checkpoint_root, work_dir
 from tessella.sources.models import Model
 
-ROWS_PER_TASK = 16  # of one batch; fewer are not worth the exchange
+ROWS_PER_TASK = 8  # of one batch; fewer are not worth the exchange
 
 
 def task_count(df: DataFrame, batch_size: int) -> int:
@@ -98,7 +98,7 @@ class Exchange:
         return os.path.join(self.folder, f"{turn}-{task}")
 
     def _read(self, task: int) -> np.ndarray:
-        pause = 0.0005
+        pause = 0.0001
         while True:
             try:
                 return np.fromfile(self._path(self.turn, task))
@@ -106,7 +106,7 @@ class Exchange:
                 if not os.path.isdir(self.folder):
                     raise  # the run has ended without this task
                 time.sleep(pause)
-                pause = min(2 * pause, 0.002)
+                pause = min(2 * pause, 0.0005)
 
     def add_up(self, own: np.ndarray) -> np.ndarray:
         if self.folder is None:

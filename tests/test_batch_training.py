@@ -1,5 +1,7 @@
 """Mini-batch training, stacked classifiers, standard pixels and shuffled batches against NumPy."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +29,12 @@ def replay(model, x, y, epochs, lr, size):
     return losses
 
 
+@pytest.mark.parametrize("cores, batch_size, tasks", [(12, 64, 8), (4, 64, 4), (12, 7, 1)])
+def test_a_batch_is_shared_by_the_cores(cores, batch_size, tasks):
+    rows = SimpleNamespace(sparkSession=SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores)))
+    assert descent.task_count(rows, batch_size) == tasks
+
+
 @pytest.mark.parametrize("tasks", [1, 3])
 def test_an_epoch_equals_plain_descent(spark, tasks):
     rng = np.random.default_rng(0)
